@@ -26,9 +26,8 @@ def age_at(id_card: Column, when: Column) -> Column:
 def gender(id_card: Column) -> Column:
     """男 when the second-last character is an odd digit, 女 when even, else NULL."""
     digit = F.substring(id_card, -2, 1)
-    return (F.when(~digit.rlike(r"^[0-9]$"), F.lit(None).cast("string"))
-            .when(digit.cast("int") % 2 == 1, F.lit("男"))
-            .otherwise(F.lit("女")))
+    return F.when(digit.rlike(r"^[0-9]$"),
+                  F.when(digit.cast("int") % 2 == 1, F.lit("男")).otherwise(F.lit("女")))
 
 
 def md5_hex(col: Column) -> Column:
