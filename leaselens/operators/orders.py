@@ -160,15 +160,23 @@ def line_attributes(order_lines: DataFrame) -> DataFrame:
 
 
 def first_lines(order_lines: DataFrame) -> DataFrame:
-    """Per order: its first line (smallest seq) with attributes, and whether any line has SKU attributes."""
-    lines = line_attributes(order_lines)
-    first = first_per_key(lines, ["order_id"], [F.col("seq").asc()])
-    any_sku = order_lines.groupBy("order_id").agg(
+    """Per order: its first line (smallest seq) with attributes, and whether any line has SKU attributes.
+
+    One aggregate per order: the first line is the ``min_by`` of the line
+    struct over ``seq``, so the lines are shuffled once.
+    """
+    line = F.struct("seq", "product_name", "sku_attributes", "new_actual_money")
+    per_order = order_lines.groupBy("order_id").agg(
+        F.min_by(line, F.col("seq")).alias("_l"),
         F.bool_or(F.col("sku_attributes").isNotNull()).alias("has_sku"))
-    return (first.select("order_id", F.col("seq").alias("line_seq"), "product_name", "sku_attributes",
-                         "new_actual_money", "colour", "storage", "term",
-                         device_model(F.col("product_name")).alias("device_model"))
-            .join(any_sku, "order_id", "left"))
+    kv = parse_valid(F.col("_l.sku_attributes"), KV_LIST_SCHEMA)
+    parsed = per_order.select("order_id", "has_sku", "_l", kv.alias("_kv"))
+    return parsed.select(
+        "order_id", F.col("_l.seq").alias("line_seq"), F.col("_l.product_name").alias("product_name"),
+        F.col("_l.sku_attributes").alias("sku_attributes"), F.col("_l.new_actual_money").alias("new_actual_money"),
+        first_value(F.col("_kv"), "颜色").alias("colour"), first_value(F.col("_kv"), "内存").alias("storage"),
+        first_value(F.col("_kv"), "租赁时长").alias("term"),
+        device_model(F.col("_l.product_name")).alias("device_model"), "has_sku")
 
 
 # ---------------------------------------------------------------- scope and deduplication
@@ -176,10 +184,13 @@ def first_lines(order_lines: DataFrame) -> DataFrame:
 def scope_orders(latest: DataFrame, renters: DataFrame, lines: DataFrame, notes: DataFrame,
                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Keep complete, real orders: a mobile, SKU attributes, a real renter with an id number,
-    no internal test campaign, a known status and no fake-order note."""
+    no internal test campaign, a known status and no fake-order note.
+
+    ``lines`` and ``notes`` are the per-order summaries (``first_lines``,
+    ``note_summary``); their columns are carried along so later steps do not
+    join them again.
+    """
     people = renters.select(F.col("id").alias("user_id"), "true_name", "id_card_num", "mobile")
-    with_sku = lines.filter(F.col("sku_attributes").isNotNull()).select("order_id").distinct()
-    fake = notes.filter(F.col("describes").contains(policy.fake_order_marker)).select("order_id").distinct()
     orders = latest.filter(
         F.col("user_mobile").isNotNull()
         & ~F.coalesce(F.col("activity_type") == policy.test_activity_type, F.lit(False))
@@ -187,8 +198,11 @@ def scope_orders(latest: DataFrame, renters: DataFrame, lines: DataFrame, notes:
     orders = orders.join(people, "user_id", "inner").filter(
         F.col("true_name").isNotNull() & ~F.col("true_name").isin(list(policy.staff_names))
         & F.col("id_card_num").isNotNull())
-    orders = orders.join(with_sku.withColumnRenamed("order_id", "id"), "id", "left_semi")
-    return orders.join(fake.withColumnRenamed("order_id", "id"), "id", "left_anti")
+    orders = (orders.withColumnRenamed("id", "order_id")
+              .join(lines.filter(F.col("has_sku")), "order_id", "inner")
+              .join(notes, "order_id", "left")
+              .filter(~F.coalesce(F.col("fake_order"), F.lit(False))))
+    return orders.withColumnRenamed("order_id", "id")
 
 
 def status_priority(status: Column) -> Column:

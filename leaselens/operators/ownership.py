@@ -20,8 +20,5 @@ def with_ownership(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     excluded = F.coalesce(merchant.isin(list(policy.excluded_merchants)), F.lit(False))
     transferred = F.coalesce(merchant.isin(list(policy.transfer_merchants)), F.lit(False))
     recovered = ~transferred & contains_any(F.col("tips"), policy.recovery_tags)
-    return (df.withColumn("merchant", merchant)
-            .withColumn("excluded", excluded)
-            .withColumn("transferred", transferred)
-            .withColumn("recovered", recovered)
-            .withColumn("is_own", ~excluded & ~transferred & ~recovered))
+    return df.withColumns({"merchant": merchant, "excluded": excluded, "transferred": transferred,
+                           "recovered": recovered, "is_own": ~excluded & ~transferred & ~recovered})

@@ -79,22 +79,28 @@ def review_state(status: Column, rejected: Column, result: Column, status_r: Col
 
 
 def with_stage_flags(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add the overlapping 0/1 funnel flags of each order from its status and review state."""
+    """Add the overlapping funnel flags of each order from its status and review state."""
     state = F.col("review_state")
+    is_applied = applied(F.col("status"))
     shipped = F.col("status").isin(list(FULFILLED_STATUSES)) & ~state.isin(list(SHIP_BLOCKING_STATES))
+    auto_reject = (state == "auto_reject") & ~shipped
+    auto_pass = is_applied & ~auto_reject
+    risk_pass = auto_pass & (state != "manual_reject")
     preship = state == "preship_reject"
     if policy.legacy:
         preship = preship & ~shipped
-    return (df.withColumn("f_applied", applied(F.col("status")))
-            .withColumn("f_shipped", shipped)
-            .withColumn("f_auto_reject", (state == "auto_reject") & ~F.col("f_shipped"))
-            .withColumn("f_auto_pass", F.col("f_applied") & ~F.col("f_auto_reject"))
-            .withColumn("f_risk_pass", F.col("f_auto_pass") & (state != "manual_reject"))
-            .withColumn("f_pre_blocked", state == "pre_blocked")
-            .withColumn("f_pre_cancelled", state == "pre_cancelled")
-            .withColumn("f_manual_reject", state == "manual_reject")
-            .withColumn("f_cancelled", state == "cancelled")
-            .withColumn("f_unreachable", state == "unreachable")
-            .withColumn("f_pending", state == "pending")
-            .withColumn("f_preship_reject", preship)
-            .withColumn("f_refunded", F.col("f_risk_pass") & (state == "status_10")))
+    return df.withColumns({
+        "f_applied": is_applied,
+        "f_shipped": shipped,
+        "f_auto_reject": auto_reject,
+        "f_auto_pass": auto_pass,
+        "f_risk_pass": risk_pass,
+        "f_pre_blocked": state == "pre_blocked",
+        "f_pre_cancelled": state == "pre_cancelled",
+        "f_manual_reject": state == "manual_reject",
+        "f_cancelled": state == "cancelled",
+        "f_unreachable": state == "unreachable",
+        "f_pending": state == "pending",
+        "f_preship_reject": preship,
+        "f_refunded": risk_pass & (state == "status_10"),
+    })

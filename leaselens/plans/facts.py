@@ -1,20 +1,22 @@
 """The cleaned order fact: one row per kept order with everything reports group by.
 
-``OrderModel`` wires the preparation operators together lazily.  Each property
-is a DataFrame plan; nothing runs until a report asks for rows.  Side tables
-are reduced to one row per order (risk decision, notes, first line, verdicts)
-before they meet the orders, so every join is one-to-one and the fact never
-fans out.
+``OrderModel`` wires the preparation operators together lazily; nothing runs
+until a report asks for rows.  The fact is one linear pipeline: each side
+table (risk decision, notes, first line, verdicts) is reduced to one row per
+order or trace once and joined once, so every join is one-to-one and no
+intermediate is derived twice.  The as-of exam match of transferred orders
+runs on its own narrow plan (orders at transfer merchants, their renter and
+decision time) and joins the fact by order id.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaselens.config import DEFAULT_POLICY, FULFILLED_STATUSES, SHIP_BLOCKING_STATES, Policy
+from leaselens.config import DEFAULT_POLICY, Policy
 from leaselens.functions.codes import status_label
 from leaselens.functions.json import status_text
 from leaselens.functions.text import contains_any, ustrip
@@ -25,6 +27,8 @@ from leaselens.operators.ownership import with_ownership
 from leaselens.operators.rows import latest_per_key
 from leaselens.sources.tables import Tables
 
+MARKS = ("c_pre", "c_auto", "c_man", "c_r_auto", "c_r_pre", "c_r_ship")
+
 
 class OrderModel:
     """Lazy plans over one snapshot of the raw extracts."""
@@ -54,7 +58,7 @@ class OrderModel:
     # ------------------------------------------------------------ scope and dedup
     @cached_property
     def scoped(self) -> DataFrame:
-        return ops.scope_orders(self.latest, self.t.renters, self.t.order_lines, self.t.order_notes, self.policy)
+        return ops.scope_orders(self.latest, self.t.renters, self.lines, self.notes.drop("notes_list"), self.policy)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -64,12 +68,10 @@ class OrderModel:
     # ------------------------------------------------------------ the fact
     @cached_property
     def enriched(self) -> DataFrame:
-        """Kept orders with risk fields, notes, first line, verdicts and review state."""
+        """Kept orders with risk fields, notes, first line, verdicts, review state and ownership."""
         p = self.policy
-        df = (self.kept.withColumnRenamed("id", "order_id")
-              .join(self.risk, "order_id", "left")
-              .join(self.notes.drop("notes_list", "fake_order"), "order_id", "left")
-              .join(self.lines, "order_id", "left"))
+        df = (self.kept.withColumnRenamed("id", "order_id").drop("fake_order")
+              .join(self.risk.drop("rejected_list"), "order_id", "left"))
         df = (df.join(review.latest_auto_verdicts(self.t.auto_verdicts), "trace_id", "left")
               .join(review.latest_exam_by_trace(self.t.risk_exams), "trace_id", "left"))
         platform = review.latest_platform_verdicts(self.t.platform_verdicts).select(
@@ -77,78 +79,90 @@ class OrderModel:
         df = (df.join(platform, "order_id", "left")
               .withColumn("status_ra", F.when(F.col("verdict_date") == F.col("order_date"), F.col("_status_p")))
               .drop("_status_p", "verdict_date"))
-        df = df.withColumn("review_state", review.review_state(
-            F.col("status"), F.col("rejected"), F.col("result"), F.col("status_r"), F.col("status_re"),
-            F.col("status_ra"), F.col("manual_reason"), F.col("cancel_reason"), F.col("unreachable_reason"), p))
-        df = review.with_stage_flags(df, p)
-        return with_ownership(df, p).withColumn("status_label", status_label(F.col("status")))
+        df = df.withColumns({
+            "review_state": review.review_state(
+                F.col("status"), F.col("rejected"), F.col("result"), F.col("status_r"), F.col("status_re"),
+                F.col("status_ra"), F.col("manual_reason"), F.col("cancel_reason"), F.col("unreachable_reason"), p),
+            "status_label": status_label(F.col("status")),
+        })
+        return with_ownership(review.with_stage_flags(df, p), p)
 
     @cached_property
-    def transfer_classes(self) -> DataFrame:
-        """Per transferred kept order: exam-rejected, and the latest transfer reason."""
-        p = self.policy
-        transferred = self.enriched.filter(F.col("transferred") & ~F.col("excluded")).select(
-            "order_id", "order_date", "channel", "create_time", "id_card_num", "decision_time")
-        exam = self.exam_match(transferred)
-        reason = latest_per_key(self.t.transfers, ["order_id"], "seq").select("order_id", "reason")
-        out = exam.join(reason, "order_id", "left")
-        auto = F.coalesce(ustrip(F.col("reason")) == p.auto_transfer_reason, F.lit(False))
-        return (out.withColumn("c_pre", F.col("exam_rejected"))
-                .withColumn("c_auto", ~F.col("exam_rejected") & auto)
-                .withColumn("c_man", ~F.col("exam_rejected") & ~auto))
+    def transfer_exams(self) -> DataFrame:
+        """Orders at transfer merchants with their as-of exam: exam_seq, exam_time, exam_rejected."""
+        t = self.t
+        merchant = ustrip(F.col("merchant_name"))
+        transferred = (ops.latest_orders(t.rental_orders)
+                       .filter(merchant.isin(list(self.policy.transfer_merchants)))
+                       .select(F.col("id").alias("order_id"), "user_id", merchant.alias("merchant_name")))
+        people = t.renters.select(F.col("id").alias("user_id"), "id_card_num")
+        decided = t.order_risk.groupBy("order_id").agg(F.max("update_time").alias("decision_time"))
+        probes = transferred.join(people, "user_id", "left").join(decided, "order_id", "left")
+        return self.exam_match(probes)
 
     def exam_match(self, orders: DataFrame) -> DataFrame:
         """As-of match of each order's person to their latest exam before the decision time."""
         exams = self.t.risk_exams.select("id_card", "time", "seq", "data")
         matched = asof_latest_before(orders, exams, "id_card_num", "decision_time", "id_card", "time", "seq",
                                      ["data"], "order_id")
-        return (matched.withColumn("exam_seq", F.col("match").getField("seq"))
-                .withColumn("exam_time", F.col("match").getField("time"))
-                .withColumn("exam_rejected",
-                            F.coalesce(status_text(F.col("match").getField("data")) == "1", F.lit(False)))
-                .drop("match"))
+        return matched.select(
+            "*", F.col("match").getField("seq").alias("exam_seq"), F.col("match").getField("time").alias("exam_time"),
+            F.coalesce(status_text(F.col("match").getField("data")) == "1", F.lit(False)).alias("exam_rejected"),
+        ).drop("match")
 
     @cached_property
-    def recovered_classes(self) -> DataFrame:
-        """Per recovered kept order under the current tags: r_auto, r_pre, r_ship marks."""
+    def marked(self) -> DataFrame:
+        """Enriched orders with the transfer exam, the latest transfer reason and the recovery inputs."""
         p = self.policy
-        rec = self.enriched.filter(F.col("recovered") & ~F.col("excluded"))
+        exam = self.transfer_exams.select("order_id", "exam_rejected")
+        reason = latest_per_key(self.t.transfers, ["order_id"], "seq").select(
+            "order_id", F.col("reason").alias("transfer_reason"))
+        df = self.enriched.join(exam, "order_id", "left").join(reason, "order_id", "left")
+        in_transfer = F.col("transferred") & ~F.col("excluded")
+        rejected_exam = F.coalesce(F.col("exam_rejected"), F.lit(False))
+        auto = F.coalesce(ustrip(F.col("transfer_reason")) == p.auto_transfer_reason, F.lit(False))
         blank = F.coalesce(F.regexp_replace(F.col("rejected"), r"(?U)\s", "") == "", F.lit(False))
-        rec = rec.filter(~(contains_any(F.col("tips"), [p.joint_blank_reason_tag]) & blank))
-        joint = contains_any(F.col("tips"), p.joint_tags)
-        pre = F.coalesce(F.col("qvt_risk") == "0", F.col("qvt_risk").isNull()) \
-            & F.coalesce(F.col("qvt_result") == "1", F.lit(False))
-        return rec.select("order_id", "order_date", "channel", "create_time",
-                          F.lit(True).alias("c_r_auto"),
-                          (~joint & pre).alias("c_r_pre"),
-                          (~joint & F.col("f_shipped")).alias("c_r_ship"))
-
-    @cached_property
-    def inclusive_recovered_classes(self) -> DataFrame:
-        """Recovered orders under the base tags, as the inclusive funnel counts them."""
-        p = self.policy
-        rec = self.enriched.filter(~F.col("transferred") & ~F.col("excluded")
-                                   & contains_any(F.col("tips"), p.base_recovery_tags))
-        joint = contains_any(F.col("tips"), p.joint_tags)
-        pre = F.coalesce(F.col("qvt_risk") == "0", F.col("qvt_risk").isNull()) \
-            & F.coalesce(F.col("qvt_result") == "1", F.lit(False))
-        return rec.select("order_id", "order_date", "channel", "create_time",
-                          F.coalesce(F.col("qvt_risk") == "1", F.lit(False)).alias("c_r_auto"),
-                          pre.alias("c_r_pre"),
-                          (~joint & F.col("f_shipped")).alias("c_r_ship"))
+        return df.withColumns({
+            "c_pre": in_transfer & rejected_exam,
+            "c_auto": in_transfer & ~rejected_exam & auto,
+            "c_man": in_transfer & ~rejected_exam & ~auto,
+            "_joint": contains_any(F.col("tips"), p.joint_tags),
+            "_pre_ship": (F.coalesce(F.col("qvt_risk") == "0", F.col("qvt_risk").isNull())
+                          & F.coalesce(F.col("qvt_result") == "1", F.lit(False))),
+            "_rec_current": (F.col("recovered") & ~F.col("excluded")
+                             & ~(contains_any(F.col("tips"), [p.joint_blank_reason_tag]) & blank)),
+            "_rec_base": (~F.col("transferred") & ~F.col("excluded")
+                          & contains_any(F.col("tips"), p.base_recovery_tags)),
+        })
+
+    def _with_recovery(self, current: bool) -> DataFrame:
+        c = F.col
+        if current:
+            marks = {"c_r_auto": c("_rec_current"),
+                     "c_r_pre": c("_rec_current") & ~c("_joint") & c("_pre_ship"),
+                     "c_r_ship": c("_rec_current") & ~c("_joint") & c("f_shipped")}
+        else:
+            marks = {"c_r_auto": c("_rec_base") & F.coalesce(c("qvt_risk") == "1", F.lit(False)),
+                     "c_r_pre": c("_rec_base") & c("_pre_ship"),
+                     "c_r_ship": c("_rec_base") & ~c("_joint") & c("f_shipped")}
+        return self.marked.withColumns(marks).drop("_joint", "_pre_ship", "_rec_current", "_rec_base")
 
     @cached_property
     def fact(self) -> DataFrame:
         """Kept orders with transfer and recovery marks: the input of the current funnel."""
-        return self.fact_with(self.recovered_classes)
+        return self._with_recovery(current=True)
 
     @cached_property
     def inclusive_fact(self) -> DataFrame:
-        """Kept orders marked for the inclusive and legacy funnels."""
-        return self.fact_with(self.inclusive_recovered_classes)
-
-    def fact_with(self, recovered_classes: DataFrame) -> DataFrame:
-        t = self.transfer_classes.select("order_id", "c_pre", "c_auto", "c_man")
-        r = recovered_classes.select("order_id", "c_r_auto", "c_r_pre", "c_r_ship")
-        return (self.enriched.join(t, "order_id", "left").join(r, "order_id", "left")
-                .fillna(False, subset=["c_pre", "c_auto", "c_man", "c_r_auto", "c_r_pre", "c_r_ship"]))
+        """Kept orders marked for the inclusive and legacy funnels (base recovery tags)."""
+        return self._with_recovery(current=False)
+
+    @cached_property
+    def transfer_classes(self) -> DataFrame:
+        """Kept transferred orders with their pre-ship, automatic and manual marks."""
+        return self.fact.filter(F.col("transferred") & ~F.col("excluded"))
+
+    @cached_property
+    def recovered_classes(self) -> DataFrame:
+        """Kept recovered orders under the current tags, with their recovery marks."""
+        return self.fact.filter(F.col("c_r_auto"))

@@ -145,26 +145,13 @@ def own_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def asof_risk_exam(spark: SparkSession, root: str) -> DataFrame:
     """Each transferred order's latest risk exam strictly before its risk decision."""
-    m = model(spark, root)
-    return _transferred_exams(m).select("order_id", "exam_seq", "exam_time", F.col("exam_rejected").alias("rejected"))
-
-
-def _transferred_exams(m: OrderModel) -> DataFrame:
-    t = m.t
-    latest = ops.latest_orders(t.rental_orders)
-    merchant = ustrip(F.col("merchant_name"))
-    transferred = latest.filter(merchant.isin(list(m.policy.transfer_merchants))).select(
-        F.col("id").alias("order_id"), "user_id", merchant.alias("merchant_name"))
-    people = t.renters.select(F.col("id").alias("user_id"), "id_card_num")
-    decided = t.order_risk.groupBy("order_id").agg(F.max("update_time").alias("decision_time"))
-    orders = transferred.join(people, "user_id", "left").join(decided, "order_id", "left")
-    return m.exam_match(orders)
+    exams = model(spark, root).transfer_exams
+    return exams.select("order_id", "exam_seq", "exam_time", F.col("exam_rejected").alias("rejected"))
 
 
 def orders_not_rejected(spark: SparkSession, root: str) -> DataFrame:
     """Transferred orders whose as-of exam did not reject them."""
-    m = model(spark, root)
-    return _transferred_exams(m).filter(~F.col("exam_rejected")).select("order_id", "merchant_name")
+    return model(spark, root).transfer_exams.filter(~F.col("exam_rejected")).select("order_id", "merchant_name")
 
 
 def transfer_breakdown(spark: SparkSession, root: str) -> DataFrame:
