@@ -36,12 +36,10 @@ def top_k(df: DataFrame, part: str, score: str, tie: str, k: int, rank: str = "r
 # ------------------------------------------------------------------ BM25
 
 def bm25_index(corpus: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Postings (term, doc_id, tf, doc_len) of a corpus."""
+    """Postings (term, doc_id, doc_len, tf) of a corpus, built in one pass over the text."""
     toks = corpus.select(F.col(id_col).alias("doc_id"), tokens(F.col(text_col)).alias("_t"))
-    lengths = toks.select("doc_id", F.size("_t").alias("doc_len"))
-    postings = (toks.select("doc_id", F.explode("_t").alias("term"))
-                .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf")))
-    return postings.join(lengths, "doc_id")
+    return (toks.select("doc_id", F.size("_t").alias("doc_len"), F.explode("_t").alias("term"))
+            .groupBy("term", "doc_id", "doc_len").agg(F.count(F.lit(1)).alias("tf")))
 
 
 def bm25_topk(corpus: DataFrame, queries: DataFrame, k: int = 20, k1: float = 1.5, b: float = 0.75,
@@ -49,25 +47,26 @@ def bm25_topk(corpus: DataFrame, queries: DataFrame, k: int = 20, k1: float = 1.
               checkpoint: bool = True) -> DataFrame:
     """Top-``k`` documents per query by Okapi BM25 among documents sharing a token with it.
 
-    A negative idf is replaced by ``epsilon`` times the mean idf of all corpus
-    terms.  Scores are ranked after rounding to 9 decimals, ties by smaller doc_id.
+    The postings are built once and checkpointed to the shared folder; the
+    corpus statistics (size, mean length, mean idf of the whole vocabulary)
+    are small aggregates over them, and scoring joins only the postings of
+    query terms.  A negative idf is replaced by ``epsilon`` times the mean idf.
+    Scores are ranked after rounding to 9 decimals, ties by smaller doc_id.
     """
     index = bm25_index(corpus)
     if checkpoint:
         index = index.checkpoint()
     n_docs = corpus.count()
-    stats = index.select("doc_id", "doc_len").distinct().agg(F.sum("doc_len").alias("total")).first()
-    total = stats["total"] or 0
-    mean_len = (total / n_docs) if n_docs else 0.0
-    df = index.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     raw_idf = F.log((F.lit(float(n_docs)) - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    idf = df.withColumn("raw_idf", raw_idf)
-    mean_idf = idf.agg(F.avg("raw_idf")).first()[0] or 0.0
-    idf = idf.select("term", F.when(F.col("raw_idf") < 0, F.lit(epsilon * mean_idf))
-                     .otherwise(F.col("raw_idf")).alias("idf"))
+    doc_freq = index.groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("tf").alias("_tokens"))
+    stats = doc_freq.agg(F.sum("_tokens").alias("total"), F.avg(raw_idf).alias("mean_idf")).first()
+    mean_len = ((stats["total"] or 0) / n_docs) if n_docs else 1.0
+    mean_idf = stats["mean_idf"] or 0.0
     qterms = (queries.select(F.col(query_id).alias("query_id"), F.explode(tokens(F.col(query_text))).alias("term"))
               .groupBy("query_id", "term").agg(F.count(F.lit(1)).alias("qtf")))
-    norm = F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("doc_len") / F.lit(mean_len if mean_len else 1.0))
+    idf = doc_freq.join(qterms.select("term").distinct(), "term", "left_semi").select(
+        "term", F.when(raw_idf < 0, F.lit(epsilon * mean_idf)).otherwise(raw_idf).alias("idf"))
+    norm = F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("doc_len") / F.lit(float(mean_len or 1.0)))
     contrib = (F.col("qtf") * F.col("idf") * F.col("tf") * F.lit(k1 + 1) / (F.col("tf") + norm))
     scored = (qterms.join(idf, "term").join(index, "term")
               .groupBy("query_id", "doc_id").agg(F.sum(contrib).alias("score"))
