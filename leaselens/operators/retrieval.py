@@ -93,12 +93,12 @@ def _block_topk(k: int, exclude_self: bool):
         if q.empty or c.empty:
             return pd.DataFrame({"query_id": [], "cand_id": [], "cosine": [], "key": []})
         qv = np.vstack(q["vec"].to_numpy()).astype(np.float64)
-        cv = np.vstack(c["vec"].to_numpy()).astype(np.float64)
+        cv = np.vstack(c["c_vec"].to_numpy()).astype(np.float64)
         qv /= q["norm"].to_numpy()[:, None]
-        cv /= c["norm"].to_numpy()[:, None]
+        cv /= c["c_norm"].to_numpy()[:, None]
         sims = qv @ cv.T
         qids = q["id"].to_numpy()
-        cids = c["id"].to_numpy()
+        cids = c["c_id"].to_numpy()
         if exclude_self:
             sims = np.where(qids[:, None] == cids[None, :], np.nan, sims)
         keys = np.round(sims, 9)
@@ -139,7 +139,10 @@ def cosine_topk(queries: DataFrame, candidates: DataFrame, k: int = 20, exclude_
     cb = _block_count(c.count(), block_rows)
     qx = (q.withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(qb)))
           .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)))))
-    cx = (c.withColumn("cb", F.pmod(F.xxhash64("id"), F.lit(cb)))
+    # The candidate side gets its own column names, so that a self-search
+    # (queries and candidates from one DataFrame) still cogroups two inputs.
+    cx = (c.select(F.col("id").alias("c_id"), F.col("vec").alias("c_vec"), "dim", F.col("norm").alias("c_norm"),
+                   F.pmod(F.xxhash64("id"), F.lit(cb)).alias("cb"))
           .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
     pairs = (qx.groupBy("dim", "qb", "cb").cogroup(cx.groupBy("dim", "qb", "cb"))
              .applyInPandas(_block_topk(k, exclude_self), _PAIR_SCHEMA))

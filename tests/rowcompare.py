@@ -66,8 +66,9 @@ def compare(spark_df, con, sql: str, limit_report: int = 5):
     right = sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=_key)
     if len(left) != len(right):
         problems.append(f"row counts differ: spark={len(left)} duckdb={len(right)}")
-    missing = [r for r in right if r not in set(left)] if len(right) < 50000 else []
-    extra = [r for r in left if r not in set(right)] if len(left) < 50000 else []
+    left_set, right_set = set(left), set(right)
+    missing = [r for r in right if r not in left_set]
+    extra = [r for r in left if r not in right_set]
     for r in missing[:limit_report]:
         problems.append(f"only in duckdb: {r}")
     for r in extra[:limit_report]:
