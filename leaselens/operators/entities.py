@@ -35,7 +35,8 @@ def entity_summary(entities: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 
 def entity_rows(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows of the entity table: id, raw text and comma-joined entities of each kind."""
-    ents = extract_entities(documents, id_col, text_col).join(documents.select(id_col, text_col), id_col)
-    return ents.select(F.col(id_col).alias("id"), F.col(text_col).alias("raw_text"),
-                       *[F.array_join(name, ", ").alias(name) for name, _, _ in ENTITY_KINDS])
+    """Rows of the entity table: id, raw text and comma-joined entities of each kind, in one projection."""
+    text = F.col(text_col)
+    return documents.select(F.col(id_col).alias("id"), text.alias("raw_text"),
+                            *[F.array_join(_all_matches(text, pat), ", ").alias(name)
+                              for name, _, pat in ENTITY_KINDS])
