@@ -8,5 +8,5 @@ with e as (
   select *, sum(new_session) over (partition by user_id order by ts rows between unbounded preceding and current row) as sid from e
 )
 select user_id, min(ts) as session_start, max(ts) as session_end, count(*) as events,
-  list_sort(list(distinct event_type) filter (where event_type is not null)) as event_types
+  coalesce(list_sort(list(distinct event_type) filter (where event_type is not null)), []::varchar[]) as event_types
 from s group by user_id, sid
