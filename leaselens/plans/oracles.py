@@ -4,7 +4,8 @@ Each ``sql/<report>.sql`` states in plain SQL (DuckDB dialect, tables as views
 under their extract names) what the report of the same name returns.  Tests
 run both and compare the rows.  A statement may build on another report's
 statement by naming it as ``{{report}}``, which stands for that statement as a
-parenthesised subquery.
+parenthesised subquery.  Files whose name starts with ``_`` are shared
+building blocks for such includes, not reports.
 """
 
 from __future__ import annotations
@@ -26,4 +27,4 @@ def reference_sql() -> dict[str, str]:
             raise ValueError(f"reference SQL includes itself: {' -> '.join(seen + (name,))}")
         return _INCLUDE.sub(lambda m: "(\n" + expand(m.group(1), seen + (name,)) + "\n)", raw[name])
 
-    return {name: expand(name) for name in raw}
+    return {name: expand(name) for name in raw if not name.startswith("_")}
