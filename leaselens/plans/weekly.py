@@ -153,6 +153,8 @@ def weekly_merchant(spark: SparkSession, root: str) -> DataFrame:
     daily = fn.merchant_counts(m.enriched)
     bounds = m.enriched.agg(F.min("order_date").alias("a"), F.max("order_date").alias("b")).first()
     first, last = bounds["a"], bounds["b"]
+    if first is None:
+        first = last = dt.date(1970, 1, 1)
     # Weeks wholly inside [first, last]: from the first Monday on or after ``first``
     # to the last Sunday on or before ``last``.
     first_monday = first + dt.timedelta(days=(7 - first.weekday()) % 7)
@@ -168,7 +170,10 @@ def weekly_merchant(spark: SparkSession, root: str) -> DataFrame:
         grid = daily.select("merchant").distinct().select(
             "merchant", F.explode(F.sequence(F.lit(first_end), F.lit(last_end), F.expr("INTERVAL 7 DAYS")))
             .alias("week_end"))
-    g = grid.join(weekly, ["merchant", "week_end"], "left").fillna(0, subset=list(measures))
+    # NULL-safe on the merchant, so orders without a merchant name keep their counts.
+    on = grid["merchant"].eqNullSafe(weekly["merchant"]) & (grid["week_end"] == weekly["week_end"])
+    g = (grid.join(weekly, on, "left").select(grid["merchant"], grid["week_end"], *[weekly[x] for x in measures])
+         .fillna(0, subset=list(measures)))
     c = F.col
     return g.select(
         c("merchant").alias("merchant_name"), "week_end",
