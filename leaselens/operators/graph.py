@@ -56,7 +56,11 @@ def identity_clusters(renters: DataFrame, orders: DataFrame, checkpoint: bool =
                          F.concat(F.lit("m:"), normalise(F.col("user_mobile"))).alias("key"),
                          normalise(F.col("user_mobile")).alias("_v"))
     known = renters.select("id")
-    used = used.join(known, "id", "left_semi")
-    members = (card.unionByName(mobile).unionByName(used)
-               .filter(F.col("_v").isNotNull() & (F.col("_v") != "")).select("id", "key"))
+    valid = F.col("_v").isNotNull() & (F.col("_v") != "")
+    mobile = mobile.filter(valid)
+    # A mobile used on an order links its renter only to renters holding that mobile,
+    # so it joins the hub of a renter's mobile and never forms a hub of its own.
+    used = (used.filter(valid).join(known, "id", "left_semi")
+            .join(mobile.select("key").distinct(), "key", "left_semi"))
+    members = card.filter(valid).unionByName(mobile).unionByName(used).select("id", "key")
     return components(members, known, checkpoint)

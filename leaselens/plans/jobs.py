@@ -89,12 +89,27 @@ def _business_day(day: str):
     return end - dt.timedelta(days=1), end
 
 
-def daily_channel_rows(spark: SparkSession, root: str, day: str = "2025-06-04",
+def latest_business_day(spark: SparkSession, root: str, channel: str = "抖音渠道") -> str:
+    """The business day (ending 18:00) that holds the channel's newest order; a day before 1970 if none."""
+    newest = (q.model(spark, root).latest.filter(F.col("channel") == channel)
+              .agg(F.max("create_time").alias("t")).first()["t"])
+    if newest is None:
+        return "1969-12-31"
+    day = newest.date()
+    if newest.time() > dt.time(18, 0):
+        day += dt.timedelta(days=1)
+    return day.isoformat()
+
+
+def daily_channel_rows(spark: SparkSession, root: str, day: str | None = None,
                        channel: str = "抖音渠道") -> DataFrame:
-    """One business day of one channel's orders, one row per person and order time."""
+    """One business day of one channel's orders, one row per person and order time.
+
+    ``day`` defaults to the business day holding the channel's newest order.
+    """
     m = q.model(spark, root)
     t = m.t
-    start, end = _business_day(day)
+    start, end = _business_day(day or latest_business_day(spark, root, channel))
     orders = m.latest.filter(F.col("create_time").between(F.lit(start), F.lit(end)) & (F.col("channel") == channel))
     people = t.renters.select(F.col("id").alias("user_id"), "true_name", "id_card_num", "mobile")
     orders = first_per_key(orders.join(people, "user_id", "left"), ["id_card_num", "create_time"],
@@ -117,15 +132,17 @@ def daily_channel_rows(spark: SparkSession, root: str, day: str = "2025-06-04",
                     "notes"))
 
 
-def daily_channel_export_job(spark: SparkSession, root: str, out: str, day: str = "2025-06-04",
+def daily_channel_export_job(spark: SparkSession, root: str, out: str, day: str | None = None,
                              channel: str = "抖音渠道") -> DataFrame:
     """Write the business day's export under its date and return what was written."""
+    day = day or latest_business_day(spark, root, channel)
     rows = daily_channel_rows(spark, root, day, channel)
     path = reports.export_report(rows, out, "daily_channel_export", day)
     return reports.read_export(spark, path, day, rows.schema)
 
 
-def daily_channel_export(spark: SparkSession, root: str, day: str = "2025-06-04") -> DataFrame:
+def daily_channel_export(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """The business-day export of the Douyin channel, written and read back (default: its newest day)."""
     return daily_channel_export_job(spark, root, work_dir(spark, "daily_channel_export"), day)
 
 

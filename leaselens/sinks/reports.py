@@ -15,6 +15,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def _dynamic(writer):
@@ -36,7 +37,8 @@ def read_export(spark: SparkSession, path: str, run_date: str, schema=None, fmt:
     """
     reader = spark.read.format(fmt)
     if schema is not None:
-        reader = reader.schema(schema.add("run_date", "string"))
+        # A new schema: ``add`` would change the caller's (cached) DataFrame schema in place.
+        reader = reader.schema(StructType(list(schema.fields) + [StructField("run_date", StringType())]))
     return reader.load(path).filter(F.col("run_date") == run_date).drop("run_date")
 
 
