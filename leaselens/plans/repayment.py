@@ -98,7 +98,9 @@ def merchant_scorecard(spark: SparkSession, root: str, as_of: str = AS_OF) -> Da
     contracts = (m.enriched.select("order_id", "merchant").join(per_order, "order_id")
                  .groupBy("merchant").agg(F.count(F.lit(1)).alias("contracts"),
                                           F.count_if("any_overdue").alias("_over")))
-    g = totals.join(contracts, "merchant", "left").fillna(0, subset=["contracts", "_over"])
+    # NULL-safe on the merchant, so orders without a merchant name keep their contracts.
+    g = (totals.join(contracts, totals["merchant"].eqNullSafe(contracts["merchant"]), "left")
+         .select(totals["*"], "contracts", "_over").fillna(0, subset=["contracts", "_over"]))
     c = F.col
     return g.select(c("merchant").alias("merchant_name"), "orders", "applied", "shipped",
                     ratio(c("applied"), c("orders")).alias("apply_rate"),
