@@ -23,6 +23,7 @@ from leaselens.functions.text import contains_any, ustrip
 from leaselens.operators import orders as ops
 from leaselens.operators import review
 from leaselens.operators.asof import asof_latest_before
+from leaselens.operators.joins import left_join_non_null
 from leaselens.operators.ownership import with_ownership
 from leaselens.operators.rows import latest_per_key
 from leaselens.sources.tables import Tables
@@ -55,6 +56,17 @@ class OrderModel:
     def lines(self) -> DataFrame:
         return ops.first_lines(self.t.order_lines)
 
+    @cached_property
+    def risk_verdicts(self) -> DataFrame:
+        """Risk fields per order with the automatic and pre-shipping verdicts of its trace.
+
+        The trace-keyed verdicts meet the narrow risk table, so the wide order
+        rows are only ever joined on the order id.
+        """
+        risk = self.risk.drop("rejected_list")
+        verdicts = [review.latest_auto_verdicts(self.t.auto_verdicts), review.latest_exam_by_trace(self.t.risk_exams)]
+        return left_join_non_null(risk, verdicts, "trace_id")
+
     # ------------------------------------------------------------ scope and dedup
     @cached_property
     def scoped(self) -> DataFrame:
@@ -71,9 +83,7 @@ class OrderModel:
         """Kept orders with risk fields, notes, first line, verdicts, review state and ownership."""
         p = self.policy
         df = (self.kept.withColumnRenamed("id", "order_id").drop("fake_order")
-              .join(self.risk.drop("rejected_list"), "order_id", "left"))
-        df = (df.join(review.latest_auto_verdicts(self.t.auto_verdicts), "trace_id", "left")
-              .join(review.latest_exam_by_trace(self.t.risk_exams), "trace_id", "left"))
+              .join(self.risk_verdicts, "order_id", "left"))
         platform = review.latest_platform_verdicts(self.t.platform_verdicts).select(
             "order_id", "verdict_date", F.col("status").alias("_status_p"))
         df = (df.join(platform, "order_id", "left")
@@ -92,8 +102,7 @@ class OrderModel:
         """Orders at transfer merchants with their as-of exam: exam_seq, exam_time, exam_rejected."""
         t = self.t
         merchant = ustrip(F.col("merchant_name"))
-        transferred = (ops.latest_orders(t.rental_orders)
-                       .filter(merchant.isin(list(self.policy.transfer_merchants)))
+        transferred = (self.latest.filter(merchant.isin(list(self.policy.transfer_merchants)))
                        .select(F.col("id").alias("order_id"), "user_id", merchant.alias("merchant_name")))
         people = t.renters.select(F.col("id").alias("user_id"), "id_card_num")
         decided = t.order_risk.groupBy("order_id").agg(F.max("update_time").alias("decision_time"))

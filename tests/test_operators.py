@@ -189,3 +189,16 @@ def test_cosine_topk_matches_brute_force(spark):
     for r in sorted(got, key=lambda r: (r["query_id"], r["rank"])):
         have.setdefault(r["query_id"], []).append(r["cand_id"])
     assert have == want
+
+
+def test_left_join_non_null_equals_plain_left_join(spark):
+    from leaselens.operators.joins import left_join_non_null
+
+    left = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, None), (4, None), (5, "z")],
+                                 "order_id long, trace_id string")
+    first = spark.createDataFrame([("a", "x1"), ("b", "x2")], "trace_id string, s1 string")
+    second = spark.createDataFrame([("b", "y2"), ("z", None)], "trace_id string, s2 string")
+    got = left_join_non_null(left, [first, second], "trace_id")
+    want = left.join(first, "trace_id", "left").join(second, "trace_id", "left")
+    assert got.columns == ["order_id", "trace_id", "s1", "s2"]
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
