@@ -27,6 +27,17 @@ def tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))
 
 
+def at_least_one_partition_per_core(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the session's cores when its scan yields fewer partitions.
+
+    Tokenising is CPU-bound per row; a small corpus stored as one file would
+    otherwise be tokenised by one task.  A large input already has more
+    partitions than cores and is left as it is, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def top_k(df: DataFrame, part: str, score: str, tie: str, k: int, rank: str = "rank") -> DataFrame:
     """Rows ranked 1..k per ``part`` by ``score`` descending, ties by smaller ``tie``."""
     w = Window.partitionBy(part).orderBy(F.col(score).desc(), F.col(tie).asc())
@@ -47,28 +58,35 @@ def bm25_topk(corpus: DataFrame, queries: DataFrame, k: int = 20, k1: float = 1.
               checkpoint: bool = True) -> DataFrame:
     """Top-``k`` documents per query by Okapi BM25 among documents sharing a token with it.
 
-    The postings are built once and checkpointed to the shared folder; the
-    corpus statistics (size, mean length, mean idf of the whole vocabulary)
-    are small aggregates over them, and scoring joins only the postings of
-    query terms.  A negative idf is replaced by ``epsilon`` times the mean idf.
-    Scores are ranked after rounding to 9 decimals, ties by smaller doc_id.
+    Documents are tokenised once (checkpointed to the shared folder when
+    ``checkpoint``).  Document frequencies come from each document's distinct
+    terms, a count per term that combines map-side; term frequencies are
+    built only for terms some query contains, so the (term, document)
+    aggregate never sees the rest of the vocabulary.  A negative idf is
+    replaced by ``epsilon`` times the mean idf of all corpus terms.  Scores
+    are ranked after rounding to 9 decimals, ties by smaller doc_id.
     """
-    index = bm25_index(corpus)
+    docs = at_least_one_partition_per_core(corpus).select(F.col("doc_id"), tokens(F.col("text")).alias("_t"))
     if checkpoint:
-        index = index.checkpoint()
-    n_docs = corpus.count()
+        docs = docs.checkpoint()
+    stats = docs.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("_t")).alias("total")).first()
+    n_docs, total = stats["n"], stats["total"] or 0
     raw_idf = F.log((F.lit(float(n_docs)) - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    doc_freq = index.groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("tf").alias("_tokens"))
-    stats = doc_freq.agg(F.sum("_tokens").alias("total"), F.avg(raw_idf).alias("mean_idf")).first()
-    mean_len = ((stats["total"] or 0) / n_docs) if n_docs else 1.0
-    mean_idf = stats["mean_idf"] or 0.0
+    doc_freq = docs.select(F.explode(F.array_distinct("_t")).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("n"))
+    mean_idf = doc_freq.agg(F.avg(raw_idf)).first()[0] or 0.0
+    mean_len = (total / n_docs) if n_docs else 1.0
     qterms = (queries.select(F.col(query_id).alias("query_id"), F.explode(tokens(F.col(query_text))).alias("term"))
               .groupBy("query_id", "term").agg(F.count(F.lit(1)).alias("qtf")))
-    idf = doc_freq.join(qterms.select("term").distinct(), "term", "left_semi").select(
+    vocab = qterms.select("term").distinct()
+    idf = doc_freq.join(vocab, "term", "left_semi").select(
         "term", F.when(raw_idf < 0, F.lit(epsilon * mean_idf)).otherwise(raw_idf).alias("idf"))
+    postings = (docs.select("doc_id", F.size("_t").alias("doc_len"), F.explode("_t").alias("term"))
+                .join(vocab, "term", "left_semi")
+                .groupBy("term", "doc_id", "doc_len").agg(F.count(F.lit(1)).alias("tf")))
     norm = F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("doc_len") / F.lit(float(mean_len or 1.0)))
     contrib = (F.col("qtf") * F.col("idf") * F.col("tf") * F.lit(k1 + 1) / (F.col("tf") + norm))
-    scored = (qterms.join(idf, "term").join(index, "term")
+    scored = (qterms.join(idf, "term").join(postings, "term")
               .groupBy("query_id", "doc_id").agg(F.sum(contrib).alias("score"))
               .withColumn("_key", F.round("score", 9)))
     return top_k(scored, "query_id", "_key", "doc_id", k).select("query_id", F.col("rank").cast("int"), "doc_id",
