@@ -1,0 +1,17 @@
+"""Spread CPU-heavy row work over the session's cores.
+
+Tokenising and regular-expression extraction cost CPU per row.  A small input
+stored as one file is scanned by one task, so that work would run on one core.
+A large input already has more partitions than cores and is left as it is,
+with no extra shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def at_least_one_partition_per_core(df: DataFrame) -> DataFrame:
+    """``df`` repartitioned over the cores when its scan yields fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leaselens.operators.parallelism import at_least_one_partition_per_core
+
 # Runs of letters or digits, with every Han ideograph its own token.
 TOKEN_PATTERN = r"[\p{L}\p{Nd}&&[^\p{IsHan}]]+|\p{IsHan}"
 
@@ -27,17 +29,6 @@ def tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))
 
 
-def at_least_one_partition_per_core(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the session's cores when its scan yields fewer partitions.
-
-    Tokenising is CPU-bound per row; a small corpus stored as one file would
-    otherwise be tokenised by one task.  A large input already has more
-    partitions than cores and is left as it is, with no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def top_k(df: DataFrame, part: str, score: str, tie: str, k: int, rank: str = "rank") -> DataFrame:
     """Rows ranked 1..k per ``part`` by ``score`` descending, ties by smaller ``tie``."""
     w = Window.partitionBy(part).orderBy(F.col(score).desc(), F.col(tie).asc())
