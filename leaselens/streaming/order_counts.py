@@ -1,9 +1,12 @@
 """Daily order and shipped counts per channel, kept current as versions stream in.
 
 After each batch is merged into the latest-state table, the counts of the
-order dates the batch touched are recomputed from that state and only those
-date partitions of the counts table are overwritten, so a late version moves
-its order between counts and a repeated row changes nothing.
+order dates the batch touched (the dates of its orders' new states and of the
+states they replaced) are recomputed from that state, and only those date
+partitions of the counts table are overwritten, so a late version moves its
+order between counts and a repeated row changes nothing.  A date left with no
+order is written as one zero row, since overwriting a partition needs a row;
+readers skip zero rows.
 """
 
 from __future__ import annotations
@@ -25,16 +28,26 @@ def counts_of(state: DataFrame) -> DataFrame:
 
 def run_order_counts(spark: SparkSession, source, state_path: str, counts_path: str, checkpoint: str,
                      buckets: int = 16) -> None:
-    def refresh(batch: DataFrame, merged: DataFrame, epoch: int) -> None:
-        dates = [r["d"] for r in merged.select(F.to_date("create_time").alias("d")).distinct().collect()]
+    def refresh(batch: DataFrame, merged: DataFrame, previous: DataFrame, epoch: int) -> None:
+        day = F.to_date("create_time").alias("order_date")
+        mine = merged.join(batch.select("id").distinct(), "id", "left_semi")
+        touched = mine.select(day).unionByName(previous.select(day)).distinct()
+        dates = [r["order_date"] for r in touched.collect()]
         if not dates:
             return
         state = read_state(spark, state_path).filter(F.to_date("create_time").isin(dates))
-        (counts_of(state).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        counts = counts_of(state)
+        known = [(d,) for d in dates if d is not None]
+        emptied = (spark.createDataFrame(known, "order_date date")
+                   .join(counts.select("order_date"), "order_date", "left_anti")
+                   .select("order_date", F.lit(None).cast("string").alias("channel"),
+                           F.lit(0).cast("long").alias("orders"), F.lit(0).cast("long").alias("shipped")))
+        (counts.unionByName(emptied).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("order_date").parquet(counts_path))
 
     run_latest_state(spark, source, state_path, checkpoint, buckets, on_merge=refresh)
 
 
 def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    return spark.read.parquet(counts_path).select("order_date", "channel", "orders", "shipped")
+    return (spark.read.parquet(counts_path).filter(F.col("orders") > 0)
+            .select("order_date", "channel", "orders", "shipped"))

@@ -29,33 +29,41 @@ def parquet_stream(spark: SparkSession, source, table: str, max_files_per_trigge
     return reader.parquet(folder)
 
 
-def merge_versions(spark: SparkSession, batch: DataFrame, target: str, buckets: int) -> DataFrame:
-    """Merge one batch of versions into ``target``; return the merged rows of the touched buckets."""
+def merge_versions(spark: SparkSession, batch: DataFrame, target: str, buckets: int):
+    """Merge one batch of versions into ``target``.
+
+    Returns ``(merged, previous)``: the merged rows of the touched buckets, and
+    the stored rows that the batch's ids had before this merge (so derived
+    tables can also refresh what an order moved away from).  Both are
+    materialised in the shared checkpoint folder before the bucket is rewritten.
+    """
     fresh = latest_orders(batch).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
     touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
     if not touched:
-        return fresh.limit(0)
+        return fresh.limit(0), fresh.limit(0)
     if _exists(spark, target):
         stored = spark.read.parquet(target).filter(F.col("bucket").isin(touched))
+        previous = stored.join(fresh.select("id"), "id", "left_semi").checkpoint()
         merged = latest_orders(stored.unionByName(fresh))
     else:
+        previous = fresh.limit(0)
         merged = fresh
     merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(target))
-    return merged
+    return merged, previous
 
 
 def run_latest_state(spark: SparkSession, source, target: str, checkpoint: str, buckets: int = 16,
-                     on_merge: Optional[Callable[[DataFrame, DataFrame, int], None]] = None) -> None:
+                     on_merge: Optional[Callable[[DataFrame, DataFrame, DataFrame, int], None]] = None) -> None:
     """Drain the stream of versions at ``source`` into the state table at ``target``.
 
-    ``on_merge(batch, merged, epoch)`` runs after each merge, for derived tables.
+    ``on_merge(batch, merged, previous, epoch)`` runs after each merge, for derived tables.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
-        merged = merge_versions(spark, batch, target, buckets)
+        merged, previous = merge_versions(spark, batch, target, buckets)
         if on_merge is not None:
-            on_merge(batch, merged, epoch)
+            on_merge(batch, merged, previous, epoch)
 
     query = (parquet_stream(spark, source, "rental_orders").writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
