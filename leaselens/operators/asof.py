@@ -5,12 +5,14 @@ strictly before the left time (ties by greater ``seq``).  A plain equi-join on
 the key would pair every left row with every right row of a hot key, and one
 window over the key would put a hot key in one task.  Instead:
 
-1. Within one (key, day) bucket, left and right rows are unioned, sorted by
+1. Within one (key, time bucket), left and right rows are unioned, sorted by
    time with left rows first at equal times, and each left row takes the last
-   right row before it.  A bucket holds one key's rows of one day.
-2. Each right (key, day) is pre-aggregated to its latest row (a map-side
-   combined aggregate), and a window over the key, whose rows are days, carries
-   the latest earlier day to the left rows that found nothing in their own day.
+   right row before it.  A bucket holds one key's rows of one minute by
+   default, so even a key holding a third of all rows is split finely.
+2. Each right (key, bucket) is pre-aggregated to its latest row (a map-side
+   combined aggregate), and a window over the key, whose rows are buckets,
+   carries the latest earlier bucket to the left rows that found nothing in
+   their own bucket.  A key has at most one such row per active bucket.
 """
 
 from __future__ import annotations
@@ -22,8 +24,12 @@ from pyspark.sql import functions as F
 
 
 def asof_latest_before(left: DataFrame, right: DataFrame, left_key: str, left_time: str, right_key: str,
-                       right_time: str, right_seq: str, payload: Sequence[str], left_id: str) -> DataFrame:
-    """Return ``left`` with ``match`` = struct(time, seq, *payload) of the chosen right row, or NULL."""
+                       right_time: str, right_seq: str, payload: Sequence[str], left_id: str,
+                       bucket: str = "minute") -> DataFrame:
+    """Return ``left`` with ``match`` = struct(time, seq, *payload) of the chosen right row, or NULL.
+
+    ``bucket`` is the ``date_trunc`` unit of the time buckets.
+    """
     fields = [right_time, right_seq, *payload]
     keyed_left = left.select(left_id, F.col(left_key).alias("_k"), F.col(left_time).alias("_t"))
     probes = keyed_left.filter(F.col("_k").isNotNull() & F.col("_t").isNotNull())
@@ -33,20 +39,20 @@ def asof_latest_before(left: DataFrame, right: DataFrame, left_key: str, left_ti
              .join(wanted, "_k", "left_semi")
              .withColumn("_t", F.col("_m").getField(right_time)))
 
-    # 1. same-day candidates
+    # 1. same-bucket candidates
     union = (probes.select(left_id, "_k", "_t", F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_s"),
                            F.lit(None).cast(facts.schema["_m"].dataType).alias("_m"))
              .unionByName(facts.select(F.lit(None).cast(left.schema[left_id].dataType).alias(left_id), "_k", "_t",
                                        F.lit(1).alias("_kind"), F.col("_m").getField(right_seq).alias("_s"), "_m"))
-             .withColumn("_d", F.to_date("_t")))
+             .withColumn("_d", F.date_trunc(bucket, "_t")))
     w_day = (Window.partitionBy("_k", "_d").orderBy("_t", "_kind", "_s")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     same_day = (union.withColumn("_same", F.last("_m", ignorenulls=True).over(w_day))
                 .filter(F.col("_kind") == 0).select(left_id, "_k", "_d", "_same"))
 
-    # 2. latest row of earlier days
-    day_max = facts.groupBy("_k", F.to_date("_t").alias("_d")).agg(F.max("_m").alias("_m"))
-    probe_days = probes.select("_k", F.to_date("_t").alias("_d")).distinct()
+    # 2. latest row of earlier buckets
+    day_max = facts.groupBy("_k", F.date_trunc(bucket, "_t").alias("_d")).agg(F.max("_m").alias("_m"))
+    probe_days = probes.select("_k", F.date_trunc(bucket, "_t").alias("_d")).distinct()
     days = (probe_days.select("_k", "_d", F.lit(0).alias("_kind"),
                               F.lit(None).cast(facts.schema["_m"].dataType).alias("_m"))
             .unionByName(day_max.select("_k", "_d", F.lit(1).alias("_kind"), "_m")))

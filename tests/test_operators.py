@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -202,3 +203,28 @@ def test_left_join_non_null_equals_plain_left_join(spark):
     want = left.join(first, "trace_id", "left").join(second, "trace_id", "left")
     assert got.columns == ["order_id", "trace_id", "s1", "s2"]
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_asof_matches_brute_force_at_every_bucket_size(spark):
+    rng = random.Random(7)
+    start = dt.datetime(2025, 1, 1)
+    keys = ["a", "b", "c", None]
+    exams = [(rng.choice(keys), start + dt.timedelta(minutes=rng.randrange(0, 4000)), seq, f"d{seq}")
+             for seq in range(300)]
+    exams += [("a", exams[0][1], 1000, "tie")]  # same key and time as another exam: greater seq wins
+    probes = [(i, rng.choice(keys), start + dt.timedelta(minutes=rng.randrange(0, 4000)) if i % 9 else None)
+              for i in range(120)]
+    left = spark.createDataFrame(probes, "order_id long, card string, t timestamp")
+    right = spark.createDataFrame(exams, "card string, time timestamp, seq long, data string")
+
+    def brute(key, t):
+        if key is None or t is None:
+            return None
+        found = [e for e in exams if e[0] == key and e[1] < t]
+        return max(found, key=lambda e: (e[1], e[2]))[2] if found else None
+
+    want = {i: brute(k, t) for i, k, t in probes}
+    for unit in ("minute", "hour", "day"):
+        got = asof_latest_before(left, right, "card", "t", "card", "time", "seq", ["data"], "order_id", unit)
+        seen = {r["order_id"]: (r["match"]["seq"] if r["match"] else None) for r in got.collect()}
+        assert seen == want, unit
