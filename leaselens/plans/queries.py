@@ -339,3 +339,37 @@ def orders_in_list(latest: DataFrame, numbers: DataFrame, column: str = "order_n
     """
     wanted = numbers.select(F.col(column).alias("order_number")).filter(F.col("order_number").isNotNull())
     return latest.join(wanted, "order_number", "left_semi").select("id", "order_number", "status")
+
+
+def order_scope(spark: SparkSession, root: str) -> DataFrame:
+    """Complete, real orders before deduplication: latest version with a mobile, SKU attributes, a real
+    renter with an id number, no test campaign, a known status and no fake-order note."""
+    return model(spark, root).scoped.select(F.col("id").alias("order_id"), "user_id", "create_time", "status",
+                                            "channel")
+
+
+_FLAGS = ("f_applied", "f_pre_blocked", "f_pre_cancelled", "f_auto_reject", "f_auto_pass", "f_risk_pass",
+          "f_manual_reject", "f_preship_reject", "f_cancelled", "f_refunded", "f_unreachable", "f_pending",
+          "f_shipped")
+
+
+def funnel_flags(spark: SparkSession, root: str) -> DataFrame:
+    """The overlapping 0/1 stage flags of every kept order, with its review state and ownership marks."""
+    e = model(spark, root).enriched
+    return e.select("order_id", "order_date", "channel", "review_state",
+                    *[F.col(c).cast("int").alias(c[2:]) for c in _FLAGS],
+                    *[F.col(c).cast("int").alias(c) for c in ("excluded", "transferred", "recovered", "is_own")])
+
+
+def risk_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Each kept order's automatic and pre-shipping verdict of its trace and its same-day platform verdict."""
+    return model(spark, root).enriched.select("order_id", "trace_id", "status_r", "status_re", "status_ra")
+
+
+def date_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar parts of each order's creation time (latest version): date, month, year-month, year, hour."""
+    latest = model(spark, root).latest
+    t = F.col("create_time")
+    return latest.select(F.col("id").alias("order_id"), F.to_date(t).alias("order_date"), F.month(t).alias("month"),
+                         F.date_format(t, "yyyy-MM").alias("year_month"), F.year(t).alias("year"),
+                         F.hour(t).alias("hour"))

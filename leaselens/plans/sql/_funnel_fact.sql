@@ -79,7 +79,7 @@ av as (
 enriched as (
   select k.id as order_id, k.user_id, k.create_time, cast(k.create_time as date) as order_date, k.status,
     k.attr_channel as channel, k.id_card_num, regexp_replace(k.merchant_name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') as merchant, k.scene_raw,
-    rk.decision_time, rk.rejected, rk.result, rk.tips, rk.qvt_result, rk.qvt_risk, rk.is_vip, rk.status_result,
+    rk.decision_time, rk.trace_id, rk.rejected, rk.result, rk.tips, rk.qvt_result, rk.qvt_risk, rk.is_vip, rk.status_result,
     n.cancel_reason, n.manual_reason, n.unreachable_reason, av.status_r, ex.status_re,
     case when pv.vd = cast(k.create_time as date) then pv.status_p end as status_ra
   from (select *, channel as scene_raw from kept) k
