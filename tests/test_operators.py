@@ -228,3 +228,14 @@ def test_asof_matches_brute_force_at_every_bucket_size(spark):
         got = asof_latest_before(left, right, "card", "t", "card", "time", "seq", ["data"], "order_id", unit)
         seen = {r["order_id"]: (r["match"]["seq"] if r["match"] else None) for r in got.collect()}
         assert seen == want, unit
+
+
+def test_small_inputs_are_spread_over_the_cores_and_large_ones_kept(spark):
+    from leaselens.operators.parallelism import at_least_one_partition_per_core
+
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(100).coalesce(1)
+    large = spark.range(1000).repartition(cores * 3)
+    assert at_least_one_partition_per_core(small).rdd.getNumPartitions() == cores
+    assert at_least_one_partition_per_core(large).rdd.getNumPartitions() == cores * 3
+    assert at_least_one_partition_per_core(small).count() == 100
