@@ -6,6 +6,10 @@ read, merged (greatest ``update_time`` wins, so a late older version never
 replaces a newer one) and rewritten with dynamic partition overwrite.  The
 merge is idempotent, so a batch replayed after a restart changes nothing, and
 each bucket is committed as a unit.
+
+A batch rewrites every bucket it touches, so on a large table choose
+``buckets`` so that one bucket is a few hundred megabytes; the default of 16
+suits small tables.
 """
 
 from __future__ import annotations
