@@ -15,6 +15,11 @@ from leaselens.llm.words import mix
 PIECE = 1 << 20
 
 
+def gram_size(window: int) -> int:
+    """Length of the grams that serve as anchors: the largest power of two up to a third of the window."""
+    return 1 << max((window // 3).bit_length() - 1, 0)
+
+
 def gram_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` (a power of two) symbols, each hash made of those of its halves."""
     width, factor = 1, 0x9E3779B97F4A7C15
@@ -34,12 +39,13 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def anchor_runs(symbols: np.ndarray, lengths: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchor_runs(symbols: np.ndarray, lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring windows with one anchor, over sequences that lie on end in ``symbols``.
 
     Returns, for each run, the number of its sequence, the place of its first window there, the number of
     windows, and the hash of the anchor.  Sequences shorter than ``window`` have none.
     """
+    gram = gram_size(window)
     ends = np.cumsum(lengths)
     found = []
     owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)

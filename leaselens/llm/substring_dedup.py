@@ -20,8 +20,6 @@ from leaselens.llm.anchors import anchor_runs
 from leaselens.llm.repeats import LAST, candidate_runs, distinct_texts, merged, with_content, with_results, with_spans
 from leaselens.llm.words import word_hashes
 
-GRAM = 4
-
 
 class ReferenceBlocks:
     """Passages of earlier documents, indexed by the first place of every window of ``least`` words."""
@@ -53,7 +51,7 @@ class ReferenceBlocks:
 
 def _runs_of(least: int):
     def runs(texts: pa.Array):
-        return anchor_runs(*word_hashes(texts), least, GRAM)
+        return anchor_runs(*word_hashes(texts), least)
 
     return runs
 

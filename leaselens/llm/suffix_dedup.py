@@ -20,7 +20,6 @@ from leaselens.llm.anchors import anchor_runs
 from leaselens.llm.repeats import SPANS, candidate_runs, distinct_texts, merged, with_content, with_results, with_spans
 from leaselens.llm.words import mix
 
-GRAM = 64
 SHALLOW = 32
 BYTE_SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -82,7 +81,7 @@ def sorted_suffixes(text: bytes, starts: np.ndarray, depth: int, shallow: int =
     characters = np.ndarray((max(len(text) - 7, 0),), ">u8", text, strides=(1,))
     order, group = starts, np.zeros(len(starts), np.int64)
     tied = np.arange(len(starts))
-    for at in range(0, shallow, 8):
+    for at in range(0, min(shallow, depth - 7), 8):
         character = characters[order[tied] + at].astype(np.uint64)
         by = np.lexsort((character, group[tied]))
         order[tied] = order[tied][by]
@@ -126,7 +125,7 @@ def _runs_of(window: int):
         values = texts.cast(pa.binary())
         data = b"".join(values.to_pylist())
         lengths = np.array([len(v.as_buffer()) for v in values], dtype=np.int64)
-        return anchor_runs(BYTE_SYMBOLS[np.frombuffer(data, np.uint8)], lengths, window, GRAM)
+        return anchor_runs(BYTE_SYMBOLS[np.frombuffer(data, np.uint8)], lengths, window)
 
     return runs
 
@@ -182,7 +181,8 @@ def remove_repeated_strings(docs: DataFrame, window: int = 200, key: str = "doc_
     """Cut out every byte that lies in a ``window``-byte string which starts anywhere else too, in any text or the same one.
 
     Returns the documents with their other columns and, in place of ``text``, ``n_bytes``, ``n_removed``, ``n_spans``
-    (maximal runs removed), ``kept_sha256`` (of the bytes left, on end) and ``kept`` (their text, without characters of which only a part is left).  Repeats are judged on the input, so all occurrences go.
+    (maximal runs removed), ``kept_sha256`` (of the bytes left, on end) and ``kept`` (their text, without
+    characters of which only a part is left).  Repeats are judged on the input, so all occurrences go.
     A NULL text counts as empty; repeated rows are copies of each other.
     """
     texts = distinct_texts(docs, key, text)

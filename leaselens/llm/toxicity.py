@@ -179,7 +179,8 @@ def train(texts: list[str], labels: np.ndarray, words: int = 1000, epochs: int =
     """Fit the network to labelled texts with Adam.
 
     A toxic text is mostly harmless words, so at first its toxic windows are those with its most telling words.  After
-    half of the epochs, they are those that the network finds toxic, and always the most toxic one.
+    half of the epochs, they are those that the network finds toxic, and always the most toxic one.  A quarter of the
+    texts is kept apart, to place the scores so that a half parts toxic from harmless texts.
     The ``words`` most frequent words that make up a ten-thousandth of the input or more get vectors of their own.
     """
     codes, lengths, distinct = split_words(texts)
@@ -199,12 +200,14 @@ def train(texts: list[str], labels: np.ndarray, words: int = 1000, epochs: int =
     most = np.full(len(texts), -np.inf)
     np.maximum.at(most, owner, telling)
     target, step = (labels[owner] * (telling >= 0.5 * most[owner])).astype(np.float32), 0
-    epochs = max(epochs, -(-least_steps * batch // len(index)))
+    apart = rng.random(len(texts)) < 0.25
+    learned = np.flatnonzero(~apart[owner])
+    epochs = max(epochs, -(-least_steps * batch // max(len(learned), 1)))
     for epoch in range(epochs):
         if epoch == epochs // 2:
             logit, best = most_toxic(model, index, owner, features, len(texts))
             target = (labels[owner] * ((logit > 0) | (logit >= best[owner]))).astype(np.float32)
-        order = rng.permutation(len(index))
+        order = rng.permutation(learned)
         for at in range(0, len(order), batch):
             chosen = order[at:at + batch]
             used, local = np.unique(index[chosen], return_inverse=True)
@@ -228,7 +231,8 @@ def train(texts: list[str], labels: np.ndarray, words: int = 1000, epochs: int =
                 second += 0.001 * (grad * grad - second)
                 model.weights[name] -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-6)
     best = most_toxic(model, index, owner, features, len(texts))[1]
-    model.weights["bias"] -= np.float32(best_cut(best[lengths > 0], labels[lengths > 0]))
+    known = (lengths > 0) & (apart | (len(set(labels[apart & (lengths > 0)].tolist())) < 2))
+    model.weights["bias"] -= np.float32(best_cut(best[known], labels[known]))
     return model
 
 
