@@ -4,10 +4,9 @@ Candidates that share a band form clusters.  Comparing all pairs of a large clus
 each member with one of them would miss links.  Both are avoided by looking at differences.  Let d(x) be the
 symmetric difference between the set x and any fixed set.  Two members whose d(x) and d(y) are disjoint are similar
 exactly if f(x) + f(y) <= 0, where f(x) = |d(x)| - t|x| and t = (1 - s) / (1 + s) for the similarity s.  So each of
-them is similar to the member with the least f as well, and comparing every member with that one finds their
-component.  What remains are members whose differences share a shingle.  They form smaller groups, one for each such
-shingle, which are treated in the same way.  With the shingles of most members as the fixed set, a group is
-at most half as large as the one it comes from.
+them is similar to the member with the least f as well, and comparing every member with that one, the hub, finds their
+component.  Only members that are not similar to the hub can have links that this misses.  They are compared with
+all others of their cluster, in blocks, each in one task that returns components and no pairs.
 """
 
 from __future__ import annotations
@@ -20,13 +19,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from leaselens.llm.components import connected_components, cut_lineage
 from leaselens.llm.rows import annotate
 from leaselens.llm.words import mix, word_hashes
 
-HASHES_PER_BAND = 3
+HASHES_PER_BAND = 4
+#: Up to this size, all members of a group are compared in one task.
+SMALL_GROUP = 256
 
 
 def band_count(percent: int, missed: float = 1e-5) -> int:
@@ -102,19 +103,50 @@ def _compare_with_hub(groups: DataFrame, percent: int) -> DataFrame:
 
     ``groups`` holds, by group ``g``, sets ``x`` of ``n`` shingles with their difference ``diff`` from a set that is
     the same throughout the group.  Appends ``hub``, whether both are similar (``linked``), and the group's size.
+    A pair is settled by that, so its differences are dropped.
     """
     f = F.size("diff") * (100 + percent) - F.col("n") * (100 - percent)
     hubs = groups.groupBy("g").agg(F.min_by(F.struct("x", "n", "diff"), F.struct(f, "x")).alias("h"), F.count("*").alias("members"))
     apart, total = F.size(_difference("diff", "h.diff")), F.col("n") + F.col("h.n")
     # Sets of a and b shingles that differ in d of them share (a + b - d) / 2 out of (a + b + d) / 2.
     linked = 100 * (total - apart) >= percent * (total + apart)
-    return groups.join(hubs, "g").select("g", "x", "n", "diff", "members", F.col("h.x").alias("hub"), linked.alias("linked"))
+    kept = F.when(F.col("members") > 2, F.col("diff")).alias("diff")
+    return groups.join(hubs, "g").select("g", "x", "n", kept, "members", F.col("h.x").alias("hub"), linked.alias("linked"))
 
 
 def _unsettled(compared: DataFrame) -> DataFrame:
     """Members of groups of three or more in which some member is not similar to the hub."""
     open_groups = compared.groupBy("g").agg(F.min("linked").alias("settled")).where("not settled").select("g")
-    return compared.where("members > 2").join(open_groups, "g").drop("hub", "linked")
+    return compared.where("members > 2").join(open_groups, "g").drop("hub")
+
+
+def _compare_all(small: DataFrame, percent: int) -> DataFrame:
+    """Links between all similar members of groups of at most ``SMALL_GROUP``: each member with one of its component."""
+    schema = StructType([StructField("a", BinaryType()), StructField("b", BinaryType())])
+
+    def compare(group: pa.Table) -> pa.Table:
+        x, n = group["x"].to_pylist(), group["n"].to_numpy()
+        diffs = group["diff"].combine_chunks()
+        sizes = diffs.value_lengths().to_numpy()
+        _, shingle = np.unique(diffs.flatten().to_numpy(), return_inverse=True)
+        member = np.repeat(np.arange(len(x)), sizes)
+        shared = np.zeros((len(x), len(x)))
+        order = np.argsort(shingle, kind="stable")
+        member, shingle = member[order], shingle[order]
+        width = 1 << 15
+        for at in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, width):
+            low, high = np.searchsorted(shingle, [at, at + width])
+            holds = np.zeros((len(x), width), np.float32)
+            holds[member[low:high], shingle[low:high] - at] = 1
+            shared += holds @ holds.T
+        apart, total = sizes[:, None] + sizes - 2 * shared, n[:, None] + n
+        linked = 100 * (total - apart) >= percent * (total + apart)
+        label, before = np.arange(len(x)), None
+        while before is None or (label != before).any():
+            before, label = label, np.where(linked, label, len(x)).min(axis=1)
+        return pa.table({"a": pa.array(x, pa.binary()), "b": pa.array([x[i] for i in label], pa.binary())})
+
+    return small.select("g", "x", "n", "diff").groupBy("g").applyInArrow(compare, schema).where("a != b")
 
 
 def _centred(groups: DataFrame) -> DataFrame:
@@ -126,33 +158,38 @@ def _centred(groups: DataFrame) -> DataFrame:
     return groups.join(common, "g", "left").select("g", "x", "n", _difference("diff", centre).alias("diff"))
 
 
-def _by_shared_shingle(groups: DataFrame) -> DataFrame:
-    """A group for each shingle in the differences of several members; of groups with the same members, one."""
-    single = groups.select("g", "x", F.explode("diff").alias("e"))
-    held = single.groupBy("g", "e").agg(F.count("*").alias("held"), F.min("x").alias("low"),
-                                        F.sum(F.xxhash64("x").cast("decimal(38,0)")).alias("who"))
-    held = held.where("held > 1").dropDuplicates(["held", "low", "who"]).select("g", "e")
-    return (single.join(held, ["g", "e"]).join(groups, ["g", "x"])
-            .select(F.concat_ws("/", "g", "e").alias("g"), "x", "n", "diff"))
+def _in_blocks(groups: DataFrame) -> DataFrame:
+    """Split large groups so that each member that is not similar to the hub meets all others in some small group."""
+    block = SMALL_GROUP // 2
+    sizes = groups.groupBy("g").agg(F.ceil(F.count("*") / block).alias("blocks"), F.ceil(F.count_if(~F.col("linked")) / block).alias("open_blocks"))
+    rows = groups.join(sizes, "g")
+
+    def dealt(frame: DataFrame, own: str, other: str) -> DataFrame:
+        own_block, others = F.pmod(F.xxhash64("x"), own), F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        frame = frame.withColumn("own", own_block).withColumn("other", others)
+        first, second = ("own", "other") if own == "blocks" else ("other", "own")
+        return frame.select(F.concat_ws("/", "g", first, second).alias("g"), "x", "n", "diff")
+
+    return dealt(rows, "blocks", "open_blocks").union(dealt(rows.where("not linked"), "open_blocks", "blocks"))
 
 
 def similar_sets(clusters: DataFrame, percent: int) -> DataFrame:
     """Links ``a``-``b`` that join all similar sets of each cluster, directly or through others.
 
-    ``clusters`` holds sets ``x`` of ``n`` shingles, given whole in ``diff``, by cluster ``g``.
+    ``clusters`` holds sets ``x`` of ``n`` shingles, given whole in ``diff``, by cluster ``g``, the name of one of its sets.
     """
-    pivots = clusters.groupBy("g").agg(F.min_by("diff", "x").alias("pivot"))
+    pivots = clusters.where(F.hex("x") == F.col("g")).groupBy("g").agg(F.first("diff").alias("pivot"))
     groups = clusters.join(pivots, "g").select("g", "x", "n", _difference("diff", "pivot").alias("diff"))
-    found = []
-    while True:
-        compared = cut_lineage(_compare_with_hub(groups, percent))
-        found.append(compared.where("linked and x != hub").select(F.col("x").alias("a"), F.col("hub").alias("b")))
-        rest = _unsettled(compared)
-        if rest.isEmpty():
-            return functools.reduce(DataFrame.union, found)
-        centred = cut_lineage(_compare_with_hub(_centred(rest), percent))
-        found.append(centred.where("linked and x != hub").select(F.col("x").alias("a"), F.col("hub").alias("b")))
-        groups = _by_shared_shingle(_unsettled(centred))
+    compared = cut_lineage(_compare_with_hub(groups, percent))
+    rest = cut_lineage(_unsettled(compared))
+    centred = cut_lineage(_compare_with_hub(_centred(rest.where(F.col("members") > SMALL_GROUP)), percent))
+    return functools.reduce(DataFrame.union, [
+        _hub_links(compared), _compare_all(rest.where(F.col("members") <= SMALL_GROUP), percent),
+        _hub_links(centred), _compare_all(_in_blocks(_unsettled(centred)), percent)])
+
+
+def _hub_links(compared: DataFrame) -> DataFrame:
+    return compared.where("linked and x != hub").select(F.col("x").alias("a"), F.col("hub").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -167,7 +204,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     rows = cut_lineage(annotate(texts, "text", lambda: _signatures(shingle_words, band_count(percent)), [
         StructField("n", LongType()), StructField("x", BinaryType()), StructField("bands", ArrayType(LongType()))]).drop("text"))
     sets = rows.where("x is not null").groupBy("x").agg(F.min("key").alias("key"), F.first("bands").alias("bands"))
-    bands = sets.select("x", F.explode("bands").alias("band"))
+    bands = sets.select("x", F.explode("bands").alias("band")).repartition("band")
     shared = bands.groupBy("band").agg(F.min("x").alias("b"), F.count("*").alias("held")).where("held > 1")
     clusters = connected_components(bands.join(shared, "band").select(F.col("x").alias("a"), "b"))
     wanted = sets.select("x", "key").join(clusters.withColumnRenamed("node", "x"), "x").withColumnRenamed("key", "first_key")
