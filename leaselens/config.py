@@ -104,5 +104,6 @@ LEGACY_POLICY = Policy(
     transfer_merchants=_numbered("转单合作商", 6),
     excluded_merchants=_lettered("三方联营商户", 16),
     recovery_tags=("策略241205", "策略241212", "命中自有模型回捞策略", "回捞策略250330命中", "支付宝联合运营"),
+    joint_tags=(),
     legacy=True,
 )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaselens.operators.parallelism import at_least_one_partition_per_core
 
 # Patterns of the three entity kinds, as the business defines them.
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}"
@@ -24,7 +23,7 @@ def _all_matches(text: Column, pattern: str) -> Column:
 def extract_entities(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Leftmost non-overlapping matches of each kind, in text order, repeats kept."""
     text = F.col(text_col)
-    return at_least_one_partition_per_core(documents).select(
+    return documents.select(
         id_col, *[_all_matches(text, pat).alias(name) for name, _, pat in ENTITY_KINDS])
 
 
@@ -40,6 +39,6 @@ def entity_summary(entities: DataFrame, id_col: str = "doc_id") -> DataFrame:
 def entity_rows(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows of the entity table: id, raw text and comma-joined entities of each kind, in one projection."""
     text = F.col(text_col)
-    return at_least_one_partition_per_core(documents).select(F.col(id_col).alias("id"), text.alias("raw_text"),
+    return documents.select(F.col(id_col).alias("id"), text.alias("raw_text"),
                             *[F.array_join(_all_matches(text, pat), ", ").alias(name)
                               for name, _, pat in ENTITY_KINDS])

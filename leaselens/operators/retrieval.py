@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leaselens.operators.parallelism import at_least_one_partition_per_core
 
 # Runs of letters or digits, with every Han ideograph its own token.
 TOKEN_PATTERN = r"[\p{L}\p{Nd}&&[^\p{IsHan}]]+|\p{IsHan}"
@@ -57,7 +56,7 @@ def bm25_topk(corpus: DataFrame, queries: DataFrame, k: int = 20, k1: float = 1.
     replaced by ``epsilon`` times the mean idf of all corpus terms.  Scores
     are ranked after rounding to 9 decimals, ties by smaller doc_id.
     """
-    docs = at_least_one_partition_per_core(corpus).select(F.col("doc_id"), tokens(F.col("text")).alias("_t"))
+    docs = corpus.select(F.col("doc_id"), tokens(F.col("text")).alias("_t"))
     if checkpoint:
         docs = docs.checkpoint()
     stats = docs.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("_t")).alias("total")).first()
@@ -213,9 +212,8 @@ def rrf(merged: DataFrame, k: int = 60) -> DataFrame:
         return F.coalesce(F.lit(1.0) / (F.lit(float(k)) + F.col(rank_col)), F.lit(0.0))
 
     fused = merged.withColumn("rrf_score", part("bm25_rank") + part("vector_rank"))
-    ranked = top_k(fused.withColumn("_key", F.round("rrf_score", 9)), "query_id", "_key", "doc_id", 1 << 30,
-                   "rrf_rank")
-    return ranked.drop("_key")
+    best_first = Window.partitionBy("query_id").orderBy(F.round("rrf_score", 9).desc(), F.col("doc_id").asc())
+    return fused.withColumn("rrf_rank", F.row_number().over(best_first))
 
 
 def token_overlap(query_text: Column, doc_text: Column) -> Column:

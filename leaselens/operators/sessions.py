@@ -1,11 +1,11 @@
 """Sessions from event logs and ordered conversation histories.
 
 A session ends after more than ``gap`` seconds without an event.  No two
-events inside one clock hour can be more than an hour apart, so each
-(user, hour) bucket lies inside a single session: events are first combined
-per bucket by an ordinary aggregate (map-side, so a very active user is
-reduced before the shuffle), and only these hourly fragments, at most one per
-user and hour, are ordered and merged by a window.
+events inside one stretch of at most ``gap`` seconds can be further apart, so
+each (user, stretch) bucket lies inside a single session: events are first
+combined per bucket by an ordinary aggregate (map-side, so a very active user
+is reduced before the shuffle), and only these fragments are ordered and merged
+by a window.  Stretches are clock hours unless the gap is shorter.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def hour_fragments(events: DataFrame, user: str = "user_id", ts: str = "ts", kind: str = "event_type") -> DataFrame:
-    """Per (user, clock hour): first and last time, event count and distinct kinds."""
+def hour_fragments(events: DataFrame, user: str = "user_id", ts: str = "ts", kind: str = "event_type",
+                   seconds: int = 3600) -> DataFrame:
+    """Per (user, clock hour or shorter stretch of ``seconds``): first and last time, event count and distinct kinds."""
+    stretch = F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts).cast("timestamp")) / seconds) * seconds)
     valid = events.filter(F.col(user).isNotNull() & F.col(ts).isNotNull())
-    return valid.groupBy(F.col(user).alias("user_id"), F.date_trunc("HOUR", F.col(ts)).alias("hour")).agg(
+    return valid.groupBy(F.col(user).alias("user_id"), stretch.alias("hour")).agg(
         F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), F.count(F.lit(1)).alias("events"),
         F.collect_set(kind).alias("kinds"))
 
@@ -37,8 +39,10 @@ def merge_fragments(fragments: DataFrame, gap_seconds: int = 3600) -> DataFrame:
 
 
 def sessionize(events: DataFrame, gap_seconds: int = 3600) -> DataFrame:
-    """Sessions per user: start, end, event count and sorted distinct event types."""
-    return merge_fragments(hour_fragments(events), gap_seconds)
+    """Sessions per user: start, end, event count and sorted distinct event types.  The gap is one second or more."""
+    if gap_seconds < 1:
+        raise ValueError("gap_seconds must be 1 or more")
+    return merge_fragments(hour_fragments(events, seconds=min(gap_seconds, 3600)), gap_seconds)
 
 
 def session_history(turns: DataFrame) -> DataFrame:

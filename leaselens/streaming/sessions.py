@@ -31,6 +31,9 @@ def run_session_fragments(spark: SparkSession, source, fragments_path: str, chec
 
 
 def sessions_from_fragments(spark: SparkSession, fragments_path: str, gap_seconds: int = 3600) -> DataFrame:
+    """Sessions from stored hourly fragments, for gaps of an hour or more."""
+    if gap_seconds < 3600:
+        raise ValueError("hourly fragments need a gap of 3600 seconds or more")
     frags = spark.read.parquet(fragments_path)
     combined = frags.groupBy("user_id", "hour").agg(
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("events").alias("events"),

@@ -230,12 +230,19 @@ def test_asof_matches_brute_force_at_every_bucket_size(spark):
         assert seen == want, unit
 
 
-def test_small_inputs_are_spread_over_the_cores_and_large_ones_kept(spark):
-    from leaselens.operators.parallelism import at_least_one_partition_per_core
-
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    large = spark.range(1000).repartition(cores * 3)
-    assert at_least_one_partition_per_core(small).rdd.getNumPartitions() == cores
-    assert at_least_one_partition_per_core(large).rdd.getNumPartitions() == cores * 3
-    assert at_least_one_partition_per_core(small).count() == 100
+def test_psi_of_a_null_feature(spark):
+    from leaselens.operators.drift import psi
+
+    sample = lambda *counts: spark.createDataFrame([(None, b) for b, n in zip("xy", counts) for _ in range(n)] + [("f", "x")], "feature string, bucket string")
+    got = {r.feature: r.psi for r in psi(sample(1, 3), sample(3, 1)).collect()}
+    assert got["f"] == 0
+    assert abs(got[None] - 2 * 0.5 * 1.0986122887) < 1e-9
+
+
+def test_sessions_with_a_ten_minute_gap(spark):
+    from leaselens.operators.sessions import sessionize
+
+    at = lambda minute: dt.datetime(2025, 3, 3, 10, minute)
+    events = spark.createDataFrame([(1, at(m), "view") for m in (0, 9, 19, 30, 55)], "user_id long, ts timestamp, event_type string")
+    got = sorted((r.session_start, r.events) for r in sessionize(events, 600).collect())
+    assert got == [(at(0), 3), (at(30), 1), (at(55), 1)]
