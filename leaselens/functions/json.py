@@ -18,7 +18,15 @@ KV_LIST_SCHEMA = "array<struct<key:string,value:string>>"
 
 
 def is_valid_json(col: Column) -> Column:
-    return F.try_parse_json(col).isNotNull()
+    """Whether a text is one JSON value and nothing else; members with equal names are allowed.
+
+    Spark's parsers stop after the first value.  So the text is read as the first of two elements of a list, the second
+    being a hash of it: anything that follows the value would break the list or move the hash.
+    """
+    mark = F.xxhash64(col).cast("string")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    both = F.from_json(F.concat(F.lit("["), col, F.lit(","), mark, F.lit("]")), "array<string>", strict)
+    return F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == mark), F.lit(False))
 
 
 def parse_valid(col: Column, schema: str) -> Column:

@@ -7,12 +7,13 @@ window over the key would put a hot key in one task.  Instead:
 
 1. Within one (key, time bucket), left and right rows are unioned, sorted by
    time with left rows first at equal times, and each left row takes the last
-   right row before it.  A bucket holds one key's rows of one minute by
-   default, so even a key holding a third of all rows is split finely.
+   right row before it.  Rows are shuffled by key and bucket together, and a
+   bucket holds one key's rows of one minute by default, so even a key holding
+   a third of all rows is split finely.
 2. Each right (key, bucket) is pre-aggregated to its latest row (a map-side
-   combined aggregate), and a window over the key, whose rows are buckets,
-   carries the latest earlier bucket to the left rows that found nothing in
-   their own bucket.  A key has at most one such row per active bucket.
+   combined aggregate).  Only these rows, at most one per key and active
+   bucket, are shuffled by the key alone, where a window carries the latest
+   earlier bucket to the left rows that found nothing in their own bucket.
 """
 
 from __future__ import annotations
@@ -33,33 +34,27 @@ def asof_latest_before(left: DataFrame, right: DataFrame, left_key: str, left_ti
     fields = [right_time, right_seq, *payload]
     keyed_left = left.select(left_id, F.col(left_key).alias("_k"), F.col(left_time).alias("_t"))
     probes = keyed_left.filter(F.col("_k").isNotNull() & F.col("_t").isNotNull())
-    wanted = probes.select("_k").distinct()
+    bucket_of_time = F.date_trunc(bucket, "_t").alias("_d")
+    probe_buckets = probes.select("_k", bucket_of_time).distinct()
     facts = (right.filter(F.col(right_key).isNotNull() & F.col(right_time).isNotNull())
-             .select(F.col(right_key).alias("_k"), F.struct(*[F.col(c) for c in fields]).alias("_m"))
-             .join(wanted, "_k", "left_semi")
-             .withColumn("_t", F.col("_m").getField(right_time)))
+             .select(F.col(right_key).alias("_k"), F.col(right_time).alias("_t"), F.struct(*fields).alias("_m"))
+             .select("*", bucket_of_time))
 
     # 1. same-bucket candidates
-    union = (probes.select(left_id, "_k", "_t", F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_s"),
-                           F.lit(None).cast(facts.schema["_m"].dataType).alias("_m"))
-             .unionByName(facts.select(F.lit(None).cast(left.schema[left_id].dataType).alias(left_id), "_k", "_t",
-                                       F.lit(1).alias("_kind"), F.col("_m").getField(right_seq).alias("_s"), "_m"))
-             .withColumn("_d", F.date_trunc(bucket, "_t")))
-    w_day = (Window.partitionBy("_k", "_d").orderBy("_t", "_kind", "_s")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same_day = (union.withColumn("_same", F.last("_m", ignorenulls=True).over(w_day))
-                .filter(F.col("_kind") == 0).select(left_id, "_k", "_d", "_same"))
+    rows = probes.select(left_id, "_k", "_t", bucket_of_time, F.lit(0).alias("_kind")).unionByName(
+        facts.join(probe_buckets, ["_k", "_d"], "left_semi").withColumn("_kind", F.lit(1)), allowMissingColumns=True)
+    w_bucket = (Window.partitionBy("_k", "_d").orderBy("_t", "_kind", F.col("_m").getField(right_seq))
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    same_bucket = (rows.withColumn("_same", F.last("_m", ignorenulls=True).over(w_bucket))
+                   .filter(F.col("_kind") == 0).select(left_id, "_k", "_d", "_same"))
 
     # 2. latest row of earlier buckets
-    day_max = facts.groupBy("_k", F.date_trunc(bucket, "_t").alias("_d")).agg(F.max("_m").alias("_m"))
-    probe_days = probes.select("_k", F.date_trunc(bucket, "_t").alias("_d")).distinct()
-    days = (probe_days.select("_k", "_d", F.lit(0).alias("_kind"),
-                              F.lit(None).cast(facts.schema["_m"].dataType).alias("_m"))
-            .unionByName(day_max.select("_k", "_d", F.lit(1).alias("_kind"), "_m")))
+    latest = facts.groupBy("_k", "_d").agg(F.max("_m").alias("_m")).withColumn("_kind", F.lit(1))
+    buckets = probe_buckets.withColumn("_kind", F.lit(0)).unionByName(latest, allowMissingColumns=True)
     w_key = Window.partitionBy("_k").orderBy("_d", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = (days.withColumn("_prev", F.last("_m", ignorenulls=True).over(w_key))
+    earlier = (buckets.withColumn("_prev", F.last("_m", ignorenulls=True).over(w_key))
                .filter(F.col("_kind") == 0).select("_k", "_d", "_prev"))
 
-    chosen = (same_day.join(earlier, ["_k", "_d"], "left")
+    chosen = (same_bucket.join(earlier, ["_k", "_d"], "left")
               .select(left_id, F.coalesce("_same", "_prev").alias("match")))
     return left.join(chosen, left_id, "left")

@@ -28,8 +28,6 @@ from leaselens.operators.ownership import with_ownership
 from leaselens.operators.rows import latest_per_key
 from leaselens.sources.tables import Tables
 
-MARKS = ("c_pre", "c_auto", "c_man", "c_r_auto", "c_r_pre", "c_r_ship")
-
 
 class OrderModel:
     """Lazy plans over one snapshot of the raw extracts."""
@@ -78,24 +76,27 @@ class OrderModel:
         return ops.dedup_person_day(self.scoped)
 
     # ------------------------------------------------------------ the fact
-    @cached_property
-    def enriched(self) -> DataFrame:
-        """Kept orders with risk fields, notes, first line, verdicts, review state and ownership."""
-        p = self.policy
-        df = (self.kept.withColumnRenamed("id", "order_id").drop("fake_order")
-              .join(self.risk_verdicts, "order_id", "left"))
+    def reviewed(self, orders: DataFrame) -> DataFrame:
+        """``orders`` with risk fields, verdicts and the review state.
+
+        They need ``order_id``, ``order_date``, ``status`` and the reasons from their notes.
+        """
+        df = orders.join(self.risk_verdicts, "order_id", "left")
         platform = review.latest_platform_verdicts(self.t.platform_verdicts).select(
             "order_id", "verdict_date", F.col("status").alias("_status_p"))
         df = (df.join(platform, "order_id", "left")
               .withColumn("status_ra", F.when(F.col("verdict_date") == F.col("order_date"), F.col("_status_p")))
               .drop("_status_p", "verdict_date"))
-        df = df.withColumns({
-            "review_state": review.review_state(
-                F.col("status"), F.col("rejected"), F.col("result"), F.col("status_r"), F.col("status_re"),
-                F.col("status_ra"), F.col("manual_reason"), F.col("cancel_reason"), F.col("unreachable_reason"), p),
-            "status_label": status_label(F.col("status")),
-        })
-        return with_ownership(review.with_stage_flags(df, p), p)
+        return df.withColumn("review_state", review.review_state(
+            F.col("status"), F.col("rejected"), F.col("result"), F.col("status_r"), F.col("status_re"),
+            F.col("status_ra"), F.col("manual_reason"), F.col("cancel_reason"), F.col("unreachable_reason"), self.policy))
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        """Kept orders with risk fields, notes, first line, verdicts, review state and ownership."""
+        df = self.reviewed(self.kept.withColumnRenamed("id", "order_id").drop("fake_order"))
+        df = df.withColumn("status_label", status_label(F.col("status")))
+        return with_ownership(review.with_stage_flags(df, self.policy), self.policy)
 
     @cached_property
     def transfer_exams(self) -> DataFrame:

@@ -289,18 +289,20 @@ def preauth_success(spark: SparkSession, root: str) -> DataFrame:
 
 def manual_review_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Orders reaching human review, counted by day and by merchant."""
-    m = model(spark, root)
+    return review_cohort(model(spark, root))
+
+
+def review_cohort(m: OrderModel) -> DataFrame:
+    """Each person's first applied order of a day, where automatic review passed it on to people."""
     p = m.policy
     t = m.t
     latest = m.latest.filter(~F.col("status").isin(list(NOT_APPLIED_STATUSES)))
     people = t.renters.select(F.col("id").alias("user_id"), "id_card_num")
     firsts = (latest.join(people, "user_id", "left").withColumn("order_date", F.to_date("create_time")))
     firsts = first_per_key(firsts, ["id_card_num", "order_date"], [F.col("create_time").asc(), F.col("id").asc()])
-    state = m.enriched.select("order_id", "review_state")
-    risk = m.risk.select("order_id", "is_vip", "status_result", "tips")
-    cohort = (firsts.withColumnRenamed("id", "order_id").join(risk, "order_id", "left")
-              .join(state, "order_id", "left"))
-    cohort = with_ownership(cohort, p)
+    reasons = m.notes.select("order_id", "manual_reason", "cancel_reason", "unreachable_reason")
+    # Deduplication may keep another order of the same day, so the state is worked out for these orders themselves.
+    cohort = with_ownership(m.reviewed(firsts.withColumnRenamed("id", "order_id").join(reasons, "order_id", "left")), p)
     cohort = cohort.filter(
         ~F.col("excluded")
         & ~F.coalesce(F.col("review_state").isin("pre_blocked", "auto_reject"), F.lit(False))
@@ -354,11 +356,12 @@ _FLAGS = ("f_applied", "f_pre_blocked", "f_pre_cancelled", "f_auto_reject", "f_a
 
 
 def funnel_flags(spark: SparkSession, root: str) -> DataFrame:
-    """The overlapping 0/1 stage flags of every kept order, with its review state and ownership marks."""
-    e = model(spark, root).enriched
+    """The overlapping 0/1 stage flags of every kept order, with its review state, ownership marks and condition."""
+    m = model(spark, root)
+    e = m.enriched.withColumn("second_hand", contains_any(F.col("product_name"), m.policy.second_hand_marks))
     return e.select("order_id", "order_date", "channel", "review_state",
                     *[F.col(c).cast("int").alias(c[2:]) for c in _FLAGS],
-                    *[F.col(c).cast("int").alias(c) for c in ("excluded", "transferred", "recovered", "is_own")])
+                    *[F.col(c).cast("int").alias(c) for c in ("excluded", "transferred", "recovered", "is_own", "second_hand")])
 
 
 def risk_enrich(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,9 @@
 """Daily order and shipped counts per channel, kept current as versions stream in.
 
-After each batch is merged into the latest-state table, the counts of the
-order dates the batch touched (the dates of its orders' new states and of the
-states they replaced) are recomputed from that state, and only those date
-partitions of the counts table are overwritten, so a late version moves its
-order between counts and a repeated row changes nothing.  A date left with no
-order is written as one zero row, since overwriting a partition needs a row;
-readers skip zero rows.
+Each batch stores by how much it changed the counts: its orders as they are after the batch, less the same orders as
+they were before it.  Both follow from the log of versions up to that batch, so a batch that is replayed after a stop
+stores the same changes again in the same place.  A late version moves its order between days, and a repeated row
+changes nothing.  The counts are the sums of all changes.
 """
 
 from __future__ import annotations
@@ -15,39 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselens.config import FULFILLED_STATUSES
-from leaselens.operators.orders import with_channel
-from leaselens.streaming.order_state import read_state, run_latest_state
-
-
-def counts_of(state: DataFrame) -> DataFrame:
-    orders = with_channel(state).withColumn("order_date", F.to_date("create_time"))
-    return orders.groupBy("order_date", "channel").agg(
-        F.count_distinct("id").alias("orders"),
-        F.count_distinct(F.when(F.col("status").isin(list(FULFILLED_STATUSES)), F.col("id"))).alias("shipped"))
-
-
-def run_order_counts(spark: SparkSession, source, state_path: str, counts_path: str, checkpoint: str,
-                     buckets: int = 16) -> None:
-    def refresh(batch: DataFrame, merged: DataFrame, previous: DataFrame, epoch: int) -> None:
-        day = F.to_date("create_time").alias("order_date")
-        mine = merged.join(batch.select("id").distinct(), "id", "left_semi")
-        touched = mine.select(day).unionByName(previous.select(day)).distinct()
-        dates = [r["order_date"] for r in touched.collect()]
-        if not dates:
-            return
-        state = read_state(spark, state_path).filter(F.to_date("create_time").isin(dates))
-        counts = counts_of(state)
-        known = [(d,) for d in dates if d is not None]
-        emptied = (spark.createDataFrame(known, "order_date date")
-                   .join(counts.select("order_date"), "order_date", "left_anti")
-                   .select("order_date", F.lit(None).cast("string").alias("channel"),
-                           F.lit(0).cast("long").alias("orders"), F.lit(0).cast("long").alias("shipped")))
-        (counts.unionByName(emptied).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("order_date").parquet(counts_path))
-
-    run_latest_state(spark, source, state_path, checkpoint, buckets, on_merge=refresh)
+from leaselens.operators.orders import latest_orders, with_channel
+from leaselens.streaming.order_state import run_latest_state
+
+
+def _counted(versions: DataFrame, sign: int) -> DataFrame:
+    orders = with_channel(latest_orders(versions.drop("batch")))
+    shipped = F.coalesce(F.col("status").isin(list(FULFILLED_STATUSES)), F.lit(False))
+    return orders.select(F.to_date("create_time").alias("order_date"), "channel", F.lit(sign).cast("long").alias("orders"),
+                         (shipped.cast("long") * sign).alias("shipped"))
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("order_date", "channel").agg(F.sum("orders").alias("orders"), F.sum("shipped").alias("shipped"))
+
+
+def store_changes(spark: SparkSession, state_path: str, counts_path: str, number: int) -> None:
+    """Store what batch ``number`` of the log at ``state_path`` changed; one file, which appears whole or not at all."""
+    log = spark.read.parquet(state_path)
+    touched = log.filter(F.col("batch") == number).select("id")
+    versions = log.filter(F.col("batch") <= number).join(touched, "id", "left_semi")
+    changes = _summed(_counted(versions, 1).union(_counted(versions.filter(F.col("batch") < number), -1)))
+    changes.filter("orders != 0 or shipped != 0").coalesce(1).write.mode("overwrite").parquet(f"{counts_path}/batch={number}")
+
+
+def run_order_counts(spark: SparkSession, source, state_path: str, counts_path: str, checkpoint: str) -> None:
+    run_latest_state(spark, source, state_path, checkpoint,
+                     on_batch=lambda number: store_changes(spark, state_path, counts_path, number))
 
 
 def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    return (spark.read.parquet(counts_path).filter(F.col("orders") > 0)
-            .select("order_date", "channel", "orders", "shipped"))
+    return _summed(spark.read.parquet(counts_path)).filter(F.col("orders") > 0)

@@ -1,15 +1,8 @@
-"""Latest state of every order, merged from a stream of order versions.
+"""Latest state of every order, kept as a log of versions that a stream appends to.
 
-Each micro-batch keeps its newest version per id and merges it into a stored
-table bucketed by a hash of the id: only the buckets the batch touches are
-read, merged (greatest ``update_time`` wins, so a late older version never
-replaces a newer one) and rewritten with dynamic partition overwrite.  The
-merge is idempotent, so a batch replayed after a restart changes nothing, and
-each bucket is committed as a unit.
-
-A batch rewrites every bucket it touches, so on a large table choose
-``buckets`` so that one bucket is a few hundred megabytes; the default of 16
-suits small tables.
+Each micro-batch writes its newest version per id to a folder named by its number and touches no other.  Readers take
+the version with the greatest ``update_time`` of each id, so a late older version never replaces a newer one.  A batch
+that is replayed after a stop writes its own folder again, so nothing is lost or repeated.
 """
 
 from __future__ import annotations
@@ -17,11 +10,9 @@ from __future__ import annotations
 from typing import Callable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leaselens.operators.orders import latest_orders
 from leaselens.sources.tables import SCHEMAS
-from leaselens.sinks.tables import _exists
 
 
 def parquet_stream(spark: SparkSession, source, table: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -33,41 +24,16 @@ def parquet_stream(spark: SparkSession, source, table: str, max_files_per_trigge
     return reader.parquet(folder)
 
 
-def merge_versions(spark: SparkSession, batch: DataFrame, target: str, buckets: int):
-    """Merge one batch of versions into ``target``.
-
-    Returns ``(merged, previous)``: the merged rows of the touched buckets, and
-    the stored rows that the batch's ids had before this merge (so derived
-    tables can also refresh what an order moved away from).  Both are
-    materialised in the shared checkpoint folder before the bucket is rewritten.
-    """
-    fresh = latest_orders(batch).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-    touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        return fresh.limit(0), fresh.limit(0)
-    if _exists(spark, target):
-        stored = spark.read.parquet(target).filter(F.col("bucket").isin(touched))
-        previous = stored.join(fresh.select("id"), "id", "left_semi").checkpoint()
-        merged = latest_orders(stored.unionByName(fresh))
-    else:
-        previous = fresh.limit(0)
-        merged = fresh
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target))
-    return merged, previous
-
-
-def run_latest_state(spark: SparkSession, source, target: str, checkpoint: str, buckets: int = 16,
-                     on_merge: Optional[Callable[[DataFrame, DataFrame, DataFrame, int], None]] = None) -> None:
-    """Drain the stream of versions at ``source`` into the state table at ``target``.
+def run_latest_state(spark: SparkSession, source, target: str, checkpoint: str,
+                     on_batch: Optional[Callable[[int], None]] = None) -> None:
+    """Drain the stream of versions at ``source`` into the log at ``target``.
 
-    ``on_merge(batch, merged, previous, epoch)`` runs after each merge, for derived tables.
+    ``on_batch(number)`` runs after a batch is written, for derived tables.  It runs again if the batch is replayed.
     """
-    def handle(batch: DataFrame, epoch: int) -> None:
-        merged, previous = merge_versions(spark, batch, target, buckets)
-        if on_merge is not None:
-            on_merge(batch, merged, previous, epoch)
+    def handle(batch: DataFrame, number: int) -> None:
+        latest_orders(batch).write.mode("overwrite").parquet(f"{target}/batch={number}")
+        if on_batch is not None:
+            on_batch(number)
 
     query = (parquet_stream(spark, source, "rental_orders").writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -75,4 +41,4 @@ def run_latest_state(spark: SparkSession, source, target: str, checkpoint: str,
 
 
 def read_state(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop("bucket")
+    return latest_orders(spark.read.parquet(target).drop("batch"))

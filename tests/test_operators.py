@@ -5,17 +5,21 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from leaselens.functions import identity
+from leaselens.functions.json import is_valid_json
 from leaselens.functions.numbers import growth, percent_text
 from leaselens.functions.text import text_after_marker
 from leaselens.operators import drift, periods, retrieval, rules, sessions
 from leaselens.operators import repayment as rp
 from leaselens.operators.asof import asof_latest_before
 from leaselens.operators.orders import channel_attribution, dedup_person_day
-from tests.builders import frame, money, ts
+from leaselens.plans.facts import OrderModel
+from leaselens.plans.queries import review_cohort
+from tests.builders import SKU, frame, money, tables, ts
 
 
 def test_person_day_prefers_unranked_status(spark):
@@ -246,3 +250,47 @@ def test_sessions_with_a_ten_minute_gap(spark):
     events = spark.createDataFrame([(1, at(m), "view") for m in (0, 9, 19, 30, 55)], "user_id long, ts timestamp, event_type string")
     got = sorted((r.session_start, r.events) for r in sessionize(events, 600).collect())
     assert got == [(at(0), 3), (at(30), 1), (at(55), 1)]
+
+
+def test_valid_json_is_one_value_and_nothing_else(spark):
+    valid = ['{"status":"1"}', '{"status":"1","status":"2"}', ' [1, {"a": null}] ', "null", "7"]
+    invalid = ['{"status":"1"} tail', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1', "{'a':1}", '{"a":NaN}', "", " ", None]
+    rows = spark.createDataFrame([(t, t in valid) for t in valid + invalid], "text string, valid boolean")
+    assert [r["text"] for r in rows.filter(is_valid_json(F.col("text")) != F.col("valid")).collect()] == []
+
+
+def test_asof_shuffles_by_key_alone_only_after_aggregation(spark, capsys, tmp_path):
+    frame_path = str(tmp_path / "exams")
+    spark.createDataFrame([("a", ts("2025-01-01 10:00:00"), 1, "d")], "card string, time timestamp, seq long, data string").write.parquet(frame_path)
+    left = spark.createDataFrame([(1, "a", ts("2025-01-01 11:00:00"))], "order_id long, card string, t timestamp")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        asof_latest_before(left, spark.read.parquet(frame_path), "card", "t", "card", "time", "seq", ["data"], "order_id").explain()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    plan = capsys.readouterr().out
+    by_key = re.split(r"Exchange hashpartitioning\(_k#\d+, \d+\)", plan)[1:]
+    assert by_key and "hashpartitioning(_k" in plan
+    for below in by_key:
+        assert "Aggregate" in below and below.index("Aggregate") < below.index("Scan")
+
+
+def test_review_cohort_judges_orders_that_deduplication_drops(spark):
+    """A person's first order was rejected automatically; a later one of the same day is kept by deduplication."""
+    order = {"user_mobile": "138", "merchant_id": 101, "merchant_name": "自营", "order_type": "JD_ORDER", "activity_type": 1}
+    people = {7: "110101199001010011", 8: "110101199001010038"}
+    orders = [dict(order, id=i, user_id=u, status=s, create_time=ts(t), update_time=ts(t)) for i, u, s, t in [
+        (1, 7, 10, "2025-06-10 09:00:00"), (2, 7, 2, "2025-06-10 12:00:00"), (3, 8, 2, "2025-06-10 09:00:00")]]
+    risk = [{"order_id": i, "decision_result": f'{{"traceid":"t{i}"}}', "risk": '{"is_vip":"0","status":"0"}',
+             "update_time": ts("2025-06-10 09:00:00")} for i in (1, 2, 3)]
+    verdicts = [{"seq": i, "trace_id": f"t{i}", "time": ts("2025-06-10 09:00:00"), "data": f'{{"status":"{int(i == 1)}"}}'} for i in (1, 2, 3)]
+    t = tables(spark, rental_orders=orders, order_risk=risk, auto_verdicts=verdicts,
+               renters=[{"id": i, "true_name": "甲", "id_card_num": c, "mobile": "138"} for i, c in people.items()],
+               order_lines=[{"seq": i, "order_id": i, "sku_attributes": SKU, "product_name": "x"} for i in (1, 2, 3)])
+    model = OrderModel(t)
+    assert sorted(r["id"] for r in model.kept.collect()) == [2, 3]
+    assert sorted((r["grouping"], r["orders"]) for r in review_cohort(model).collect()) == [("day", 1), ("merchant", 1)]

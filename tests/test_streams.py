@@ -7,8 +7,14 @@ import glob
 import os
 import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from leaselens.session import work_dir
+from leaselens.sinks.reports import read_daily, upsert_daily
+from leaselens.streaming import order_counts
 from leaselens.streaming.order_counts import read_counts, run_order_counts
+from leaselens.streaming.order_state import read_state
 from tests.builders import frame
 
 
@@ -49,3 +55,51 @@ def test_day_left_empty_reads_as_absent(spark):
     run_order_counts(spark, source, f"{base}/state", f"{base}/counts", f"{base}/checkpoint")
     rows = [(r["order_date"], r["orders"]) for r in read_counts(spark, f"{base}/counts").collect()]
     assert rows == [(dt.date(2025, 3, 4), 1)]
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_stop_between_state_and_counts(spark, monkeypatch, stored):
+    base = work_dir(spark, "stream-test")
+    source = f"{base}/source"
+    os.makedirs(source)
+    first = {"id": 5, "order_number": "B5", "user_id": 7, "merchant_id": 3, "merchant_name": "m",
+             "order_type": "JD_ORDER", "status": 1,
+             "create_time": dt.datetime(2025, 3, 1, 10), "update_time": dt.datetime(2025, 3, 1, 10)}
+    moved = dict(first, status=2, create_time=dt.datetime(2025, 3, 4, 9), update_time=dt.datetime(2025, 3, 4, 9))
+    paths = f"{base}/state", f"{base}/counts", f"{base}/checkpoint"
+    _write_file(spark, [first], source, "v1")
+    run_order_counts(spark, source, *paths)
+    _write_file(spark, [moved], source, "v2")
+    store = order_counts.store_changes
+
+    def stopped(*args):
+        if stored:
+            store(*args)
+        raise RuntimeError("stopped before the batch was complete")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(order_counts, "store_changes", stopped)
+        with pytest.raises(StreamingQueryException):
+            run_order_counts(spark, source, *paths)
+    run_order_counts(spark, source, *paths)
+    assert [tuple(r) for r in read_counts(spark, paths[1]).collect()] == [(dt.date(2025, 3, 4), "京东渠道", 1, 1)]
+    assert [(r["id"], r["status"]) for r in read_state(spark, paths[0]).collect()] == [(5, 2)]
+
+
+def test_unfinished_refresh_changes_no_date(spark):
+    path = work_dir(spark, "report-test")
+    days = [dt.date(2025, 3, d) for d in (1, 2, 3)]
+
+    def report(count, dates):
+        return lambda first, last: spark.createDataFrame([(d, count) for d in dates], "order_date date, orders long")
+
+    def rows():
+        return sorted(tuple(r) for r in read_daily(spark, path).select("order_date", "orders").collect())
+
+    upsert_daily(spark, report(1, days), path, days[2], 3)
+    # The rows of a later refresh that was stopped before its last step.
+    report(9, days)(None, None).write.parquet(f"{path}/rows/refresh=99990101T000000.0-stopped")
+    assert rows() == [(d, 1) for d in days]
+    # A refresh replaces the dates it covers, also by nothing, and no others.
+    upsert_daily(spark, report(2, days[2:]), path, days[2], 2)
+    assert rows() == [(days[0], 1), (days[2], 2)]
