@@ -2,6 +2,7 @@
 
 A text is read in overlapping windows of words.  Each word enters the network as a word vector (words seen
 in training) beside the mean vector of its hashed character trigrams, so unseen spellings still carry a signal.
+Long runs without white space, such as sentences in Chinese or Thai, enter as several units on end.
 """
 
 from __future__ import annotations
@@ -19,32 +20,47 @@ from leaselens.llm.rows import annotate, bounded_sample
 
 WINDOW, STRIDE = 32, 24
 WORD_DIM, CHAR_DIM, HIDDEN = 4, 8, 4
-CHAR_BUCKETS, WORD_BYTES = 4096, 16
+CHAR_BUCKETS, UNIT_BYTES = 4096, 16
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (np.tanh(0.5 * x) + 1)
 
 
-def split_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Word codes of all texts on end, the number of words of each text, and the distinct lower-case words."""
+def split_units(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unit codes of all texts on end, the number of units of each text, and the distinct units.
+
+    A unit is a lower-case word, marked at both ends.  Longer ones are cut into units of ``UNIT_BYTES`` that overlap
+    by two bytes, so that each byte trigram of the word is in one of them.
+    """
     words = pc.ascii_split_whitespace(pc.utf8_lower(pa.array([(t or "").strip() for t in texts], pa.string())))
     coded = words.flatten().dictionary_encode()
-    return coded.indices.to_numpy(), pc.list_value_length(words).to_numpy(), coded.dictionary
-
-
-def trigram_buckets(words: pa.Array) -> np.ndarray:
-    """Buckets of the byte trigrams of each word, marked at both ends; unused places hold ``CHAR_BUCKETS``."""
-    encoded = np.array([b"^" + w.encode()[: WORD_BYTES - 2] + b"$" for w in words.to_pylist()], dtype=f"S{WORD_BYTES}")
-    chars = encoded.view(np.uint8).reshape(len(encoded), WORD_BYTES).astype(np.uint32)
+    units: list[bytes] = []
+    begins = [0]
+    for word in coded.dictionary.to_pylist():
+        run = b"^" + word.encode() + b"$"
+        units += [run[i:i + UNIT_BYTES] for i in range(0, len(run) - 2, UNIT_BYTES - 2)]
+        begins.append(len(units))
+    distinct = pa.array(units, pa.binary()).dictionary_encode()
+    codes, first = coded.indices.to_numpy(), np.array(begins)
+    sizes = np.diff(first)[codes]
+    ends = np.append(0, np.cumsum(sizes))
+    places = np.arange(ends[-1]) + np.repeat(first[codes] - ends[:-1], sizes)
+    lengths = np.diff(ends[np.append(0, np.cumsum(pc.list_value_length(words).to_numpy()))])
+    return distinct.indices.to_numpy()[places], lengths, np.array(distinct.dictionary.to_pylist(), dtype=f"S{UNIT_BYTES}")
+
+
+def trigram_buckets(units: np.ndarray) -> np.ndarray:
+    """Buckets of the byte trigrams of each unit; unused places hold ``CHAR_BUCKETS``."""
+    chars = units.view(np.uint8).reshape(len(units), UNIT_BYTES).astype(np.uint32)
     grams = (chars[:, :-2] * np.uint32(961) + chars[:, 1:-1] * np.uint32(31) + chars[:, 2:]) * np.uint32(2654435761) >> np.uint32(12)
     return np.where(chars[:, 2:] > 0, grams % CHAR_BUCKETS, CHAR_BUCKETS)
 
 
 def window_index(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word positions of every window (-1 beyond a text's end), and the text of each window.
+    """Unit positions of every window (-1 beyond a text's end), and the text of each window.
 
-    Windows start every ``STRIDE`` words and reach the last word; a text without words has none.
+    Windows start every ``STRIDE`` units and reach the last unit; a text without units has none.
     """
     counts = np.where(lengths > 0, 1 + np.maximum(0, -(-(lengths - WINDOW) // STRIDE)), 0)
     text = np.repeat(np.arange(len(lengths)), counts)
@@ -56,13 +72,13 @@ def window_index(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityModel:
-    """Weights of the network and the words that have a vector of their own (number 0 is every other word)."""
+    """Weights of the network and the units that have a vector of their own (number 0 is every other unit)."""
 
-    vocabulary: dict[str, int]
+    vocabulary: dict[bytes, int]
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def new(cls, vocabulary: list[str], seed: int = 7) -> ToxicityModel:
+    def new(cls, vocabulary: list[bytes], seed: int = 7) -> ToxicityModel:
         rng = np.random.default_rng(seed)
         shapes = {"word": (len(vocabulary) + 1, WORD_DIM), "char": (CHAR_BUCKETS + 1, CHAR_DIM), "attend": (2 * HIDDEN,), "out": (2 * HIDDEN,), "bias": (1,)}
         for side in "fb":
@@ -72,10 +88,10 @@ class ToxicityModel:
         weights["char"][CHAR_BUCKETS] = 0
         return cls({w: i + 1 for i, w in enumerate(vocabulary)}, weights)
 
-    def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Vector numbers, trigram buckets and trigram counts of distinct words."""
-        grams = trigram_buckets(words)
-        return (np.array([self.vocabulary.get(w, 0) for w in words.to_pylist()], dtype=np.int64), grams,
+    def features(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Vector numbers, trigram buckets and trigram counts of distinct units."""
+        grams = trigram_buckets(units)
+        return (np.array([self.vocabulary.get(u, 0) for u in units.tolist()], dtype=np.int64), grams,
                 np.maximum((grams < CHAR_BUCKETS).sum(axis=1, keepdims=True), 1).astype(np.float32))
 
     def inputs(self, features: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
@@ -145,10 +161,10 @@ class ToxicityModel:
 
     def score(self, texts: list[str | None], block: int = 4096) -> np.ndarray:
         """Probability that a text is toxic: that of its most toxic window; 0 for a text without words."""
-        codes, lengths, words = split_words(texts)
+        codes, lengths, units = split_units(texts)
         out = np.zeros(len(texts))
         if len(codes):
-            inputs = self.inputs(self.features(words))
+            inputs = np.concatenate([self.inputs(self.features(units[i:i + 16 * block])) for i in range(0, len(units), 16 * block)])
             places, owner = window_index(lengths)
             for at in range(0, len(places), block):
                 part = places[at:at + block]
@@ -181,12 +197,12 @@ def train(texts: list[str], labels: np.ndarray, words: int = 1000, epochs: int =
     A toxic text is mostly harmless words, so at first its toxic windows are those with its most telling words.  After
     half of the epochs, they are those that the network finds toxic, and always the most toxic one.  A quarter of the
     texts is kept apart, to place the scores so that a half parts toxic from harmless texts.
-    The ``words`` most frequent words that make up a ten-thousandth of the input or more get vectors of their own.
+    The ``words`` most frequent units that make up a ten-thousandth of the input or more get vectors of their own.
     """
-    codes, lengths, distinct = split_words(texts)
+    codes, lengths, distinct = split_units(texts)
     counts = np.bincount(codes, minlength=len(distinct))
     frequent = np.argsort(-counts, kind="stable")[:words]
-    model = ToxicityModel.new([distinct[int(i)].as_py() for i in frequent if 10_000 * counts[i] >= len(codes)], seed)
+    model = ToxicityModel.new([bytes(distinct[i]) for i in frequent if 10_000 * counts[i] >= len(codes)], seed)
     if not len(codes) or len(set(labels.tolist())) < 2:
         model.weights["out"][:] = 0
         model.weights["bias"][0] = 5.0 if len(labels) and labels.all() else -5.0
