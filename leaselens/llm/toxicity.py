@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
+from pyspark.sql.types import BinaryType, DoubleType, StructField
 
 from leaselens.llm.rows import annotate, bounded_sample
 
@@ -70,6 +70,22 @@ def window_index(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(inside < lengths[text][:, None], begins[:, None] + inside, -1), text
 
 
+def draw_windows(texts: list[str | None], most: int = 64) -> list[bytes]:
+    """The units of up to ``most`` windows of each text, spread evenly over the whole of it.
+
+    Each unit takes ``UNIT_BYTES`` and each window ``WINDOW`` units, with empty ones beyond the end of the text.
+    """
+    codes, lengths, units = split_units(texts)
+    places, owner = window_index(lengths)
+    counts = np.bincount(owner, minlength=len(texts))
+    nth, of = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner], counts[owner]
+    drawn = nth * most // of != (nth - 1) * most // of
+    places, owner = places[drawn], owner[drawn]
+    cells = np.append(units, np.zeros(1, units.dtype))[np.append(codes, -1)[places]]
+    ends = np.cumsum(np.bincount(owner, minlength=len(texts)))
+    return [part.tobytes() for part in np.split(cells, ends[:-1])]
+
+
 @dataclass
 class ToxicityModel:
     """Weights of the network and the units that have a vector of their own (number 0 is every other unit)."""
@@ -190,16 +206,25 @@ def telling_words(codes: np.ndarray, lengths: np.ndarray, grams: np.ndarray, lab
     return np.maximum(excess(text, word, len(grams)), by_gram[grams].max(axis=1))
 
 
-def train(texts: list[str], labels: np.ndarray, words: int = 1000, epochs: int = 3, batch: int = 256,
+def train(windows: list[bytes], labels: np.ndarray, words: int = 1000, epochs: int = 3, batch: int = 256,
           least_steps: int = 400, rate: float = 0.02, seed: int = 7) -> ToxicityModel:
-    """Fit the network to labelled texts with Adam.
+    """Fit the network with Adam to the drawn windows of labelled texts.
 
     A toxic text is mostly harmless words, so at first its toxic windows are those with its most telling words.  After
     half of the epochs, they are those that the network finds toxic, and always the most toxic one.  A quarter of the
     texts is kept apart, to place the scores so that a half parts toxic from harmless texts.
     The ``words`` most frequent units that make up a ten-thousandth of the input or more get vectors of their own.
     """
-    codes, lengths, distinct = split_units(texts)
+    # The empty unit comes first; it stands for places beyond the end of a text.
+    cells = pa.py_buffer(b"".join([bytes(UNIT_BYTES), *windows]))
+    coded = pa.Array.from_buffers(pa.binary(UNIT_BYTES), cells.size // UNIT_BYTES, [None, cells]).dictionary_encode()
+    distinct = np.array(coded.dictionary.to_pylist()[1:], dtype=f"S{UNIT_BYTES}")
+    index = coded.indices.to_numpy()[1:].reshape(-1, WINDOW).astype(np.int64) - 1
+    owner = np.repeat(np.arange(len(windows)), [len(w) // (WINDOW * UNIT_BYTES) for w in windows])
+    filled = (index >= 0).any(axis=1)
+    index, owner = index[filled], owner[filled]
+    codes = index[index >= 0]
+    lengths = np.bincount(owner, weights=(index >= 0).sum(axis=1), minlength=len(windows)).astype(np.int64)
     counts = np.bincount(codes, minlength=len(distinct))
     frequent = np.argsort(-counts, kind="stable")[:words]
     model = ToxicityModel.new([bytes(distinct[i]) for i in frequent if 10_000 * counts[i] >= len(codes)], seed)
@@ -208,20 +233,18 @@ def train(texts: list[str], labels: np.ndarray, words: int = 1000, epochs: int =
         model.weights["bias"][0] = 5.0 if len(labels) and labels.all() else -5.0
         return model
     features = model.features(distinct)
-    places, owner = window_index(lengths)
-    index = np.where(places >= 0, codes[places], -1)
     rng = np.random.default_rng(seed)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.weights.items()}
     telling = np.append(telling_words(codes, lengths, features[1], labels), -np.inf)[index].max(axis=1)
-    most = np.full(len(texts), -np.inf)
+    most = np.full(len(windows), -np.inf)
     np.maximum.at(most, owner, telling)
     target, step = (labels[owner] * (telling >= 0.5 * most[owner])).astype(np.float32), 0
-    apart = rng.random(len(texts)) < 0.25
+    apart = rng.random(len(windows)) < 0.25
     learned = np.flatnonzero(~apart[owner])
     epochs = max(epochs, -(-least_steps * batch // max(len(learned), 1)))
     for epoch in range(epochs):
         if epoch == epochs // 2:
-            logit, best = most_toxic(model, index, owner, features, len(texts))
+            logit, best = most_toxic(model, index, owner, features, len(windows))
             target = (labels[owner] * ((logit > 0) | (logit >= best[owner]))).astype(np.float32)
         order = rng.permutation(learned)
         for at in range(0, len(order), batch):
@@ -246,7 +269,7 @@ def train(texts: list[str], labels: np.ndarray, words: int = 1000, epochs: int =
                 first += 0.1 * (grad - first)
                 second += 0.001 * (grad * grad - second)
                 model.weights[name] -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-6)
-    best = most_toxic(model, index, owner, features, len(texts))[1]
+    best = most_toxic(model, index, owner, features, len(windows))[1]
     known = (lengths > 0) & (apart | (len(set(labels[apart & (lengths > 0)].tolist())) < 2))
     model.weights["bias"] -= np.float32(best_cut(best[known], labels[known]))
     return model
@@ -272,18 +295,19 @@ def best_cut(logits: np.ndarray, labels: np.ndarray, harmless_weight: float = 4.
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training_rows: int = 1500, key: str = "doc_id",
-                       text: str = "text", label: str = "toxic", max_words: int = 600) -> ToxicityModel:
+                       text: str = "text", label: str = "toxic", text_windows: int = 64) -> ToxicityModel:
     """Train on the texts of about ``training_rows`` rows of either label (all, if there are fewer).
 
-    Texts of more than about ``max_words`` words are left out of the training.  Rows without text or label teach nothing.
+    Of a long text, ``text_windows`` windows from the whole of it are learned.  Rows without text or label teach nothing.
     Where all labels are equal, every text gets a score near that label.
     """
     rows = []
     for value in (0, 1):
         chosen = bounded_sample(labels.where(F.col(label) == value).select(key, label), training_rows, key)
         # The sample is bounded by training_rows, so it may go to every executor.
-        short = docs.select(key, text).where(F.length(text) <= 7 * max_words)
-        rows += sorted(short.join(F.broadcast(chosen), key).select(text, label).collect())
+        known = docs.select(key, text).where(F.col(text).isNotNull()).join(F.broadcast(chosen), key).select(text, label)
+        drawn = annotate(known, text, lambda: lambda texts: [draw_windows(texts, text_windows)], [StructField("windows", BinaryType())])
+        rows += sorted((bytes(r[0]), r[1]) for r in drawn.select("windows", label).collect())
     return train([r[0] for r in rows], np.array([r[1] for r in rows], dtype=np.float32))
 
 
