@@ -14,7 +14,6 @@ from leaselens.llm.near_duplicates import near_duplicates
 from leaselens.llm.neighbours import nearest_neighbours
 from leaselens.llm.packing import pack
 from leaselens.llm.quality import apply_quality_rules
-from leaselens.llm.rows import bounded_sample
 from leaselens.llm.secret_scan import SecretModel, find_candidates, fit_secret_model, label_by_format, scan_secrets
 from leaselens.llm.substring_dedup import remove_earlier_passages
 from leaselens.llm.suffix_dedup import remove_repeated_strings
@@ -47,9 +46,9 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pack(documents(spark, root), vocabulary_path("byte_bpe_50k.tiktoken"), capacity=1024, end_id=2)
 
 
-def learn_secrets(docs: DataFrame, sample_rows: int = 20_000) -> SecretModel:
-    """A model trained on the candidates in about ``sample_rows`` documents, labelled by their formats."""
-    return fit_secret_model(label_by_format(find_candidates(bounded_sample(docs, sample_rows, "doc_id"))))
+def learn_secrets(docs: DataFrame) -> SecretModel:
+    """A model trained on a sample of the secrets and of the harmless candidates in all documents, labelled by their formats."""
+    return fit_secret_model(label_by_format(find_candidates(docs)))
 
 
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:

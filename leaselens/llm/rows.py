@@ -59,3 +59,16 @@ def bounded_sample(frame: DataFrame, rows: int, key: str) -> DataFrame:
         return frame
     grain = 1 << 30
     return frame.where(F.pmod(F.xxhash64(F.lit(17), F.col(key)), F.lit(grain)) < int(grain * rows / total))
+
+
+def sample_of_each(frame: DataFrame, rows: int, label: str) -> DataFrame:
+    """About ``rows`` rows of each value of ``label`` (all of them, if it has fewer), chosen by a hash of the whole row.
+
+    Rows without a label are left out.
+    """
+    grain = 1 << 30
+    # Only labels with more than ``rows`` rows are broadcast; the others are whole.
+    frequent = frame.groupBy(F.col(label).alias("_label")).agg(F.count("*").alias("_total")).where(F.col("_total") > rows)
+    place = F.pmod(F.xxhash64(F.lit(17), *[F.col(f"`{c}`") for c in frame.columns]), F.lit(grain))
+    joined = frame.where(F.col(label).isNotNull()).join(F.broadcast(frequent), F.col(label) == F.col("_label"), "left")
+    return joined.where(F.col("_total").isNull() | (place < F.lit(grain * rows) / F.col("_total"))).drop("_label", "_total")

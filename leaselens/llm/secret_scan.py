@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from leaselens.llm.rows import annotate, bounded_sample
+from leaselens.llm.rows import annotate, sample_of_each
 
 #: A run of key-like characters; candidates are those of 12 or more with a digit.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{12,}")
@@ -129,13 +129,15 @@ class SecretModel:
         return np.mean([t.predict(x) for t in self.trees], axis=0)
 
 
-def fit_secret_model(labelled: DataFrame, training_rows: int = 4000, trees: int = 25, dictionary: int = 20_000, seed: int = 3) -> SecretModel:
-    """Train on about ``training_rows`` labelled findings (``value``, ``before``, ``after``, ``is_secret``).
+def fit_secret_model(labelled: DataFrame, training_rows: int = 2000, trees: int = 25, dictionary: int = 20_000, seed: int = 3) -> SecretModel:
+    """Train on about ``training_rows`` secrets and as many harmless findings (``value``, ``before``, ``after``, ``is_secret``).
+
+    If there are fewer of either, all of them are learned, so that secrets are known however rare they are.
 
     Common words and character transitions come from the text around them.  Without any labelled finding
     every candidate scores 0.
     """
-    rows = bounded_sample(labelled.where("is_secret is not null and value is not null"), training_rows, "value")
+    rows = sample_of_each(labelled.where("value is not null"), training_rows, "is_secret")
     rows = sorted(rows.select("value", "before", "after", "is_secret").na.fill("").collect())
     words: Counter = Counter()
     near: dict[int, Counter] = {0: Counter(), 1: Counter()}
