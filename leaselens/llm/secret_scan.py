@@ -16,24 +16,58 @@ from leaselens.llm.rows import annotate, sample_of_each
 
 #: A run of key-like characters; candidates are those of 12 or more with a digit.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{12,}")
+#: Three or more parts joined by dots, such as a signed web token; candidates are those with a digit.
+DOTTED = re.compile(r"(?<![\w.\-])[A-Za-z0-9_\-]{2,}+\.[A-Za-z0-9_\-]{6,}+(?:\.[A-Za-z0-9_\-]*+)+(?<!\.)")
+_INNER_PART = re.compile(r"\.[A-Za-z0-9_\-]{6,}+\.")
+#: A private key with its frame; without an end line, the encoded lines that follow.
+_PEM_NAME = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+PEM = re.compile(rf"-----BEGIN {_PEM_NAME}(?:(?s:(?!-----).)*+-----END {_PEM_NAME}|(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]{{16,}}+)*+)")
 _BEFORE = re.compile(r"""([^\W\d]\w*)\W{0,4}$""")
 _WORD = re.compile(r"[^\W\d_]{2,}")
 _DIGIT = re.compile(r"\d")
 CONTEXT = 40
 
 #: Formats that name their issuer, and words that announce a credential.  Findings without reviewed labels are labelled by them.
-ISSUED = re.compile(r"(AKIA|ASIA)[0-9A-Z]{16}$|gh[pousr]_[A-Za-z0-9]{36,}$|xox[abprs]-[0-9A-Za-z-]{10,}$|AIza[0-9A-Za-z_\-]{35}$")
-ANNOUNCED = re.compile(r"""(?i)(pass(word|wd)?|pwd|secret|token|api[_-]?key|access[_-]?key|credential)["']?\s*[:=]\s*["']?$""")
+ISSUED = re.compile(r"(AKIA|ASIA)[0-9A-Z]{16}$|gh[pousr]_[A-Za-z0-9]{36,}$|xox[abprs]-[0-9A-Za-z-]{10,}$|AIza[0-9A-Za-z_\-]{35}$"
+                    r"|[sr]k_live_[0-9A-Za-z]{10,}$|eyJ[\w\-]+\.[\w\-]*\.[\w\-.]*$|^-----BEGIN [A-Z0-9 ]*PRIVATE KEY")
+_ANNOUNCING = r"""(?i)(pass(word|wd)?|pwd|secret|token|api[_-]?key|access[_-]?key|credential)["']?\s*"""
+ANNOUNCED = re.compile(_ANNOUNCING + r"""[:=]\s*["']?$""")
+_NAME = re.compile(_ANNOUNCING + "$")
+_SEPARATOR = re.compile("[:=]")
+#: The whole value after an announcing word: up to the closing quote, or else up to white space or a quote.
+_VALUE = re.compile(r"""\s*(?:"((?:\\.|[^"\\\n])++)"|'((?:\\.|[^'\\\n])++)'|["']?([^\s"'<>]*[^\s"'<>.,;:)\]}]))""")
+#: Announced values that may as well be prose or code: under four characters, several plain words, a bare word, a call or a name with dots.
+_PLAIN = r"^(.{1,3}|[\p{L}\s,.]*\s[\p{L}\s,.]*)$"
+_PLAIN_BARE = r"^([\p{L}_.,;)]+|[\p{L}_][\w.]*[(\[{].*|[$({\[<%].*)$"
 
 
 def candidates(text: str) -> list[tuple[int, str, str, str]]:
-    """Start, value, text before and text after each candidate."""
-    found = []
-    for match in CANDIDATE.finditer(text):
-        if _DIGIT.search(match[0]):
-            start, end = match.span()
-            found.append((start, match[0], text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]))
-    return found
+    """Start, value, text before and text after each candidate, by start.
+
+    Where candidates overlap, private keys go before announced values, those before dotted tokens, and other runs come last.
+    """
+    spans = [m.span() for m in PEM.finditer(text)] if "PRIVATE KEY" in text else []
+    announced, last = [], 0
+    for separator in _SEPARATOR.finditer(text):
+        at = separator.start()
+        if at >= last and _NAME.search(text, max(0, at - CONTEXT), at) and (match := _VALUE.match(text, at + 1)):
+            announced.append(match.span(match.lastindex))
+            last = match.end()
+    dotted = DOTTED.finditer(text) if _INNER_PART.search(text) else ()
+    for more in (announced, *([m.span() for m in found if _DIGIT.search(m[0])] for found in (dotted, CANDIDATE.finditer(text)))):
+        spans = _with_disjoint(spans, more)
+    return [(start, text[start:end], text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]) for start, end in spans]
+
+
+def _with_disjoint(spans: list[tuple[int, int]], more: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` and those of ``more`` that overlap none of them; all are sorted, and disjoint within each list."""
+    kept, at = [], 0
+    for start, end in more:
+        while at < len(spans) and spans[at][1] <= start:
+            at += 1
+        if at == len(spans) or end <= spans[at][0]:
+            kept.append((start, end))
+    return sorted(spans + kept) if kept else spans
 
 
 FINDING = StructType([StructField("start", IntegerType()), StructField("value", StringType()),
@@ -49,8 +83,14 @@ def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def label_by_format(findings: DataFrame) -> DataFrame:
-    """Label findings that nobody has reviewed: secret if the format names its issuer or the text announces a credential."""
-    return findings.withColumn("is_secret", (F.col("value").rlike(ISSUED.pattern) | F.col("before").rlike(ANNOUNCED.pattern)).cast("int"))
+    """Label findings that nobody has reviewed: secret if the format names its issuer or the text announces a credential.
+
+    Announced values that may be prose or code get no label, so that the model decides.
+    """
+    value, before = F.col("value"), F.col("before")
+    plain = value.rlike(_PLAIN) | (~before.rlike("[\"']$") & value.rlike(_PLAIN_BARE))
+    label = F.when(value.rlike(ISSUED.pattern), 1).when(~before.rlike(ANNOUNCED.pattern), 0).when(~plain, 1)
+    return findings.withColumn("is_secret", label.cast("int"))
 
 
 @dataclass
@@ -110,16 +150,16 @@ class SecretModel:
     trees: list[Tree]
 
     def features(self, value: str, before: str, after: str) -> list[float]:
-        """Length, character transitions, character classes, dictionary coverage, path signs and neighbouring words."""
+        """Length, character transitions, character classes, dictionary coverage, path signs, neighbouring words and known formats."""
         rare = -math.log(1e-5)
         steps = [self.transitions.get(a + b, rare) for a, b in zip(value.lower(), value[1:].lower(), strict=False)]
         covered = sum(len(w) for w in _WORD.findall(value) if w.lower() in self.words)
         named = _BEFORE.search(before)
-        return [len(value), sum(steps) / len(steps), len(_DIGIT.findall(value)) / len(value),
+        return [len(value), sum(steps) / max(len(steps), 1), len(_DIGIT.findall(value)) / len(value),
                 sum(map(str.isupper, value)) / len(value), len(set(value)) / len(value), covered / len(value),
                 value.count("/") + (after[:1] == ".") + (before[-1:] in "/.\\~" if before else 0),
                 self.neighbours.get(named[1].lower(), 0.0) if named else 0.0,
-                float(before.rstrip("\"' ")[-1:] in ("=", ":"))]
+                float(before.rstrip("\"' ")[-1:] in ("=", ":")), float(bool(ISSUED.search(value)))]
 
     def score(self, found: list[tuple[str, str, str]]) -> np.ndarray:
         """Probability that each (value, before, after) is a secret."""
