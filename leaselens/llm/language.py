@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from leaselens.llm.rows import annotate, bounded_sample
+from leaselens.llm.rows import annotate, sample_of_each
 
 UNDETERMINED = "und"
 ORDERS = (5, 4, 3, 2, 1)
@@ -57,21 +57,25 @@ class LanguageModel:
 
 
 def _log_frequencies(counts: dict[str, np.ndarray]) -> np.ndarray:
-    """Add-one smoothed log frequency of each entry, shifted so that each entry's best language has 0."""
-    table = np.stack(list(counts.values())) + 1
+    """Add-one smoothed log frequency of each entry, shifted so that each entry's best language has 0.
+
+    Languages first get equal totals, or else the smoothing would favour those with little text.
+    """
+    table = np.stack(list(counts.values()))
+    table = table * (table.sum(axis=0).max() / table.sum(axis=0)) + 1
     logs = np.log(table / table.sum(axis=0))
     return logs - logs.max(axis=1, keepdims=True)
 
 
-def fit_language_model(docs: DataFrame, training_rows: int = 5_000, vocabulary: int = 8_000,
+def fit_language_model(docs: DataFrame, training_rows: int = 2_000, vocabulary: int = 8_000,
                        key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Learn from about ``training_rows`` labelled documents (all, if there are fewer).
+    """Learn from about ``training_rows`` documents of each language (all, if there are fewer), so that rare ones are known too.
 
     Spark counts the words; the ``vocabulary`` most frequent words of each language reach the driver.
     Rows without text or language teach nothing.  Without any labelled row the model knows no language.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(key, text, lang)
-    words = (bounded_sample(labelled, training_rows, key)
+    words = (sample_of_each(labelled, training_rows, lang)
              .select(F.col(lang).alias("lang"), F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")).where("word != ''")
              .groupBy("lang", "word").count())
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
