@@ -27,8 +27,14 @@ def _with_text(docs: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a letter, and those whose language is unclear (no language has a probability of 0.5)."""
-    named = identify_language(docs.select("*", F.struct("*").alias("row")), fit_language_model(docs))
+    """Drop documents without a letter, and those whose language is unclear (no language has a probability of 0.5).
+
+    If no document names its language, there is none to learn; then only documents without a letter are dropped.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = identify_language(docs.select("*", F.struct("*").alias("row")), model)
     return named.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)).select("row.*")
 
 

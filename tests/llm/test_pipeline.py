@@ -17,3 +17,9 @@ def test_pipeline(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == {1, *range(10, 18), *range(30, 38)}
     assert packed.where("doc_id = 1 and piece = 0").count() == 1
+
+
+def test_documents_without_named_languages_stay(spark, tmp_path):
+    rows = [(1, "plain words", None), (2, "短い文", None), (3, "123 456", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()} == {1, 2}
