@@ -1,4 +1,4 @@
-"""Corpus preparation queries over a folder of tables: ``documents``, ``labels`` and ``embeddings``.
+"""Corpus preparation queries over a folder of tables: ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 
 Each takes the session and the folder, applies one operator to the whole table and returns its result by ``doc_id``
 (or ``vec_id``).
@@ -14,11 +14,17 @@ from leaselens.llm.near_duplicates import near_duplicates
 from leaselens.llm.neighbours import nearest_neighbours
 from leaselens.llm.packing import pack
 from leaselens.llm.quality import apply_quality_rules
+from leaselens.llm.resampling import resample
 from leaselens.llm.secret_scan import SecretModel, find_candidates, fit_secret_model, label_by_format, scan_secrets
 from leaselens.llm.substring_dedup import remove_earlier_passages
 from leaselens.llm.suffix_dedup import remove_repeated_strings
 from leaselens.llm.tokens import encoded_digests, vocabulary_path
 from leaselens.llm.toxicity import fit_toxicity_model, score_toxicity
+from leaselens.llm.url_filter import Rule, filter_urls
+
+#: Commercial sites are wanted, but for English pages outside the main host; so are networks, but for two languages.
+URL_RULES = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
+             Rule("block", "net", "/es/"), Rule("block", "net", "/fr/")]
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -93,3 +99,13 @@ def earlier_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the 13-word passages that earlier documents have."""
     docs = documents(spark, root).select("doc_id", "text")
     return remove_earlier_passages(docs, least=13).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the address of each page is allowed, by the rules for its host and path or those for its other addresses."""
+    return filter_urls(spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html"), URL_RULES)
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words resemble those of the benchmark texts."""
+    return resample(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), percent=25)

@@ -25,6 +25,8 @@ from leaselens.llm.rows import annotate
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 4096
 _WORD_END = re.compile(r"\S(?=[ \n])")
+#: White space as the split pattern sees it, in runs that are long enough to be cut out before the pattern is applied.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -40,6 +42,29 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@functools.lru_cache(maxsize=4)
+def _single_piece(encoding: tiktoken.Encoding) -> tiktoken.Encoding:
+    """The same vocabulary with a pattern that takes a whole text as one match."""
+    ranks = {token: encoding.encode_single_token(token) for token in encoding.token_byte_values()}
+    return tiktoken.Encoding(f"{encoding.name}-whole", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+
+def encode_flat(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of ``text`` in one go.
+
+    Matching the split pattern overflows the stack on very long white space.  Such a run is a single match, but for its
+    last character if something follows, so it is encoded apart from the text around it.
+    """
+    ids: list[int] = []
+    at = 0
+    for run in _LONG_SPACE.finditer(text):
+        stop = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at:run.start()])
+        ids += _single_piece(encoding).encode_ordinary(text[run.start():stop])
+        at = stop
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def _last_word_end(text: str) -> int:
     """Offset after the last word that white space follows; 0 if there is none."""
     window = 64
@@ -76,7 +101,7 @@ def join(encoding: tiktoken.Encoding, left: tuple[str, list[int]], right: tuple[
     tail, head = left_text[start:], right_text[:stop]
     return (left_text + right_text,
             _drop_bytes(encoding, left_ids, len(tail.encode()), True)
-            + encoding.encode_ordinary(tail + head)
+            + encode_flat(encoding, tail + head)
             + _drop_bytes(encoding, right_ids, len(head.encode()), False))
 
 
@@ -86,7 +111,7 @@ def encode(encoding: tiktoken.Encoding, text: str, leaf_chars: int = LEAF_CHARS)
     def reduce(start: int, stop: int) -> tuple[str, list[int]]:
         if stop - start <= leaf_chars:
             piece = text[start:stop]
-            return piece, encoding.encode_ordinary(piece)
+            return piece, encode_flat(encoding, piece)
         middle = (start + stop) // 2
         return join(encoding, reduce(start, middle), reduce(middle, stop))
 
