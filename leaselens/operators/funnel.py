@@ -45,7 +45,8 @@ def stage_counts(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
                         .otherwise(F.lit(0).cast("long"))))
 
 
-def _rates(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def with_rates(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Append the named rates of a frame of stage counts; NULL where the base is zero."""
     c = F.col
     formulas = {
         "block_rate": ratio(c("pre_blocked"), c("orders")),
@@ -114,7 +115,7 @@ def funnel(fact: DataFrame, keys: Sequence[str], variant: str = "current") -> Da
     if variant in ("current", "legacy"):
         cols.append(c("r_ship").cast("long").alias("r_ship"))
     result = k.select(*cols)
-    return _rates(result, RATES_14 if variant in ("current", "legacy") else RATES_12)
+    return with_rates(result, RATES_14 if variant in ("current", "legacy") else RATES_12)
 
 
 def intraday_funnel(fact: DataFrame, cutoff_hour: int = 23) -> DataFrame:
@@ -129,10 +130,9 @@ def intraday_funnel(fact: DataFrame, cutoff_hour: int = 23) -> DataFrame:
         (c("own_manual_reject") + c("t_man")).alias("manual_reject"),
         (c("own_risk_pass") + c("t_pre")).alias("risk_pass"),
         (c("own_preship_reject") + c("t_pre")).alias("preship_reject"),
-        c("own_cancelled").alias("cancelled"),
-        c("own_shipped").alias("shipped"),
+        *[c(f"own_{s}").alias(s) for s in ("cancelled", "shipped", "pre_cancelled", "unreachable", "pending")],
     )
-    return _rates(result, ("apply_rate", "ship_rate", "order_ship_rate", "review_conversion"))
+    return with_rates(result.select("order_date", *COUNT_COLUMNS), RATES_12)
 
 
 def product_funnel(fact: DataFrame) -> DataFrame:

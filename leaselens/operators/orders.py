@@ -181,6 +181,15 @@ def first_lines(order_lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- scope and deduplication
 
+def real_orders(latest: DataFrame, renters: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Orders with a mobile, outside internal test campaigns, with their renter, who has a name and is no member of staff."""
+    people = renters.select(F.col("id").alias("user_id"), "true_name", "id_card_num", "mobile")
+    orders = latest.filter(F.col("user_mobile").isNotNull()
+                           & ~F.coalesce(F.col("activity_type") == policy.test_activity_type, F.lit(False)))
+    return orders.join(people, "user_id", "inner").filter(
+        F.col("true_name").isNotNull() & ~F.col("true_name").isin(list(policy.staff_names)))
+
+
 def scope_orders(latest: DataFrame, renters: DataFrame, lines: DataFrame, notes: DataFrame,
                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Keep complete, real orders: a mobile, SKU attributes, a real renter with an id number,
@@ -190,14 +199,8 @@ def scope_orders(latest: DataFrame, renters: DataFrame, lines: DataFrame, notes:
     ``note_summary``); their columns are carried along so later steps do not
     join them again.
     """
-    people = renters.select(F.col("id").alias("user_id"), "true_name", "id_card_num", "mobile")
-    orders = latest.filter(
-        F.col("user_mobile").isNotNull()
-        & ~F.coalesce(F.col("activity_type") == policy.test_activity_type, F.lit(False))
-        & F.col("status").isin(list(policy.valid_statuses)))
-    orders = orders.join(people, "user_id", "inner").filter(
-        F.col("true_name").isNotNull() & ~F.col("true_name").isin(list(policy.staff_names))
-        & F.col("id_card_num").isNotNull())
+    orders = real_orders(latest.filter(F.col("status").isin(list(policy.valid_statuses))), renters, policy)
+    orders = orders.filter(F.col("id_card_num").isNotNull())
     orders = (orders.withColumnRenamed("id", "order_id")
               .join(lines.filter(F.col("has_sku")), "order_id", "inner")
               .join(notes, "order_id", "left")
@@ -210,9 +213,9 @@ def status_priority(status: Column) -> Column:
 
 
 def dedup_person_day(scoped: DataFrame) -> DataFrame:
-    """One order per (name, mobile, id number, order date): unranked statuses win,
+    """One order per renter's name and id number, the order's mobile and its date: unranked statuses win,
     then the higher status priority, then the higher id."""
     prio = status_priority(F.col("status"))
     order = [F.when(prio.isNull(), 1).otherwise(0).desc(), prio.desc_nulls_last(), F.col("id").desc()]
     keyed = scoped.withColumn("order_date", F.to_date("create_time"))
-    return first_per_key(keyed, ["true_name", "mobile", "id_card_num", "order_date"], order)
+    return first_per_key(keyed, ["true_name", "user_mobile", "id_card_num", "order_date"], order)

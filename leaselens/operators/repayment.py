@@ -62,6 +62,16 @@ def first_overdue(late: DataFrame) -> DataFrame:
         F.count_if(over).alias("overdue_periods"))
 
 
+def dated_schedule(instalments: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One row per order and period with its lateness, payment state and discount, and the order's first overdue due date.
+
+    Dealing the rows out by order once serves every step, and a join by order after it.
+    """
+    rows = instalment_status(overdue_days(instalment_dedup(instalments.repartition("order_id")), as_of), as_of)
+    overdue_due = F.when(F.col("is_overdue"), F.to_date("refund_date"))
+    return rows.withColumn("first_overdue_due", F.min(overdue_due).over(Window.partitionBy("order_id")))
+
+
 def contract_snapshot(late: DataFrame) -> DataFrame:
     """One instalment per order: the earliest overdue one, else the earliest one."""
     over = F.coalesce(F.col("is_overdue"), F.lit(False))

@@ -1,4 +1,8 @@
-"""The cleaned order fact: one row per kept order with everything reports group by.
+"""The cleaned order fact, in layers: one row per order with what reports group by.
+
+A report starts from the lowest layer that has its columns, and so reads no more tables than it needs: ``wide`` (every real
+order with its side tables), ``kept`` (one order per person and day), ``decided`` (with risk decision and ownership),
+``enriched`` (with verdicts and review state) and ``fact`` (with transfer and recovery marks).
 
 ``OrderModel`` wires the preparation operators together lazily; nothing runs
 until a report asks for rows.  The fact is one linear pipeline: each side
@@ -54,6 +58,11 @@ class OrderModel:
     def lines(self) -> DataFrame:
         return ops.first_lines(self.t.order_lines)
 
+    @cached_property
+    def transfer_reasons(self) -> DataFrame:
+        """The latest transfer reason of each order."""
+        return latest_per_key(self.t.transfers, ["order_id"], "seq").select("order_id", F.col("reason").alias("transfer_reason"))
+
     @cached_property
     def risk_verdicts(self) -> DataFrame:
         """Risk fields per order with the automatic and pre-shipping verdicts of its trace.
@@ -65,6 +74,21 @@ class OrderModel:
         verdicts = [review.latest_auto_verdicts(self.t.auto_verdicts), review.latest_exam_by_trace(self.t.risk_exams)]
         return left_join_non_null(risk, verdicts, "trace_id")
 
+    # ------------------------------------------------------------ every real order
+    @cached_property
+    def wide(self) -> DataFrame:
+        """Latest version of every real order with its renter, first line, notes, risk decision and transfer.
+
+        Columns of the order itself are unchanged; nothing is dropped as a repeat.  Every side table has one row per order.
+        """
+        orders = ops.real_orders(ops.latest_orders(self.t.rental_orders), self.t.renters, self.policy).withColumnRenamed("id", "order_id")
+        lines = self.lines.select("order_id", "product_name", "sku_attributes", "new_actual_money", "device_model")
+        notes = self.notes.select("order_id", F.col("notes_list").alias("notes"))
+        risk = self.risk.drop("rejected_list").withColumnRenamed("decision_time", "risk_time")
+        for side in (lines, notes, risk, self.transfer_reasons):
+            orders = orders.join(side, "order_id", "left")
+        return orders.withColumns({"order_date": F.to_date("create_time"), "status_label": status_label(F.col("status"))})
+
     # ------------------------------------------------------------ scope and dedup
     @cached_property
     def scoped(self) -> DataFrame:
@@ -75,6 +99,12 @@ class OrderModel:
         """Orders kept by deduplication: one per person and day."""
         return ops.dedup_person_day(self.scoped)
 
+    @cached_property
+    def decided(self) -> DataFrame:
+        """Kept orders with their risk decision and ownership, but without verdicts."""
+        orders = self.kept.withColumnRenamed("id", "order_id").drop("fake_order")
+        return with_ownership(orders.join(self.risk.drop("rejected_list"), "order_id", "left"), self.policy)
+
     # ------------------------------------------------------------ the fact
     def reviewed(self, orders: DataFrame) -> DataFrame:
         """``orders`` with risk fields, verdicts and the review state.
@@ -120,22 +150,26 @@ class OrderModel:
             F.coalesce(status_text(F.col("match").getField("data")) == "1", F.lit(False)).alias("exam_rejected"),
         ).drop("match")
 
-    @cached_property
-    def marked(self) -> DataFrame:
-        """Enriched orders with the transfer exam, the latest transfer reason and the recovery inputs."""
+    def with_transfer_marks(self, orders: DataFrame) -> DataFrame:
+        """``orders`` with the transfer exam and the latest transfer reason, marked as pre-ship, automatic or manual reject."""
         p = self.policy
         exam = self.transfer_exams.select("order_id", "exam_rejected")
-        reason = latest_per_key(self.t.transfers, ["order_id"], "seq").select(
-            "order_id", F.col("reason").alias("transfer_reason"))
-        df = self.enriched.join(exam, "order_id", "left").join(reason, "order_id", "left")
+        df = orders.join(exam, "order_id", "left").join(self.transfer_reasons, "order_id", "left")
         in_transfer = F.col("transferred") & ~F.col("excluded")
         rejected_exam = F.coalesce(F.col("exam_rejected"), F.lit(False))
         auto = F.coalesce(ustrip(F.col("transfer_reason")) == p.auto_transfer_reason, F.lit(False))
-        blank = F.coalesce(F.regexp_replace(F.col("rejected"), r"(?U)\s", "") == "", F.lit(False))
         return df.withColumns({
             "c_pre": in_transfer & rejected_exam,
             "c_auto": in_transfer & ~rejected_exam & auto,
             "c_man": in_transfer & ~rejected_exam & ~auto,
+        })
+
+    @cached_property
+    def marked(self) -> DataFrame:
+        """Enriched orders with transfer marks and the recovery inputs."""
+        p = self.policy
+        blank = F.coalesce(F.regexp_replace(F.col("rejected"), r"(?U)\s", "") == "", F.lit(False))
+        return self.with_transfer_marks(self.enriched).withColumns({
             "_joint": contains_any(F.col("tips"), p.joint_tags),
             "_pre_ship": (F.coalesce(F.col("qvt_risk") == "0", F.col("qvt_risk").isNull())
                           & F.coalesce(F.col("qvt_result") == "1", F.lit(False))),
@@ -170,7 +204,7 @@ class OrderModel:
     @cached_property
     def transfer_classes(self) -> DataFrame:
         """Kept transferred orders with their pre-ship, automatic and manual marks."""
-        return self.fact.filter(F.col("transferred") & ~F.col("excluded"))
+        return self.with_transfer_marks(self.decided.filter(F.col("transferred") & ~F.col("excluded")))
 
     @cached_property
     def recovered_classes(self) -> DataFrame:

@@ -18,10 +18,12 @@ from leaselens.functions import codes, identity
 from leaselens.functions.json import KV_LIST_SCHEMA, first_value, parse_valid, status_text
 from leaselens.functions.numbers import percent_text, ratio
 from leaselens.functions.text import contains_any, device_model, ustrip
+from leaselens.operators import applicants
 from leaselens.operators import funnel as fn
 from leaselens.operators import orders as ops
 from leaselens.operators import review
 from leaselens.operators.ownership import with_ownership
+from leaselens.operators.repayment import instalment_dedup
 from leaselens.operators.rows import first_per_key, latest_per_key
 from leaselens.plans.facts import OrderModel
 from leaselens.sources.tables import Tables
@@ -112,6 +114,26 @@ def business_day_orders(spark: SparkSession, root: str, day: str = "2025-06-04")
             .select(F.col("id").alias("order_id"), "create_time", "channel"))
 
 
+_WIDE = ("order_id", "order_number", "create_time", "order_date", "status", "status_label", "user_id", "user_mobile", "true_name",
+         "id_card_num", "channel", "channel_type_id", "activity_id", "activity_name", "activity_type", "merchant_id", "merchant_name",
+         "order_method", "order_type", "purchase_amount", "all_deposit", "all_rental", "product_name", "sku_attributes",
+         "new_actual_money", "device_model", "notes", "trace_id", "rejected", "result", "tips", "qvt_result", "is_vip",
+         "status_result", "qvt_risk", "risk_time", "transfer_reason")
+
+
+def order_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Every real order with its receivables, renter, first line, notes, risk decision and transfer, for ad-hoc reports."""
+    return model(spark, root).wide.select(*_WIDE)
+
+
+def applicant_history(spark: SparkSession, root: str) -> DataFrame:
+    """What was known about each applicant when an order was placed: earlier orders, frequency limits and overdue rent."""
+    t = Tables(spark, root)
+    people = t.renters.select(F.col("id").alias("user_id"), F.col("id_card_num").alias("person"))
+    orders = ops.latest_orders(t.rental_orders).select(F.col("id").alias("order_id"), "user_id", "create_time")
+    return applicants.applicant_history(orders.join(people, "user_id", "left"), instalment_dedup(t.instalments))
+
+
 def _business_day_bounds(day: str):
     d = dt.date.fromisoformat(day)
     end = dt.datetime.combine(d, dt.time(18, 0))
@@ -140,7 +162,7 @@ def review_state(spark: SparkSession, root: str) -> DataFrame:
 
 def own_orders(spark: SparkSession, root: str) -> DataFrame:
     """Own, transferred, recovered and excluded marks of each kept order."""
-    return model(spark, root).enriched.select("order_id", "excluded", "transferred", "recovered", "is_own")
+    return model(spark, root).decided.select("order_id", "excluded", "transferred", "recovered", "is_own")
 
 
 def asof_risk_exam(spark: SparkSession, root: str) -> DataFrame:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselens.config import FULFILLED_STATUSES
 from leaselens.functions import codes, identity
 from leaselens.functions.numbers import ratio
+from leaselens.operators import delinquency as dq
 from leaselens.operators import funnel as fn
 from leaselens.operators import repayment as rp
-from leaselens.operators.orders import first_lines
+from leaselens.operators.orders import first_lines, latest_orders, note_summary
 from leaselens.plans.queries import model
+from leaselens.session import work_dir
 from leaselens.sources.tables import Tables
 
 AS_OF = rp.DEFAULT_AS_OF
@@ -109,6 +113,43 @@ def merchant_scorecard(spark: SparkSession, root: str, as_of: str = AS_OF) -> Da
                     ratio(c("_over"), c("contracts")).alias("overdue_rate"))
 
 
+_CONTRACT = ("order_id", "order_number", "order_date", "status", "status_label", "merchant_name", "activity_name", "user_id", "true_name",
+             "id_card_num", "mobile", "device_model", "colour", "storage", "go_express_date", "go_express_number",
+             "delivery_detail_address", "all_money", "all_rental", "new_actual_money", "buy_service_product", "buyout_date", "notes",
+             "first_overdue_due", "sort", "instalment_status", "refund_date", "money", "reality_refund_date", "real_pay_money", "pay_type",
+             "days_late", "state", "discount")
+
+
+def contract_wide(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The ledger's long form: one row per fulfilled order and instalment, with contract facts and payments.
+
+    A fulfilled order without instalments keeps one row.
+    """
+    t = Tables(spark, root)
+    orders = latest_orders(t.rental_orders).filter(F.col("status").isin(list(FULFILLED_STATUSES))).withColumnRenamed("id", "order_id")
+    people = t.renters.select(F.col("id").alias("user_id"), "true_name", "id_card_num", "mobile")
+    lines = first_lines(t.order_lines).select("order_id", "device_model", "colour", "storage", "new_actual_money")
+    notes = note_summary(t.order_notes).select("order_id", F.col("notes_list").alias("notes"))
+    pay = rp.order_pay_type(t.order_payments).withColumnRenamed("order_pay_type", "pay_type")
+    schedule = rp.dated_schedule(t.instalments, as_of).withColumnRenamed("status", "instalment_status")
+    facts = orders.join(people, "user_id", "left").withColumns({
+        "order_date": F.to_date("create_time"), "status_label": codes.status_label(F.col("status")),
+        "buyout_date": codes.buyout_date(F.col("has_actual"), F.col("update_time"))})
+    for side in (lines, notes, pay, schedule):
+        facts = facts.join(side, "order_id", "left")
+    return facts.select(*_CONTRACT)
+
+
+def delinquency_roll(spark: SparkSession, root: str, as_of: str = AS_OF, book: str | None = None) -> DataFrame:
+    """How contracts move between lateness buckets from one month end to the next, from a stored month-end book.
+
+    The book (a row per contract and month end) is written to the new folder ``book``, by default one in the session's shared work folder.
+    """
+    book = book or work_dir(spark, "month-end-book")
+    dq.month_end_book(_schedule(spark, root), dt.date.fromisoformat(as_of[:10])).write.parquet(book)
+    return dq.roll_rates(spark.read.parquet(book))
+
+
 def contract_ledger(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """One row per fulfilled order: contract facts, its representative instalment and the wide ledger."""
     m = model(spark, root)

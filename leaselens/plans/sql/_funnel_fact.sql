@@ -55,7 +55,7 @@ scoped as (
 ), kept as (
   select * exclude (rn, prio) from (
     select *, row_number() over (
-      partition by true_name, mobile, id_card_num, cast(create_time as date)
+      partition by true_name, user_mobile, id_card_num, cast(create_time as date)
       order by case when prio is null then 1 else 0 end desc, prio desc nulls last, id desc) as rn
     from (select *, case status when 13 then 1 when 1 then 2 when 10 then 3 when 12 then 4 when 2 then 5
                      when 3 then 6 when 4 then 7 when 8 then 8 end as prio from scoped)) where rn = 1

@@ -117,16 +117,8 @@ def weekly_deposit_free(spark: SparkSession, root: str) -> DataFrame:
                .groupBy("order_date").agg(F.count(F.lit(1)).alias("insured")))
     daily = daily.join(insured, "order_date", "left").fillna(0, subset=["insured"])
     w = pr.complete_weeks(daily, list(fn.COUNT_COLUMNS) + ["r_ship", "insured"])
-    c = F.col
-    return w.select("week_end",
-                    ratio(c("pre_blocked"), c("orders")).alias("block_rate"),
-                    ratio(c("applied"), c("orders")).alias("apply_rate"),
-                    ratio(c("auto_reject"), c("applied")).alias("auto_reject_rate"),
-                    ratio(c("shipped"), c("applied")).alias("ship_rate"),
-                    ratio(c("shipped"), c("orders")).alias("order_ship_rate"),
-                    ratio(c("shipped"), c("auto_pass")).alias("review_conversion"),
-                    ratio(c("shipped") + c("r_ship"), c("applied")).alias("ship_rate_with_recovered"),
-                    ratio(c("insured"), c("shipped")).alias("insurance_rate"))
+    rates = [r for r in fn.RATES_14 if r not in ("pre_cancel_rate", "recovered_uplift")]
+    return fn.with_rates(w, rates).select("week_end", *rates, ratio(F.col("insured"), F.col("shipped")).alias("insurance_rate"))
 
 
 _RATIO_BASE = {"pre_blocked": "orders", "pre_cancelled": "orders", "applied": "orders"}
