@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from leaselens.llm.components import connected_components, cut_lineage
+from leaselens.llm.repeats import text_digest
 from leaselens.llm.rows import annotate
 from leaselens.llm.words import mix, word_hashes
 
@@ -196,11 +197,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
     One row per document: ``key``, ``n_shingles``, ``component_id`` (smallest key among all documents that links
-    lead to) and ``kept`` (whether that is its own).  Words are compared without regard to the case of A-Z.
+    lead to), ``kept`` (whether that is its own), ``group_id`` (names the component; NULL for texts that are linked with
+    nothing because they are blank) and ``digest`` (MD5 of the text, to tell rows of one key apart).  Words are compared without regard to the case of A-Z.
     A NULL or blank text has no shingles and is linked with nothing.  A NULL key counts as larger than any other,
     so such a document is only kept where no other of its component has a key.
     """
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), text_digest(text).alias("digest"))
     rows = cut_lineage(annotate(texts, "text", lambda: _signatures(shingle_words, band_count(percent)), [
         StructField("n", LongType()), StructField("x", BinaryType()), StructField("bands", ArrayType(LongType()))]).drop("text"))
     sets = rows.where("x is not null").groupBy("x").agg(F.min("key").alias("key"), F.first("bands").alias("bands"))
@@ -217,4 +219,4 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     component = F.when(F.col("root").isNull(), F.col("key")).otherwise(F.col("low"))
     return labelled.join(smallest, "root", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"),
-        F.col("key").eqNullSafe(component).alias("kept"))
+        F.col("key").eqNullSafe(component).alias("kept"), F.col("root").alias("group_id"), "digest")

@@ -44,7 +44,7 @@ def repeated_strings_removed(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates (similarity of 0.85 or more) of each document, and the one to keep."""
-    return near_duplicates(documents(spark, root), percent=85)
+    return near_duplicates(documents(spark, root), percent=85).drop("group_id", "digest")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,29 @@ def test_pipeline(spark, tmp_path):
     assert packed.where("doc_id = 1 and piece = 0").count() == 1
 
 
+def test_stages_keep_every_other_column(spark, tmp_path):
+    """Columns with the names that operators use themselves, on texts made up here."""
+    names = ["row", "kept", "k", "kept_id", "digest", "others", "low", "spans", "n_bytes", "lang_pred", "score", "found", "key"]
+    text = "the quick brown fox and the lazy dog went over the hill to see what the other animals were doing there at noon"
+    rows = [(i, f"{text} number {'x' * i}", "en", *([str(i)] * len(names))) for i in range(3)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, {', '.join(f'`{n}` string' for n in names)}")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns
+        found = left.collect()
+        assert found and all(r[3:] == (str(r.doc_id),) * len(names) for r in found), name
+
+
+def test_near_duplicates_under_a_shared_id(spark, tmp_path):
+    words = [f"word{i}" for i in range(60)]
+    other = " ".join(f"other{i}" for i in range(60))
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:-1], "end"])), (2, other), (3, other + " more"), (3, "a b c"), (4, ""), (4, ""), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.text) for r in left if r.text) == [(1, rows[0][1]), (2, other), (3, "a b c")]
+    assert sorted(r.doc_id for r in left if not r.text) == [4, 5]
+
+
 def test_documents_without_named_languages_stay(spark, tmp_path):
     rows = [(1, "plain words", None), (2, "短い文", None), (3, "123 456", None), (4, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
