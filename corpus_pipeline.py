@@ -13,17 +13,25 @@ from leaselens.llm.language import UNDETERMINED, fit_language_model, identify_la
 from leaselens.llm.near_duplicates import near_duplicates
 from leaselens.llm.packing import pack
 from leaselens.llm.queries import documents, learn_secrets
+from leaselens.llm.repeats import text_digest
 from leaselens.llm.secret_scan import redact_secrets
 from leaselens.llm.suffix_dedup import remove_repeated_strings
 from leaselens.llm.tokens import vocabulary_path
 from leaselens.session import work_dir
 
 
-def _with_text(docs: DataFrame, like: DataFrame) -> DataFrame:
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, and all other columns in ``others``, where their names clash with none that an operator adds."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", (F.struct(*others) if others else F.lit(None)).alias("others"))
+
+
+def _unpacked(packed: DataFrame, like: DataFrame) -> DataFrame:
     """The columns of ``like``, with ``n_chars`` counted anew where there is one."""
+    fresh = {"doc_id": F.col("doc_id"), "text": F.col("text")}
     if "n_chars" in like.columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast(like.schema["n_chars"].dataType))
-    return docs.select(*[f"`{c}`" for c in like.columns])
+        fresh["n_chars"] = F.length("text").cast(like.schema["n_chars"].dataType)
+    return packed.select(*[fresh.get(c, F.col("others")[c]).alias(c) for c in like.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,26 +42,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = identify_language(docs.select("*", F.struct("*").alias("row")), model)
-    return named.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)).select("row.*")
+    named = identify_language(_packed(docs), model)
+    return _unpacked(named.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates; of repeated rows, one."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return rows.withColumn("digest", F.md5("text")).dropDuplicates(["doc_id", "digest"]).drop("digest")
+    """Keep the document with the smallest id of each group of near-duplicates; of repeated rows, one.
+
+    If several texts of a group share that id, the one with the smallest digest stays.
+    """
+    alone = F.concat_ws("/", "doc_id", F.hex("digest"))
+    kept = (near_duplicates(docs).where("kept").groupBy(F.coalesce(F.hex("group_id"), alone).alias("g"))
+            .agg(F.min(F.struct("digest", "doc_id")).alias("one")).select(F.col("one.doc_id").alias("kept_id"), F.col("one.digest").alias("kept_digest")))
+    rows = _packed(docs).withColumn("digest", text_digest("text"))
+    same = rows["doc_id"].eqNullSafe(kept["kept_id"]) & (rows["digest"] == kept["kept_digest"])
+    return _unpacked(rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "digest"]), docs)
 
 
 def remove_shared_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut out strings of 200 bytes that occur more than once; documents of which nothing is left go."""
-    left = remove_repeated_strings(docs).where("kept != ''")
-    return _with_text(left.withColumnRenamed("kept", "text"), docs)
+    left = remove_repeated_strings(_packed(docs)).where("kept != ''")
+    return _unpacked(left.withColumnRenamed("kept", "text"), docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets by a mask."""
-    return _with_text(redact_secrets(docs, learn_secrets(docs)), docs)
+    return _unpacked(redact_secrets(_packed(docs), learn_secrets(docs)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
