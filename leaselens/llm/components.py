@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaselens.session import checkpoint_root
-
-
-def cut_lineage(frame: DataFrame) -> DataFrame:
-    """``frame`` computed once and kept in the session's shared checkpoint folder."""
-    context = frame.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(frame.sparkSession))
-    return frame.checkpoint()
+from leaselens.session import cut_lineage
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:

@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from leaselens.llm.components import connected_components, cut_lineage
+from leaselens.llm.components import connected_components
 from leaselens.llm.repeats import text_digest
 from leaselens.llm.rows import annotate
 from leaselens.llm.words import mix, word_hashes
+from leaselens.session import cut_lineage
 
 HASHES_PER_BAND = 4
 #: Up to this size, all members of a group are compared in one task.

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from leaselens.llm.components import cut_lineage
 from leaselens.llm.rows import annotate, slices
+from leaselens.session import cut_lineage
 
 _WORD_BYTES = (digits + ascii_lowercase).encode() + bytes(range(128, 256))
 #: Maps A-Z to a-z and every ASCII character but letters and digits to a space.

@@ -22,8 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaselens.llm.components import cut_lineage
 from leaselens.llm.rows import slices
+from leaselens.session import cut_lineage
 
 #: Letters of a word once A-Z are lower-cased.
 LETTERS = "a-zÀ-ÿ"

@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaselens.llm.components import connected_components, cut_lineage
+from leaselens.llm.components import connected_components
 from leaselens.operators.joins import left_join_non_null
+from leaselens.session import cut_lineage
 
 
 class Rule(NamedTuple):
