@@ -44,7 +44,7 @@ def psi(expected: DataFrame, actual: DataFrame, feature: str = "feature", bucket
 def psi_against_baseline(sample: DataFrame, period: str, baseline, bucket: str = "bucket") -> DataFrame:
     """PSI of every period's bucket shares against the shares of the ``baseline`` period."""
     shares = bucket_shares(sample, [period], bucket)
-    base = shares.filter(F.col(period) == F.lit(baseline)).select(bucket, "share")
+    base = shares.filter(F.col(period) == baseline).select(bucket, "share")
     terms = psi_terms(base, shares, [bucket])
     sums = terms.groupBy(period).agg(F.sum("term").alias("psi"))
     periods = sample.groupBy(period).agg(F.count(F.lit(1)).alias("rows"))

@@ -25,8 +25,11 @@ def _ci(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def stage_counts(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Raw counts per group: totals over all orders, own-order stages, transfer and recovery classes."""
+def raw_stage_counts(fact: DataFrame, keys: Sequence[str], more: Sequence[Column] = ()) -> DataFrame:
+    """Counts per group that can be summed further: totals over all orders, own-order stages, transfer and recovery classes.
+
+    ``more`` adds aggregates of the same pass.
+    """
     own = F.col("is_own")
     aggs = [
         F.count(F.lit(1)).alias("orders"),
@@ -37,7 +40,11 @@ def stage_counts(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     ]
     aggs += [_ci(own & F.col(f"f_{s}")).alias(f"own_{s}") for s in STAGES]
     aggs += [_ci(F.col(c)).alias(c[2:]) for c in ("c_pre", "c_auto", "c_man", "c_r_auto", "c_r_pre", "c_r_ship")]
-    counts = fact.groupBy(*keys).agg(*aggs)
+    return fact.groupBy(*keys).agg(*aggs, *more)
+
+
+def with_transfer_rule(counts: DataFrame) -> DataFrame:
+    """Stage counts of final groups from their raw counts."""
     # A group whose transferred orders were all exam-rejected has no transfer row, so its t_pre is 0.
     return (counts.withColumnRenamed("pre", "t_pre_raw").withColumnRenamed("auto", "t_auto")
             .withColumnRenamed("man", "t_man").withColumnRenamed("r_auto", "r_auto")
@@ -45,6 +52,11 @@ def stage_counts(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
                         .otherwise(F.lit(0).cast("long"))))
 
 
+def stage_counts(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stage counts per group."""
+    return with_transfer_rule(raw_stage_counts(fact, keys))
+
+
 def with_rates(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Append the named rates of a frame of stage counts; NULL where the base is zero."""
     c = F.col
@@ -85,7 +97,12 @@ def funnel(fact: DataFrame, keys: Sequence[str], variant: str = "current") -> Da
     inclusive attribution with own-order shipments.  Groups without an own
     order are absent.
     """
-    k = stage_counts(fact.filter(~F.col("excluded")), keys).filter(F.col("own_orders") > 0)
+    return funnel_of_counts(stage_counts(fact.filter(~F.col("excluded")), keys), keys, variant)
+
+
+def funnel_of_counts(counts: DataFrame, keys: Sequence[str], variant: str = "current") -> DataFrame:
+    """The funnel from stage counts per group; ``keys`` names all other columns to keep."""
+    k = counts.filter(F.col("own_orders") > 0)
     c = F.col
     out = {
         "orders": c("orders"), "applied": c("applied"), "pre_blocked": c("pre_blocked"),
@@ -161,8 +178,8 @@ def product_funnel(fact: DataFrame) -> DataFrame:
                     ratio(c("shipped"), c("orders")).alias("order_ship_rate"))
 
 
-def merchant_counts(fact: DataFrame, keys: Sequence[str] = ("merchant", "order_date")) -> DataFrame:
-    """Per merchant group over all of its kept orders, with no transfer adjustment."""
+def merchant_counts(fact: DataFrame, keys: Sequence[str] = ("merchant", "order_date"), more: Sequence[Column] = ()) -> DataFrame:
+    """Per merchant group over all of its kept orders, with no transfer adjustment; ``more`` adds aggregates of the same pass."""
     return fact.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("orders"),
         _ci(F.col("f_applied")).alias("applied"),
@@ -172,6 +189,7 @@ def merchant_counts(fact: DataFrame, keys: Sequence[str] = ("merchant", "order_d
         _ci(F.col("f_manual_reject")).alias("manual_reject"),
         _ci(F.col("f_cancelled")).alias("cancelled"),
         _ci(F.col("f_shipped")).alias("shipped"),
+        *more,
     )
 
 

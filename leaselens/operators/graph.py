@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leaselens.session import cut_lineage
+
 
 def normalise(col):
     return F.upper(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
@@ -26,7 +28,7 @@ def components(memberships: DataFrame, nodes: DataFrame, checkpoint: bool = True
     """
     edges = memberships.filter(F.col("key").isNotNull()).select("id", "key").distinct()
     if checkpoint:
-        edges = edges.checkpoint()
+        edges = cut_lineage(edges)
     labels = edges.groupBy("id").agg(F.min("id").alias("label"))
     while True:
         key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
@@ -35,7 +37,7 @@ def components(memberships: DataFrame, nodes: DataFrame, checkpoint: bool = True
                    .select("id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
                            (F.col("proposed") < F.col("label")).alias("_changed")))
         if checkpoint:
-            updated = updated.checkpoint()
+            updated = cut_lineage(updated)
         changed = updated.filter(F.col("_changed")).limit(1).count()
         labels = updated.select("id", "label")
         if not changed:

@@ -56,10 +56,10 @@ def full_weeks(daily_dates: DataFrame, date_col: str = "order_date", end=7) -> D
             .agg(F.count(F.lit(1)).alias("_days")).filter(F.col("_days") == 7).select("week_end"))
 
 
-def date_spine(daily: DataFrame, series: str, as_of: dt.date, value: str = "orders",
+def date_spine(daily: DataFrame, series: str, as_of: dt.date | Column, value: str = "orders",
                date_col: str = "order_date", pad_days: int = 16) -> DataFrame:
     """One row per series and date from min(first date, as_of - pad + 1) to ``as_of``; gaps are 0."""
-    as_of_lit = F.lit(as_of)
+    as_of_lit = as_of if isinstance(as_of, Column) else F.lit(as_of)
     starts = daily.groupBy(series).agg(F.min(date_col).alias("_first"))
     spine = starts.select(series, F.explode(F.sequence(
         F.least(F.col("_first"), F.date_sub(as_of_lit, pad_days - 1)), as_of_lit)).alias(date_col))

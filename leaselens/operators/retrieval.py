@@ -1,7 +1,6 @@
 """Batch retrieval: Okapi BM25, exact cosine top-k, rank fusion and reranking.
 
-The inverted index is an exploded posting table joined to the query terms on
-the term, so work grows with postings that share a term with some query.
+Keyword search scores blocks of documents inside tasks and shuffles only the best of each task.
 Exact cosine search compares vectors block against block: vectors are hashed
 into blocks, every (query block, candidate block) pair is one task computing
 a dense similarity matrix with NumPy, and each task emits only its top k per
@@ -10,6 +9,7 @@ query, so no task ever holds all pairs and no pair is materialised as a row.
 
 from __future__ import annotations
 
+import functools
 import math
 from typing import Callable, Iterator, Optional
 
@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leaselens.operators.keyword_search import DECIMALS, QueryBlock, best_documents
+from leaselens.session import cut_lineage
 
 # Runs of letters or digits, with every Han ideograph its own token.
 TOKEN_PATTERN = r"[\p{L}\p{Nd}&&[^\p{IsHan}]]+|\p{IsHan}"
@@ -36,51 +38,43 @@ def top_k(df: DataFrame, part: str, score: str, tie: str, k: int, rank: str = "r
 
 # ------------------------------------------------------------------ BM25
 
-def bm25_index(corpus: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Postings (term, doc_id, doc_len, tf) of a corpus, built in one pass over the text."""
-    toks = corpus.select(F.col(id_col).alias("doc_id"), tokens(F.col(text_col)).alias("_t"))
-    return (toks.select("doc_id", F.size("_t").alias("doc_len"), F.explode("_t").alias("term"))
-            .groupBy("term", "doc_id", "doc_len").agg(F.count(F.lit(1)).alias("tf")))
+def _query_block(terms: DataFrame) -> QueryBlock:
+    """The queries of one block in the driver, from ``query_id``, ``term``, ``qtf`` and ``idf``."""
+    rows = terms.toPandas()
+    ids, terms_found = np.unique(rows["query_id"]), sorted(set(rows["term"]))
+    column = {t: i for i, t in enumerate(terms_found)}
+    columns = rows["term"].map(column).to_numpy(dtype=np.int64)
+    counts, idf = np.zeros((len(ids), len(terms_found)), np.int32), np.zeros(len(terms_found))
+    counts[np.searchsorted(ids, rows["query_id"]), columns] = rows["qtf"]
+    idf[columns] = rows["idf"]
+    return QueryBlock(ids.astype(np.int64), terms_found, counts, idf)
 
 
-def bm25_topk(corpus: DataFrame, queries: DataFrame, k: int = 20, k1: float = 1.5, b: float = 0.75,
-              epsilon: float = 0.25, query_id: str = "item_id", query_text: str = "text",
-              checkpoint: bool = True) -> DataFrame:
+def bm25_topk(corpus: DataFrame, queries: DataFrame, k: int = 20, k1: float = 1.5, b: float = 0.75, epsilon: float = 0.25,
+              query_id: str = "item_id", query_text: str = "text", query_rows: int = 256, partitions: int | None = None) -> DataFrame:
     """Top-``k`` documents per query by Okapi BM25 among documents sharing a token with it.
 
-    Documents are tokenised once (checkpointed to the shared folder when
-    ``checkpoint``).  Document frequencies come from each document's distinct
-    terms, a count per term that combines map-side; term frequencies are
-    built only for terms some query contains, so the (term, document)
-    aggregate never sees the rest of the vocabulary.  A negative idf is
-    replaced by ``epsilon`` times the mean idf of all corpus terms.  Scores
-    are ranked after rounding to 9 decimals, ties by smaller doc_id.
+    Documents are tokenised once.  Document frequencies count each document's distinct terms, combined map-side.  A negative
+    idf is replaced by ``epsilon`` times the mean idf of all corpus terms.  The documents are then searched in blocks
+    (``keyword_search``) for ``query_rows`` queries at a time.  Scores are ranked after rounding to 9 decimals, ties by
+    smaller doc_id.  ``partitions`` spreads a corpus that is stored in few large pieces over more tasks first.
     """
-    docs = corpus.select(F.col("doc_id"), tokens(F.col("text")).alias("_t"))
-    if checkpoint:
-        docs = docs.checkpoint()
-    stats = docs.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("_t")).alias("total")).first()
+    spread = corpus.select("doc_id", "text")
+    spread = spread.repartition(partitions) if partitions else spread
+    docs = cut_lineage(spread.select("doc_id", tokens(F.col("text")).alias("tokens")))
+    stats = docs.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("tokens")).alias("total")).first()
     n_docs, total = stats["n"], stats["total"] or 0
     raw_idf = F.log((F.lit(float(n_docs)) - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    doc_freq = docs.select(F.explode(F.array_distinct("_t")).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("n"))
+    doc_freq = cut_lineage(docs.select(F.explode(F.array_distinct("tokens")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n")))
     mean_idf = doc_freq.agg(F.avg(raw_idf)).first()[0] or 0.0
-    mean_len = (total / n_docs) if n_docs else 1.0
-    qterms = (queries.select(F.col(query_id).alias("query_id"), F.explode(tokens(F.col(query_text))).alias("term"))
-              .groupBy("query_id", "term").agg(F.count(F.lit(1)).alias("qtf")))
-    vocab = qterms.select("term").distinct()
-    idf = doc_freq.join(vocab, "term", "left_semi").select(
-        "term", F.when(raw_idf < 0, F.lit(epsilon * mean_idf)).otherwise(raw_idf).alias("idf"))
-    postings = (docs.select("doc_id", F.size("_t").alias("doc_len"), F.explode("_t").alias("term"))
-                .join(vocab, "term", "left_semi")
-                .groupBy("term", "doc_id", "doc_len").agg(F.count(F.lit(1)).alias("tf")))
-    norm = F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("doc_len") / F.lit(float(mean_len or 1.0)))
-    contrib = (F.col("qtf") * F.col("idf") * F.col("tf") * F.lit(k1 + 1) / (F.col("tf") + norm))
-    scored = (qterms.join(idf, "term").join(postings, "term")
-              .groupBy("query_id", "doc_id").agg(F.sum(contrib).alias("score"))
-              .withColumn("_key", F.round("score", 9)))
-    return top_k(scored, "query_id", "_key", "doc_id", k).select("query_id", F.col("rank").cast("int"), "doc_id",
-                                                                 "score")
+    idf = doc_freq.select("term", F.when(raw_idf < 0, F.lit(epsilon * mean_idf)).otherwise(raw_idf).alias("idf"))
+    blocks = max(1, math.ceil(queries.count() / query_rows))
+    terms = cut_lineage(queries.select(F.col(query_id).alias("query_id"), F.explode(tokens(F.col(query_text))).alias("term"))
+                        .groupBy("query_id", "term").agg(F.count(F.lit(1)).alias("qtf")).join(idf, "term"))
+    of_block = lambda n: terms.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == n)
+    found = [best_documents(docs, _query_block(of_block(n)), total / n_docs if total else 1.0, k, k1, b) for n in range(blocks)]
+    ranked = functools.reduce(DataFrame.union, found).withColumn("_key", F.round("score", DECIMALS))
+    return top_k(ranked, "query_id", "_key", "doc_id", k).select("query_id", F.col("rank").cast("int"), "doc_id", "score")
 
 
 # ------------------------------------------------------------------ exact cosine top-k

@@ -196,6 +196,13 @@ class OrderModel:
         """Kept orders with transfer and recovery marks: the input of the current funnel."""
         return self._with_recovery(current=True)
 
+    def stored(self, folder: str) -> OrderModel:
+        """This model with its fact worked out once and kept in the new folder ``folder``, for jobs with several reports."""
+        self.fact.write.parquet(folder)
+        kept = OrderModel(self.t, self.policy)
+        kept.fact = kept.enriched = self.t.spark.read.parquet(folder)
+        return kept
+
     @cached_property
     def inclusive_fact(self) -> DataFrame:
         """Kept orders marked for the inclusive and legacy funnels (base recovery tags)."""

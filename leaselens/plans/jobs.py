@@ -19,7 +19,7 @@ from leaselens.operators import repayment as rp
 from leaselens.operators.orders import first_lines, latest_orders
 from leaselens.operators.rows import first_per_key
 from leaselens.plans import queries as q
-from leaselens.plans.weekly import weekly_margin
+from leaselens.plans.weekly import margin_by_week
 from leaselens.session import work_dir
 from leaselens.sinks import reports, tables as table_sink
 from leaselens.sources.raw_load import load_raw_extracts
@@ -66,8 +66,9 @@ def weekly_report_job(spark: SparkSession, root: str, out: str | None = None, ru
     out = out or work_dir(spark, "weekly_report_job")
     run_date = run_date or dt.date.today().isoformat()
     start = F.lit(dt.date.fromisoformat(start_date))
-    daily = q.channel_traffic_funnel(spark, root, channel).filter(F.col("order_date") >= start)
-    margin = weekly_margin(spark, root).filter(F.col("week_end") >= F.date_add(start, 6))
+    orders = q.model(spark, root).stored(work_dir(spark, "order-fact"))
+    daily = q.traffic_funnel(orders, channel).filter(F.col("order_date") >= start)
+    margin = margin_by_week(orders).filter(F.col("week_end") >= F.date_add(start, 6))
     written = []
     for name, frame in (("daily_channel_funnel", daily),
                         ("weekly_margin_jd", margin.filter(F.col("segment") == "jd")),

@@ -229,19 +229,21 @@ def merchant_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_traffic_funnel(spark: SparkSession, root: str, channel: str = "京东渠道") -> DataFrame:
     """One channel's daily funnel with visitor traffic."""
-    m = model(spark, root)
-    rows = fn.funnel(m.fact, ["order_date", "channel"], "current").filter(F.col("channel") == channel)
+    return traffic_funnel(model(spark, root), channel)
+
+
+def traffic_funnel(m: OrderModel, channel: str) -> DataFrame:
+    """Orders are counted once, by day and scene; visitors join the counts, which are then summed by day."""
     traffic = (m.t.channel_traffic.dropDuplicates(["scene", "day"])
                .select("scene", F.to_date("day").alias("order_date"),
                        F.when(F.col("uv_count") == 0, F.col("new_uv_count")).otherwise(F.col("uv_count")).alias("uv")))
-    orders = (m.enriched.filter(~F.col("excluded") & (F.col("channel") == channel))
-              .select("order_id", "order_date", "scene")
-              .join(traffic, ["scene", "order_date"], "left"))
-    per_day = orders.groupBy("order_date").agg(F.count("uv").alias("uv"))
-    per_scene = (orders.filter(F.col("uv").isNotNull()).select("order_date", "scene", "uv").distinct()
-                 .groupBy("order_date").agg(F.sum("uv").alias("uv_total")))
-    return (rows.select("order_date", "orders", "applied", "shipped", "ship_rate")
-            .join(per_day, "order_date", "left").join(per_scene, "order_date", "left"))
+    groups = ["order_date", "channel", "scene"]
+    counts = fn.raw_stage_counts(m.fact.filter(~F.col("excluded") & (F.col("channel") == channel)), groups)
+    visited = F.when(F.col("uv").isNotNull(), F.col("orders")).otherwise(0)
+    daily = counts.join(traffic, ["scene", "order_date"], "left").groupBy("order_date").agg(
+        *[F.sum(c).alias(c) for c in counts.columns if c not in groups], F.sum(visited).alias("visited"), F.sum("uv").alias("uv_total"))
+    rows = fn.funnel_of_counts(fn.with_transfer_rule(daily), ["order_date", "visited", "uv_total"])
+    return rows.select("order_date", "orders", "applied", "shipped", "ship_rate", F.col("visited").alias("uv"), "uv_total")
 
 
 def model_summary(spark: SparkSession, root: str, channel: str = "京东渠道",

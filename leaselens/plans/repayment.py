@@ -97,14 +97,8 @@ def overdue_by_vintage(spark: SparkSession, root: str, as_of: str = AS_OF) -> Da
 def merchant_scorecard(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Per merchant over the whole period: volumes, application, shipment and overdue rates."""
     m = model(spark, root)
-    totals = fn.merchant_counts(m.enriched, ["merchant"])
-    per_order = _order_overdue(spark, root, as_of)
-    contracts = (m.enriched.select("order_id", "merchant").join(per_order, "order_id")
-                 .groupBy("merchant").agg(F.count(F.lit(1)).alias("contracts"),
-                                          F.count_if("any_overdue").alias("_over")))
-    # NULL-safe on the merchant, so orders without a merchant name keep their contracts.
-    g = (totals.join(contracts, totals["merchant"].eqNullSafe(contracts["merchant"]), "left")
-         .select(totals["*"], "contracts", "_over").fillna(0, subset=["contracts", "_over"]))
+    orders = m.enriched.join(_order_overdue(spark, root, as_of), "order_id", "left")
+    g = fn.merchant_counts(orders, ["merchant"], [F.count("any_overdue").alias("contracts"), F.count_if("any_overdue").alias("_over")])
     c = F.col
     return g.select(c("merchant").alias("merchant_name"), "orders", "applied", "shipped",
                     ratio(c("applied"), c("orders")).alias("apply_rate"),

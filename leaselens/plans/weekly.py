@@ -12,6 +12,7 @@ from leaselens.operators import funnel as fn
 from leaselens.operators import periods as pr
 from leaselens.operators import rules as rl
 from leaselens.operators.orders import latest_orders
+from leaselens.plans.facts import OrderModel
 from leaselens.plans.queries import model, review_exempt_daily
 from leaselens.plans.risk import pre_reject_hits
 from leaselens.sources.tables import Tables
@@ -23,14 +24,10 @@ def _daily_orders_per_channel(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("id").alias("orders"))
 
 
-def _last_date(df: DataFrame, col: str = "order_date") -> dt.date:
-    return df.agg(F.max(col)).first()[0]
-
-
 def date_spine(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Gap-filled daily order counts per channel up to ``as_of`` (default: the last order date)."""
     daily = _daily_orders_per_channel(spark, root).filter(F.col("channel").isNotNull())
-    end = dt.date.fromisoformat(as_of) if as_of else _last_date(daily)
+    end = dt.date.fromisoformat(as_of) if as_of else daily.agg(F.max("order_date")).scalar()
     return pr.date_spine(daily, "channel", end).select("channel", "order_date", "orders")
 
 
@@ -110,13 +107,10 @@ def weekly_review_exempt(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_deposit_free(spark: SparkSession, root: str) -> DataFrame:
     """Weekly funnel rates from summed daily counts, with screen-insurance take-up."""
-    m = model(spark, root)
-    daily = _daily_funnel(spark, root)
-    insured = (m.enriched.filter(~F.col("excluded") & F.col("is_own") & F.col("f_shipped")
-                                 & (F.col("buy_service_product") == 1))
-               .groupBy("order_date").agg(F.count(F.lit(1)).alias("insured")))
-    daily = daily.join(insured, "order_date", "left").fillna(0, subset=["insured"])
-    w = pr.complete_weeks(daily, list(fn.COUNT_COLUMNS) + ["r_ship", "insured"])
+    insured = F.count_if(F.col("is_own") & F.col("f_shipped") & (F.col("buy_service_product") == 1)).alias("insured")
+    counts = fn.raw_stage_counts(model(spark, root).fact.filter(~F.col("excluded")), ["order_date", "channel"], [insured])
+    rows = fn.funnel_of_counts(fn.with_transfer_rule(counts), ["order_date", "channel", "insured"])
+    w = pr.complete_weeks(rows, list(fn.COUNT_COLUMNS) + ["r_ship", "insured"])
     rates = [r for r in fn.RATES_14 if r not in ("pre_cancel_rate", "recovered_uplift")]
     return fn.with_rates(w, rates).select("week_end", *rates, ratio(F.col("insured"), F.col("shipped")).alias("insurance_rate"))
 
@@ -143,25 +137,15 @@ def weekly_merchant(spark: SparkSession, root: str) -> DataFrame:
     """Weekly funnel per merchant over weeks wholly inside the order period, gaps counted as 0."""
     m = model(spark, root)
     daily = fn.merchant_counts(m.enriched)
-    bounds = m.enriched.agg(F.min("order_date").alias("a"), F.max("order_date").alias("b")).first()
-    first, last = bounds["a"], bounds["b"]
-    if first is None:
-        first = last = dt.date(1970, 1, 1)
-    # Weeks wholly inside [first, last]: from the first Monday on or after ``first``
-    # to the last Sunday on or before ``last``.
-    first_monday = first + dt.timedelta(days=(7 - first.weekday()) % 7)
-    first_end = first_monday + dt.timedelta(days=6)
-    last_end = last - dt.timedelta(days=(last.weekday() + 1) % 7)
+    # Weeks wholly inside the period of the orders: the first one starts on its first day or later, the last one ends on its last day or before.
+    first_end = m.kept.agg(pr.week_end(F.date_add(F.min("order_date"), 6))).scalar()
+    last_end = m.kept.agg(F.date_sub(pr.week_end(F.date_add(F.max("order_date"), 1)), 7)).scalar()
     measures = ("orders", "applied", "pre_blocked", "pre_cancelled", "auto_reject", "manual_reject", "cancelled",
                 "shipped")
     weekly = (daily.withColumn("week_end", pr.week_end(F.col("order_date")))
               .groupBy("merchant", "week_end").agg(*[F.sum(x).alias(x) for x in measures]))
-    if first_end > last_end:
-        grid = daily.select("merchant").distinct().withColumn("week_end", F.lit(None).cast("date")).limit(0)
-    else:
-        grid = daily.select("merchant").distinct().select(
-            "merchant", F.explode(F.sequence(F.lit(first_end), F.lit(last_end), F.expr("INTERVAL 7 DAYS")))
-            .alias("week_end"))
+    ends = F.when(first_end <= last_end, F.sequence(first_end, last_end, F.expr("INTERVAL 7 DAYS")))
+    grid = daily.select("merchant").distinct().select("merchant", F.explode(ends).alias("week_end"))
     # NULL-safe on the merchant, so orders without a merchant name keep their counts.
     on = grid["merchant"].eqNullSafe(weekly["merchant"]) & (grid["week_end"] == weekly["week_end"])
     g = (grid.join(weekly, on, "left").select(grid["merchant"], grid["week_end"], *[weekly[x] for x in measures])
@@ -179,7 +163,10 @@ def weekly_merchant(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_margin(spark: SparkSession, root: str) -> DataFrame:
     """Weekly buyout margin and rent-to-deposit ratio of shipped own orders, per segment."""
-    m = model(spark, root)
+    return margin_by_week(model(spark, root))
+
+
+def margin_by_week(m: OrderModel) -> DataFrame:
     f = m.enriched.filter(F.col("is_own") & F.col("f_shipped") & (F.col("purchase_amount") > 0))
     segs = F.array_compact(F.array(F.when(F.col("channel") == m.policy.jd_channel, F.lit("jd")),
                                    F.when(F.col("order_type") == "ZFB_ORDER", F.lit("zfb"))))

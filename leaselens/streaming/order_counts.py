@@ -1,9 +1,8 @@
 """Daily order and shipped counts per channel, kept current as versions stream in.
 
-Each batch stores by how much it changed the counts: its orders as they are after the batch, less the same orders as
-they were before it.  Both follow from the log of versions up to that batch, so a batch that is replayed after a stop
-stores the same changes again in the same place.  A late version moves its order between days, and a repeated row
-changes nothing.  The counts are the sums of all changes.
+A batch changes the counts by the orders in the buckets it rewrote, less the orders that were there before.  Those
+changes are added to the stored counts in place.  A late version moves its order between days, and a repeated row
+changes nothing.  A batch that is replayed after a stop finds its counts published, or works out the same changes again.
 """
 
 from __future__ import annotations
@@ -12,34 +11,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselens.config import FULFILLED_STATUSES
-from leaselens.operators.orders import latest_orders, with_channel
-from leaselens.streaming.order_state import run_latest_state
+from leaselens.operators.orders import with_channel
+from leaselens.sinks.keyed import KeyedTable
+from leaselens.streaming.order_state import run_latest_state, state_table
 
 
-def _counted(versions: DataFrame, sign: int) -> DataFrame:
-    orders = with_channel(latest_orders(versions.drop("batch")))
+def _counted(orders: DataFrame, sign: int) -> DataFrame:
     shipped = F.coalesce(F.col("status").isin(list(FULFILLED_STATUSES)), F.lit(False))
-    return orders.select(F.to_date("create_time").alias("order_date"), "channel", F.lit(sign).cast("long").alias("orders"),
-                         (shipped.cast("long") * sign).alias("shipped"))
+    return with_channel(orders).select(F.to_date("create_time").alias("order_date"), "channel", F.lit(sign).cast("long").alias("orders"),
+                                       (shipped.cast("long") * sign).alias("shipped"))
 
 
 def _summed(changes: DataFrame) -> DataFrame:
     return changes.groupBy("order_date", "channel").agg(F.sum("orders").alias("orders"), F.sum("shipped").alias("shipped"))
 
 
-def store_changes(spark: SparkSession, state_path: str, counts_path: str, number: int) -> None:
-    """Store what batch ``number`` of the log at ``state_path`` changed; one file, which appears whole or not at all."""
-    log = spark.read.parquet(state_path)
-    touched = log.filter(F.col("batch") == number).select("id")
-    versions = log.filter(F.col("batch") <= number).join(touched, "id", "left_semi")
-    changes = _summed(_counted(versions, 1).union(_counted(versions.filter(F.col("batch") < number), -1)))
-    changes.filter("orders != 0 or shipped != 0").coalesce(1).write.mode("overwrite").parquet(f"{counts_path}/batch={number}")
+def counts_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ["order_date", "channel"], buckets=4)
+
+
+def store_changes(state: KeyedTable, counts: KeyedTable, number: int) -> None:
+    """Add to ``counts`` what batch ``number`` changed in ``state``."""
+    before, after = state.folders(number - 1), state.folders(number)
+    changed = [b for b in after if after[b] != before.get(b)]
+    if not changed:
+        return
+    changes = _counted(state.read_folders(after[b] for b in changed), 1)
+    replaced = state.read_folders(before[b] for b in changed if b in before)
+    if replaced is not None:
+        changes = changes.union(_counted(replaced, -1))
+    counts.merge(_summed(changes).filter("orders != 0 or shipped != 0"), number, _summed)
 
 
 def run_order_counts(spark: SparkSession, source, state_path: str, counts_path: str, checkpoint: str) -> None:
-    run_latest_state(spark, source, state_path, checkpoint,
-                     on_batch=lambda number: store_changes(spark, state_path, counts_path, number))
+    state, counts = state_table(spark, state_path), counts_table(spark, counts_path)
+    run_latest_state(spark, source, state_path, checkpoint, on_batch=lambda number: store_changes(state, counts, number))
 
 
 def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    return _summed(spark.read.parquet(counts_path)).filter(F.col("orders") > 0)
+    """Days and channels with orders; no rows if nothing has been stored."""
+    stored = counts_table(spark, counts_path).read()
+    if stored is None:
+        return spark.createDataFrame([], "order_date date, channel string, orders long, shipped long")
+    return stored.filter(F.col("orders") > 0)

@@ -1,8 +1,8 @@
-"""Latest state of every order, kept as a log of versions that a stream appends to.
+"""Latest state of every order, kept in a table that versions are merged into as they stream in.
 
-Each micro-batch writes its newest version per id to a folder named by its number and touches no other.  Readers take
-the version with the greatest ``update_time`` of each id, so a late older version never replaces a newer one.  A batch
-that is replayed after a stop writes its own folder again, so nothing is lost or repeated.
+Each micro-batch is merged into the buckets of its ids only: of the stored row and the new ones, the version with the
+greatest ``update_time`` stays, so a late older version never replaces a newer one.  The number of the batch is the version
+of the table it publishes, so a batch that is replayed after a stop is merged once.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from typing import Callable, Optional
 from pyspark.sql import DataFrame, SparkSession
 
 from leaselens.operators.orders import latest_orders
+from leaselens.sinks.keyed import KeyedTable
 from leaselens.sources.tables import SCHEMAS
 
 
@@ -24,14 +25,20 @@ def parquet_stream(spark: SparkSession, source, table: str, max_files_per_trigge
     return reader.parquet(folder)
 
 
+def state_table(spark: SparkSession, target: str) -> KeyedTable:
+    return KeyedTable(spark, target, ["id"])
+
+
 def run_latest_state(spark: SparkSession, source, target: str, checkpoint: str,
                      on_batch: Optional[Callable[[int], None]] = None) -> None:
-    """Drain the stream of versions at ``source`` into the log at ``target``.
+    """Drain the stream of versions at ``source`` into the table at ``target``.
 
-    ``on_batch(number)`` runs after a batch is written, for derived tables.  It runs again if the batch is replayed.
+    ``on_batch(number)`` runs after a batch is merged, for derived tables.  It runs again if the batch is replayed.
     """
+    table = state_table(spark, target)
+
     def handle(batch: DataFrame, number: int) -> None:
-        latest_orders(batch).write.mode("overwrite").parquet(f"{target}/batch={number}")
+        table.merge(batch, number, latest_orders)
         if on_batch is not None:
             on_batch(number)
 
@@ -41,4 +48,6 @@ def run_latest_state(spark: SparkSession, source, target: str, checkpoint: str,
 
 
 def read_state(spark: SparkSession, target: str) -> DataFrame:
-    return latest_orders(spark.read.parquet(target).drop("batch"))
+    """The latest version of each order; no rows if nothing has been stored."""
+    stored = state_table(spark, target).read()
+    return spark.createDataFrame([], SCHEMAS["rental_orders"]) if stored is None else stored
