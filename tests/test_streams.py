@@ -9,8 +9,10 @@ import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from leaselens.session import work_dir
+from leaselens.sinks.keyed import KeyedTable
 from leaselens.sinks.reports import read_daily, upsert_daily
 from leaselens.streaming import order_counts
 from leaselens.streaming.order_counts import read_counts, run_order_counts
@@ -103,3 +105,21 @@ def test_unfinished_refresh_changes_no_date(spark):
     # A refresh replaces the dates it covers, also by nothing, and no others.
     upsert_daily(spark, report(2, days[2:]), path, days[2], 2)
     assert rows() == [(days[0], 1), (days[2], 2)]
+
+
+def test_one_stored_row_per_key(spark):
+    table = KeyedTable(spark, work_dir(spark, "keyed-test"), ["id"], buckets=4)
+    newest = lambda rows: rows.groupBy("id").agg(F.max_by("value", "at").alias("value"), F.max("at").alias("at"))
+    rows = lambda *values: spark.createDataFrame(values, "id long, value string, at int")
+    assert table.read() is None
+    table.merge(rows(*((i, "a", 1) for i in range(20))), 0, newest)
+    first = table.folders()
+    table.merge(rows((3, "late", 0), (4, "b", 2)), 1, newest)
+    table.merge(rows((3, "ignored", 9)), 1, newest)
+    stored = {r.id: r.value for r in table.read().collect()}
+    assert stored == {i: "b" if i == 4 else "a" for i in range(20)} and table.read().count() == 20
+    assert 2 <= sum(table.folders()[b] == folder for b, folder in first.items()) < 4
+    # Version 0 can still be read next to version 1, but not once version 2 has replaced what it holds.
+    assert table.folders(0) == first
+    table.merge(rows((4, "c", 3)), 2, newest)
+    assert {r.id: r.value for r in table.read().collect()}[4] == "c"
