@@ -11,6 +11,7 @@ from leaselens.config import FULFILLED_STATUSES
 from leaselens.functions import codes, identity
 from leaselens.functions.numbers import ratio
 from leaselens.operators import delinquency as dq
+from leaselens.operators import forecast as fc
 from leaselens.operators import funnel as fn
 from leaselens.operators import repayment as rp
 from leaselens.operators.orders import first_lines, latest_orders, note_summary
@@ -144,6 +145,11 @@ def delinquency_roll(spark: SparkSession, root: str, as_of: str = AS_OF, book: s
     return dq.roll_rates(spark.read.parquet(book))
 
 
+def rent_forecast(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Per month, the unpaid rent due in it and the rent that is expected to come in."""
+    return fc.rent_forecast(_schedule(spark, root), dt.date.fromisoformat(as_of[:10]))
+
+
 def contract_ledger(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """One row per fulfilled order: contract facts, its representative instalment and the wide ledger."""
     m = model(spark, root)
