@@ -26,7 +26,7 @@ def test_person_day_prefers_unranked_status(spark):
     rows = [(1, 13), (2, 8), (3, 5)]
     df = spark.createDataFrame(
         [(i, s, "甲", "138", "id1", ts("2025-06-10 10:00:00")) for i, s in rows],
-        "id long, status int, true_name string, mobile string, id_card_num string, create_time timestamp_ntz")
+        "id long, status int, true_name string, user_mobile string, id_card_num string, create_time timestamp_ntz")
     assert [r["status"] for r in dedup_person_day(df).collect()] == [5]
 
 
@@ -34,7 +34,7 @@ def test_person_day_ranked_priority_and_id_tie(spark):
     rows = [(1, 13), (2, 10), (3, 12), (4, 12)]
     df = spark.createDataFrame(
         [(i, s, "甲", None, "id1", ts("2025-06-10 10:00:00")) for i, s in rows],
-        "id long, status int, true_name string, mobile string, id_card_num string, create_time timestamp_ntz")
+        "id long, status int, true_name string, user_mobile string, id_card_num string, create_time timestamp_ntz")
     assert [r["id"] for r in dedup_person_day(df).collect()] == [4]
 
 
