@@ -48,8 +48,3 @@ def device_model(product_name: Column) -> Column:
     """'iPhone' + digits + optional ProMax/Pro/Max from a product name with spaces removed."""
     compact = F.regexp_replace(product_name, r"(?U)\s", "")
     return F.regexp_substr(compact, F.lit(r"iPhone\d+(?:ProMax|Pro|Max)?"))
-
-
-def concat_or_null(*cols: Column) -> Column:
-    """Concatenate with no separator; any NULL part makes the result NULL."""
-    return F.concat(*cols)

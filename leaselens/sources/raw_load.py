@@ -53,11 +53,10 @@ def load_raw_extracts(spark: SparkSession, source_root: str, target_root: str,
          .write.mode("overwrite").parquet(f"{target}/quarantine/table_name={name}"))
     counts = None
     for name in tables:
-        loaded = spark.read.parquet(f"{target}/tables/{name}").agg(F.count(F.lit(1)).alias("rows_loaded"))
-        bad = spark.read.parquet(f"{target}/quarantine/table_name={name}").agg(
-            F.count(F.lit(1)).alias("rows_quarantined"))
-        part = (loaded.withColumn("table_name", F.lit(name))
-                .join(bad.withColumn("table_name", F.lit(name)), "table_name"))
+        sides = {"rows_read": read_table(spark, source_root, name), "rows_loaded": spark.read.parquet(f"{target}/tables/{name}"),
+                 "rows_quarantined": spark.read.parquet(f"{target}/quarantine/table_name={name}")}
+        # Each side is counted by itself, so that a row lost on the way shows.
+        part = spark.range(1).select(F.lit(name).alias("table_name"), *[
+            rows.agg(F.count(F.lit(1))).scalar().alias(side) for side, rows in sides.items()])
         counts = part if counts is None else counts.unionByName(part)
-    return counts.select("table_name", (F.col("rows_loaded") + F.col("rows_quarantined")).alias("rows_read"),
-                         "rows_quarantined", "rows_loaded")
+    return counts.select("table_name", "rows_read", "rows_quarantined", "rows_loaded")
