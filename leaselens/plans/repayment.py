@@ -7,14 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaselens.config import FULFILLED_STATUSES
+from leaselens.config import FULFILLED_STATUSES, NOT_APPLIED_STATUSES
 from leaselens.functions import codes, identity
 from leaselens.functions.numbers import ratio
 from leaselens.operators import delinquency as dq
 from leaselens.operators import forecast as fc
 from leaselens.operators import funnel as fn
 from leaselens.operators import repayment as rp
+from leaselens.operators import scoring
+from leaselens.operators.applicants import applicant_history
+from leaselens.operators.coverage import rank_rules
 from leaselens.operators.orders import first_lines, latest_orders, note_summary
+from leaselens.plans.facts import OrderModel
 from leaselens.plans.queries import model
 from leaselens.session import work_dir
 from leaselens.sources.tables import Tables
@@ -150,6 +154,60 @@ def rent_forecast(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFra
     return fc.rent_forecast(_schedule(spark, root), dt.date.fromisoformat(as_of[:10]))
 
 
+#: What the repayment score knows about an order before it ships.
+SCORED_ATTRIBUTES = ["channel", "order_type", "gender", "age_decade", "device_model", "storage", "is_vip", "owes_rent"]
+
+
+def repayment_score(spark: SparkSession, root: str, split: str = "2025-06-01", as_of: str = AS_OF, folder: str | None = None) -> DataFrame:
+    """Probability that each order placed on or after ``split`` will be paid late, learned from the contracts before it.
+
+    Two tables are written to the new folder ``folder``, by default one in the session's shared work folder: ``attributes`` of all
+    orders, and the learned ``weights``, a row per attribute value.
+    """
+    folder = folder or work_dir(spark, "repayment-score")
+    scored_orders(model(spark, root), as_of).write.parquet(f"{folder}/attributes")
+    orders = spark.read.parquet(f"{folder}/attributes")
+    newer = F.col("create_time") >= F.lit(dt.datetime.fromisoformat(split))
+    weights = scoring.learn_weights(orders.where(~newer & F.col("late").isNotNull()), SCORED_ATTRIBUTES)
+    weights.write.parquet(f"{folder}/weights")
+    scored = scoring.late_probability(orders.where(newer), SCORED_ATTRIBUTES, spark.read.parquet(f"{folder}/weights"))
+    return scored.select("order_id", "probability")
+
+
+def scored_orders(m: OrderModel, as_of: str = AS_OF, late_days: int = 30, periods: int = 3) -> DataFrame:
+    """Applied orders with the attributes that the score uses, as text, and whether they were paid ``late``.
+
+    Late means more than ``late_days`` days in any of the first ``periods`` instalments; it is NULL for orders without instalments.
+    """
+    c = F.col
+    schedule = rp.instalment_dedup(m.t.instalments)
+    outcome = rp.overdue_days(schedule, as_of).groupBy("order_id").agg(
+        F.count_if(c("sort").between(1, periods) & (c("days_late") > late_days)).alias("late_periods"))
+    people = m.t.renters.select(c("id").alias("user_id"), c("id_card_num").alias("person"))
+    placed = m.latest.select(c("id").alias("order_id"), "user_id", "create_time").join(people, "user_id", "left")
+    history = applicant_history(placed, schedule).select("order_id", (c("overdue_instalments") > 0).cast("string").alias("owes_rent"))
+    orders = m.kept.where(~c("status").isin(list(NOT_APPLIED_STATUSES))).withColumnRenamed("id", "order_id")
+    for side in (m.risk.select("order_id", "is_vip"), history, outcome):
+        orders = orders.join(side, "order_id", "left")
+    return orders.withColumns({
+        "gender": identity.gender(c("id_card_num")), "age_decade": F.floor(identity.age_at(c("id_card_num"), c("create_time")) / 10).cast("string"),
+    }).select("order_id", "create_time", *SCORED_ATTRIBUTES, (c("late_periods") > 0).alias("late"))
+
+
+def rule_coverage(spark: SparkSession, root: str, as_of: str = AS_OF, late_days: int = 30) -> DataFrame:
+    """Which few reject rules flag most of the customers who later pay late, each counted once."""
+    return rank_rules(flagged_contracts(model(spark, root), as_of, late_days))
+
+
+def flagged_contracts(m: OrderModel, as_of: str = AS_OF, late_days: int = 30) -> DataFrame:
+    """Kept orders with instalments: whether any was over ``late_days`` days ``late``, and the ``rules`` that their risk decision names."""
+    late = rp.overdue_days(rp.instalment_dedup(m.t.instalments), as_of).groupBy("order_id").agg(
+        (F.count_if(F.col("days_late") > late_days) > 0).alias("late"))
+    named = F.transform("rejected_list", lambda rule: F.regexp_replace(rule, r"(?U)^\s+|\s+$", ""))
+    rules = m.risk.select("order_id", F.filter(named, lambda rule: rule != "").alias("rules"))
+    return m.kept.select(F.col("id").alias("order_id")).join(late, "order_id").join(rules, "order_id", "left")
+
+
 def contract_ledger(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """One row per fulfilled order: contract facts, its representative instalment and the wide ledger."""
     m = model(spark, root)
