@@ -39,11 +39,26 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def anchor_runs(symbols: np.ndarray, lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def equal_neighbours(symbols: np.ndarray, start: np.ndarray, n: np.ndarray, alike: np.ndarray, window: int) -> np.ndarray:
+    """Whether each run but the first holds the same symbols as the run before it, for those that ``alike`` marks as possible."""
+    same = np.zeros(len(start), bool)
+    edges = np.flatnonzero(np.diff(np.r_[False, alike, False].astype(np.int8)))
+    for begin, end in zip(edges[::2], edges[1::2], strict=True):
+        # The runs from begin - 1 to end - 1 follow each other at one distance, so they are compared with the text moved by it.
+        low, step = start[begin - 1], n[begin]
+        part = symbols[low:start[end - 1] + step - 1 + window]
+        apart = np.r_[0, np.cumsum(part[step:] != part[:-step])]
+        at = start[begin:end] - step - low
+        same[begin:end] = apart[at + step - 1 + window] == apart[at]
+    return same
+
+
+def anchor_runs(symbols: np.ndarray, lengths: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows with one anchor, over sequences that lie on end in ``symbols``.
 
     Returns, for each run, the number of its sequence, the place of its first window there, the number of
-    windows, and the hash of the anchor.  Sequences shorter than ``window`` have none.
+    windows, the hash of the anchor, and how many times the run follows itself: text that repeats every few symbols
+    would have a run for each repetition, so equal neighbours are one.  Sequences shorter than ``window`` have none.
     """
     gram = gram_size(window)
     ends = np.cumsum(lengths)
@@ -60,5 +75,8 @@ def anchor_runs(symbols: np.ndarray, lengths: np.ndarray, window: int) -> tuple[
         first = np.flatnonzero(inside & np.r_[True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])])
         # Only the last windows of a sequence reach beyond it, so a run ends with the next run or at its sequence's last window.
         stop = np.minimum(np.r_[start[first[1:]], start[-1] + 1] if len(first) else first, ends[owner[first]] - window + 1)
-        found.append((owner[first], start[first] - (ends - lengths)[owner[first]], stop - start[first], hashes[anchor[first]].view(np.int64)))
-    return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 4
+        begin, n, h, own = start[first], stop - start[first], hashes[anchor[first]].view(np.int64), owner[first]
+        alike = np.r_[False, (h[1:] == h[:-1]) & (n[1:] == n[:-1]) & (own[1:] == own[:-1])][:len(h)]
+        lead = np.flatnonzero(~equal_neighbours(symbols, begin, n, alike, window))
+        found.append((own[lead], begin[lead] - (ends - lengths)[own[lead]], n[lead], h[lead], np.diff(np.r_[lead, len(h)])))
+    return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 5

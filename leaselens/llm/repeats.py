@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 from leaselens.llm.rows import slices
 
 LAST = (1 << 63) - 1
-RUN = StructType([StructField("h", LongType()), StructField("start", IntegerType()), StructField("n", IntegerType())])
+RUN = StructType([StructField("h", LongType()), StructField("start", IntegerType()), StructField("n", IntegerType()), StructField("times", IntegerType())])
 SPAN = StructType([StructField("start", IntegerType()), StructField("stop", IntegerType())])
 
 
@@ -44,10 +44,10 @@ def candidate_runs(texts: DataFrame, runs_of: Callable, repeats: Callable[[Windo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                owner, start, n, h = runs_of(part.column("text"))
+                owner, start, n, h, times = runs_of(part.column("text"))
                 own = part.select(["k", "low"]).take(pa.array(owner))
                 yield pa.RecordBatch.from_arrays([own.column("k"), own.column("low"), pa.array(h), pa.array(start, pa.int32()),
-                                                  pa.array(n, pa.int32())], names=schema.names)
+                                                  pa.array(n, pa.int32()), pa.array(times, pa.int32())], names=schema.names)
 
     runs = texts.mapInArrow(run, schema)
     return (runs.withColumn("repeats", repeats(Window.partitionBy("h"))).where("repeats")
@@ -55,9 +55,9 @@ def candidate_runs(texts: DataFrame, runs_of: Callable, repeats: Callable[[Windo
 
 
 def with_content(texts: DataFrame, runs: DataFrame, content_of: Callable[[str, list[dict]], list[bytes]]) -> DataFrame:
-    """One row per candidate run: ``h``, ``low``, ``k``, ``start`` and its ``content``."""
+    """One row per candidate run: ``h``, ``low``, ``k``, ``start``, its ``content``, and ``more``, how far on its last repetition begins."""
     schema = StructType([StructField("h", LongType()), StructField("low", LongType()), StructField("k", BinaryType()),
-                         StructField("start", IntegerType()), StructField("content", BinaryType())])
+                         StructField("start", IntegerType()), StructField("content", BinaryType()), StructField("more", IntegerType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,7 +68,8 @@ def with_content(texts: DataFrame, runs: DataFrame, content_of: Callable[[str, l
                 flat = [r for found in lists for r in found or ()]
                 content = [c for text, found in zip(part.column("text"), lists, strict=True) if found for c in content_of(text.as_py(), found)]
                 yield pa.RecordBatch.from_arrays([pa.array([r["h"] for r in flat], pa.int64()), own.column("low"), own.column("k"),
-                                                  pa.array([r["start"] for r in flat], pa.int32()), pa.array(content, pa.binary())], names=schema.names)
+                                                  pa.array([r["start"] for r in flat], pa.int32()), pa.array(content, pa.binary()),
+                                                  pa.array([r["n"] * (r["times"] - 1) for r in flat], pa.int32())], names=schema.names)
 
     # A left join leaves the texts' side as it is everywhere, so all steps share one exchange of the texts.
     return texts.join(runs, "k", "left").select("k", "text", "low", "copies", "runs").mapInArrow(run, schema)

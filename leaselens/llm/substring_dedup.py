@@ -72,7 +72,7 @@ def _parse(rows: DataFrame, least: int) -> DataFrame:
         anchor, owner, blocks, own = None, None, ReferenceBlocks(least), set()
         for batch in batches:
             spans = [], [], []
-            for h, low, content, k, start in zip(*(batch.column(c).to_pylist() for c in ("h", "low", "content", "k", "start")), strict=True):
+            for h, low, content, k, start, more in zip(*(batch.column(c).to_pylist() for c in ("h", "low", "content", "k", "start", "more")), strict=True):
                 if h != anchor:
                     anchor, owner, blocks, own = h, low, ReferenceBlocks(least), set()
                 elif low != owner:
@@ -83,7 +83,8 @@ def _parse(rows: DataFrame, least: int) -> DataFrame:
                 for a, b in factors:
                     spans[0].append(k)
                     spans[1].append(start + a)
-                    spans[2].append(start + b)
+                    # A factor is no shorter than the distance at which a run follows itself, so its repetitions join up.
+                    spans[2].append(start + more + b)
                 own.add(content)
             yield pa.RecordBatch.from_arrays([pa.array(spans[0], pa.binary()), pa.array(spans[1], pa.int32()), pa.array(spans[2], pa.int32())], names=schema.names)
 

@@ -148,6 +148,7 @@ def _compare(rows: DataFrame, window: int, batch_bytes: int = 4 << 20) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Of equal contents one is kept for the comparison with others; "waiting" holds [anchor, content, text, start, whether it repeats].
+        # A run that follows itself repeats as it is.
         waiting: list[list] = []
         held = 0
 
@@ -158,18 +159,20 @@ def _compare(rows: DataFrame, window: int, batch_bytes: int = 4 << 20) -> DataFr
 
         for batch in batches:
             spans = []
-            for h, content, k, start in zip(*(batch.column(c).to_pylist() for c in ("h", "content", "k", "start")), strict=True):
+            for h, content, k, start, more in zip(*(batch.column(c).to_pylist() for c in ("h", "content", "k", "start", "more")), strict=True):
                 last = waiting[-1] if waiting else None
                 if last and last[0] == h and last[1] == content:
                     if not last[4]:
                         spans.append((last[2], last[3], last[3] + len(content)))
                         last[4] = True
-                    spans.append((k, start, start + len(content)))
+                    spans.append((k, start, start + more + len(content)))
                     continue
                 if last and last[0] != h and held > batch_bytes:
                     spans += settle()
                     waiting, held = [], 0
-                waiting.append([h, content, k, start, False])
+                if more:
+                    spans.append((k, start, start + more + len(content)))
+                waiting.append([h, content, k, start, more > 0])
                 held += len(content)
             yield table(spans)
         yield table(settle())
@@ -186,7 +189,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = 200, key: str = "doc_
     A NULL text counts as empty; repeated rows are copies of each other.
     """
     texts = distinct_texts(docs, key, text)
-    runs = candidate_runs(texts, _runs_of(window), lambda anchor: F.count("*").over(anchor) > 1)
+    runs = candidate_runs(texts, _runs_of(window), lambda anchor: F.sum("times").over(anchor) > 1)
     spans = _compare(with_content(texts, runs, _content_of(window)), window)
     whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("stop")))
     covered = with_spans(texts, spans).withColumn(

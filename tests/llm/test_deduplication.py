@@ -4,12 +4,14 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
+from leaselens.llm.anchors import anchor_runs
 from leaselens.llm.components import connected_components
 from leaselens.llm.near_duplicates import near_duplicates
 from leaselens.llm.substring_dedup import remove_earlier_passages
-from leaselens.llm.suffix_dedup import repeated_windows, remove_repeated_strings
+from leaselens.llm.suffix_dedup import BYTE_SYMBOLS, repeated_windows, remove_repeated_strings
 
 SCHEMA = "doc_id long, text string, kept string, low int"
 
@@ -111,3 +113,28 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     for operator in (remove_repeated_strings, remove_earlier_passages, near_duplicates):
         assert operator(empty).collect() == []
+
+
+def test_periodic_text_is_one_run():
+    """A long stretch that repeats every few bytes has a handful of runs, and they hold every window once."""
+    window = 200
+    for unit in (b"a", b"ab ", b"0123456789" * 9):
+        data = np.frombuffer(b"start of a text " + unit * (300_000 // len(unit)) + b" and its end", np.uint8)
+        owner, start, n, _, times = anchor_runs(BYTE_SYMBOLS[data], np.array([len(data)]), window)
+        assert len(start) < 40
+        assert (start[1:] == start[:-1] + n[:-1] * times[:-1]).all() and start[0] == 0 and start[-1] + n[-1] * times[-1] == len(data) - window + 1
+        for s, size, again in zip(start, n, times, strict=True):
+            whole = data[s:s + size * again - 1 + window]
+            assert again == 1 or (whole[size:] == whole[:-size]).all()
+
+
+def test_periodic_texts_against_brute_force(spark):
+    """Stretches with a period, broken here and there, alone and shared with other texts."""
+    rng = random.Random(11)
+    units = ["a ", "b c ", "d e f g ", "a a b "]
+    texts = ["".join(rng.choice(units) * rng.randint(1, 30) + rng.choice(["", "x ", "y z "]) for _ in range(rng.randint(1, 4))) for _ in range(40)]
+    rows = [(i, t, "old", 1) for i, t in enumerate(texts + ["q " * 200, "solo " * 50, "q " * 90])]
+    test_repeated_strings(spark, rows, 20)
+    test_repeated_strings(spark, rows, 61)
+    test_earlier_passages(spark, rows, 3)
+    test_earlier_passages(spark, rows, 13)
