@@ -14,13 +14,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, StructField
 
 from leaselens.llm.rows import annotate, bounded_sample
+from leaselens.llm.words import mix
 
 WINDOW, STRIDE = 32, 24
 WORD_DIM, CHAR_DIM, HIDDEN = 4, 8, 4
 CHAR_BUCKETS, UNIT_BYTES = 4096, 16
+#: Signs of a unit are its trigram buckets, ``CHAR_BUCKETS`` for unused places, and a number for the whole unit.
+SIGNS = CHAR_BUCKETS + 1 + (1 << 16)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -70,20 +73,53 @@ def window_index(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(inside < lengths[text][:, None], begins[:, None] + inside, -1), text
 
 
-def draw_windows(texts: list[str | None], most: int = 64) -> list[bytes]:
-    """The units of up to ``most`` windows of each text, spread evenly over the whole of it.
+def unit_signs(units: np.ndarray) -> np.ndarray:
+    """The signs of each unit, one row for each."""
+    halves = units.view(np.uint64).reshape(len(units), 2)
+    whole = mix(halves[:, 0] * np.uint64(0x9E3779B97F4A7C15) + mix(halves[:, 1])) % np.uint64(SIGNS - CHAR_BUCKETS - 1)
+    return np.column_stack([trigram_buckets(units), whole.astype(np.int64) + CHAR_BUCKETS + 1])
 
+
+def held_signs(texts: list[str | None]) -> list[np.ndarray]:
+    """The distinct signs of each whole text.  Every text holds the sign ``CHAR_BUCKETS``."""
+    codes, lengths, units = split_units(texts)
+    signs = unit_signs(units)
+    parts = np.split(codes, np.cumsum(lengths)[:-1])
+    return [np.unique(np.append(signs[np.unique(part)], CHAR_BUCKETS)).astype(np.int32) for part in parts]
+
+
+def excess(held: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """How far the toxic texts among those that hold a feature exceed their expected number, in standard deviations."""
+    return (toxic - held * share) / np.sqrt(held * share * (1 - share) + 1)
+
+
+def draw_windows(texts: list[str | None], most: int = 64, telling: np.ndarray | None = None) -> list[bytes]:
+    """The units of up to ``most`` windows of each text, in their order.
+
+    With ``telling``, a value for each sign, half of them are the windows with the most telling sign of all windows of the
+    text.  The others are spread evenly over the whole of it.
     Each unit takes ``UNIT_BYTES`` and each window ``WINDOW`` units, with empty ones beyond the end of the text.
     """
     codes, lengths, units = split_units(texts)
     places, owner = window_index(lengths)
-    counts = np.bincount(owner, minlength=len(texts))
-    nth, of = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner], counts[owner]
-    drawn = nth * most // of != (nth - 1) * most // of
-    places, owner = places[drawn], owner[drawn]
-    cells = np.append(units, np.zeros(1, units.dtype))[np.append(codes, -1)[places]]
-    ends = np.cumsum(np.bincount(owner, minlength=len(texts)))
-    return [part.tobytes() for part in np.split(cells, ends[:-1])]
+    cells = np.append(codes, -1)[places]
+    drawn = np.zeros(len(owner), bool)
+    if telling is not None:
+        value = np.append(telling[unit_signs(units)].max(axis=1), -np.inf)[cells].max(axis=1)
+        by = np.lexsort((-value, owner))
+        drawn[by] = _place_in_text(owner[by], len(texts))[0] < most // 2
+        most -= most // 2
+    others = np.flatnonzero(~drawn)
+    nth, of = _place_in_text(owner[others], len(texts))
+    drawn[others] = nth * most // of != (nth - 1) * most // of
+    ends = np.cumsum(np.bincount(owner[drawn], minlength=len(texts)))
+    return [part.tobytes() for part in np.split(np.append(units, np.zeros(1, units.dtype))[cells[drawn]], ends[:-1])]
+
+
+def _place_in_text(owner: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """For windows that lie text by text, the place of each in its text and how many that text has."""
+    counts = np.bincount(owner, minlength=texts)
+    return np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner], counts[owner]
 
 
 @dataclass
@@ -190,20 +226,19 @@ class ToxicityModel:
 
 
 def telling_words(codes: np.ndarray, lengths: np.ndarray, grams: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """How far toxic texts with a word, or with one of its trigrams, exceed their expected number, in standard deviations."""
+    """The excess of toxic texts among those with a word, or with one of its trigrams."""
 
-    def excess(text: np.ndarray, feature: np.ndarray, size: int) -> np.ndarray:
+    def excess_of(text: np.ndarray, feature: np.ndarray, size: int) -> np.ndarray:
         pairs = np.unique(text * size + feature)
         held = np.bincount(pairs % size, minlength=size)
         toxic = np.bincount(pairs % size, weights=labels[pairs // size], minlength=size)
-        share = labels.mean()
-        return (toxic - held * share) / np.sqrt(held * share * (1 - share) + 1)
+        return excess(held, toxic, labels.mean())
 
     pairs = np.unique(np.repeat(np.arange(len(lengths)), lengths) * len(grams) + codes)
     text, word = pairs // len(grams), pairs % len(grams)
-    by_gram = excess(np.repeat(text, grams.shape[1]), grams[word].ravel(), CHAR_BUCKETS + 1)
+    by_gram = excess_of(np.repeat(text, grams.shape[1]), grams[word].ravel(), CHAR_BUCKETS + 1)
     by_gram[CHAR_BUCKETS] = -np.inf
-    return np.maximum(excess(text, word, len(grams)), by_gram[grams].max(axis=1))
+    return np.maximum(excess_of(text, word, len(grams)), by_gram[grams].max(axis=1))
 
 
 def train(windows: list[bytes], labels: np.ndarray, words: int = 1000, epochs: int = 3, batch: int = 256,
@@ -298,17 +333,25 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training_rows: int =
                        text: str = "text", label: str = "toxic", text_windows: int = 64) -> ToxicityModel:
     """Train on the texts of about ``training_rows`` rows of either label (all, if there are fewer).
 
-    Of a long text, ``text_windows`` windows from the whole of it are learned.  Rows without text or label teach nothing.
+    All windows of a long text are searched for the signs that tell toxic from harmless texts; ``text_windows`` of them are
+    learned: the most telling ones, and others from the whole of it.  Rows without text or label teach nothing.
     Where all labels are equal, every text gets a score near that label.
     """
-    rows = []
-    for value in (0, 1):
-        chosen = bounded_sample(labels.where(F.col(label) == value).select(key, label), training_rows, key)
-        # The sample is bounded by training_rows, so it may go to every executor.
-        known = docs.select(key, text).where(F.col(text).isNotNull()).join(F.broadcast(chosen), key).select(text, label)
-        drawn = annotate(known, text, lambda: lambda texts: [draw_windows(texts, text_windows)], [StructField("windows", BinaryType())])
-        rows += sorted((bytes(r[0]), r[1]) for r in drawn.select("windows", label).collect())
-    return train([r[0] for r in rows], np.array([r[1] for r in rows], dtype=np.float32))
+    chosen = [bounded_sample(labels.where(F.col(label) == value).select(key, label), training_rows, key) for value in (0, 1)]
+    # The sample is bounded by training_rows, so it may go to every executor.
+    known = docs.select(key, text).where(F.col(text).isNotNull()).join(F.broadcast(chosen[0].union(chosen[1])), key).select(text, label)
+    signs = annotate(known, text, lambda: lambda texts: [held_signs(texts)], [StructField("signs", ArrayType(IntegerType()))])
+    counts = (signs.select(label, F.explode("signs").alias("sign")).groupBy("sign")
+              .agg(F.count("*").alias("held"), F.sum(label).alias("toxic")).collect())
+    held, toxic = np.zeros(SIGNS), np.zeros(SIGNS)
+    for row in counts:
+        held[row.sign], toxic[row.sign] = row.held, row.toxic
+    # Every text holds the sign of unused places, so it counts the texts and tells nothing.
+    telling = excess(held, toxic, toxic[CHAR_BUCKETS] / max(held[CHAR_BUCKETS], 1))
+    telling[CHAR_BUCKETS] = -np.inf
+    drawn = annotate(known, text, lambda: lambda texts: [draw_windows(texts, text_windows, telling)], [StructField("windows", BinaryType())])
+    rows = sorted((r[1], bytes(r[0])) for r in drawn.select("windows", label).collect())
+    return train([r[1] for r in rows], np.array([r[0] for r in rows], dtype=np.float32))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
