@@ -8,6 +8,8 @@ windows mostly name the same one, a run of windows needs a single key.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 
 from leaselens.llm.words import mix
@@ -53,12 +55,24 @@ def equal_neighbours(symbols: np.ndarray, start: np.ndarray, n: np.ndarray, alik
     return same
 
 
+@functools.cache
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base, np.uint64))
+
+
+def range_hashes(symbols: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the symbols in each range; equal symbols have equal hashes wherever they lie."""
+    base, size = 0x9E3779B97F4A7C15, 1 << len(symbols).bit_length()
+    sums = np.r_[np.uint64(0), np.cumsum(symbols * _powers(base, size)[:len(symbols)])]
+    return mix((sums[end] - sums[begin]) * _powers(pow(base, -1, 1 << 64), size)[begin])
+
+
 def anchor_runs(symbols: np.ndarray, lengths: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows with one anchor, over sequences that lie on end in ``symbols``.
 
     Returns, for each run, the number of its sequence, the place of its first window there, the number of
-    windows, the hash of the anchor, and how many times the run follows itself: text that repeats every few symbols
-    would have a run for each repetition, so equal neighbours are one.  Sequences shorter than ``window`` have none.
+    windows, the hash of the anchor, the hash of all symbols in its windows, and how many times the run follows itself: text
+    that repeats every few symbols would have a run for each repetition, so equal neighbours are one.  Sequences shorter than ``window`` have none.
     """
     gram = gram_size(window)
     ends = np.cumsum(lengths)
@@ -78,5 +92,7 @@ def anchor_runs(symbols: np.ndarray, lengths: np.ndarray, window: int) -> tuple[
         begin, n, h, own = start[first], stop - start[first], hashes[anchor[first]].view(np.int64), owner[first]
         alike = np.r_[False, (h[1:] == h[:-1]) & (n[1:] == n[:-1]) & (own[1:] == own[:-1])][:len(h)]
         lead = np.flatnonzero(~equal_neighbours(symbols, begin, n, alike, window))
-        found.append((own[lead], begin[lead] - (ends - lengths)[own[lead]], n[lead], h[lead], np.diff(np.r_[lead, len(h)])))
-    return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 5
+        begin, n, own = begin[lead], n[lead], own[lead]
+        c = range_hashes(symbols[at:at + PIECE + window - 1], begin - at, begin - at + n - 1 + window).view(np.int64)
+        found.append((own, begin - (ends - lengths)[own], n, h[lead], c, np.diff(np.r_[lead, len(h)])))
+    return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 6

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from leaselens.llm.anchors import anchor_runs
-from leaselens.llm.repeats import LAST, candidate_runs, distinct_texts, merged, with_content, with_results, with_spans
+from leaselens.llm.repeats import CROWDED, LAST, candidate_runs, distinct_texts, merged, with_content, with_results, with_spans
 from leaselens.llm.words import word_hashes
 
 
@@ -72,7 +72,13 @@ def _parse(rows: DataFrame, least: int) -> DataFrame:
         anchor, owner, blocks, own = None, None, ReferenceBlocks(least), set()
         for batch in batches:
             spans = [], [], []
-            for h, low, content, k, start, more in zip(*(batch.column(c).to_pylist() for c in ("h", "low", "content", "k", "start", "more")), strict=True):
+            columns = (batch.column(c).to_pylist() for c in ("h", "low", "content", "k", "start", "more", "stop"))
+            for h, low, content, k, start, more, stop in zip(*columns, strict=True):
+                if content is None:
+                    spans[0].append(k)
+                    spans[1].append(start)
+                    spans[2].append(stop)
+                    continue
                 if h != anchor:
                     anchor, owner, blocks, own = h, low, ReferenceBlocks(least), set()
                 elif low != owner:
@@ -91,17 +97,19 @@ def _parse(rows: DataFrame, least: int) -> DataFrame:
     return rows.repartition("h").sortWithinPartitions("h", "low").mapInArrow(run, schema)
 
 
-def remove_earlier_passages(docs: DataFrame, least: int = 13, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_earlier_passages(docs: DataFrame, least: int = 13, key: str = "doc_id", text: str = "text",
+                            crowded: int = CROWDED) -> DataFrame:
     """Cut out every word in a run of ``least`` words that also starts in a document with a smaller key.
 
     Returns the documents with their other columns and, in place of ``text``, ``n_words``, ``n_removed``, ``kept``
     (the words left, joined by one space) and ``kept_sha256``.  Passages are judged on the input, not on what is left.  Words are runs of characters other than ASCII
     white space.  A NULL text has no words.  A NULL key counts as larger than every other.  Rows that repeat a key
-    are no earlier than each other.
+    are no earlier than each other.  ``crowded`` bounds the contents compared in one group; it changes no result.
     """
     texts = distinct_texts(docs, key, text)
-    runs = candidate_runs(texts, _runs_of(least), lambda anchor: F.min("low").over(anchor) < F.max("low").over(anchor))
-    spans = _parse(with_content(texts, runs, _content_of(least)), least)
+    runs = candidate_runs(texts, _runs_of(least), lambda anchor: F.min("low").over(anchor) < F.max("low").over(anchor),
+                          lambda equal: F.min("low").over(equal) < F.col("low"), F.col("low"), crowded)
+    spans = _parse(with_content(texts, runs, _content_of(least), least), least)
     found = with_results(docs, text, _cut(with_spans(texts, spans)))
     # A later copy of a whole text loses all its words, unless the text is shorter than a passage.
     copied = (F.coalesce(F.col(key).cast("long"), F.lit(LAST)) > F.col("low")) & (F.col("n_words") >= least)

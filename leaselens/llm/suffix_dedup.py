@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from leaselens.llm.anchors import anchor_runs
-from leaselens.llm.repeats import SPANS, candidate_runs, distinct_texts, merged, with_content, with_results, with_spans
+from leaselens.llm.repeats import CROWDED, SPANS, candidate_runs, distinct_texts, merged, with_content, with_results, with_spans
 from leaselens.llm.words import mix
 
 SHALLOW = 32
@@ -148,7 +148,6 @@ def _compare(rows: DataFrame, window: int, batch_bytes: int = 4 << 20) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Of equal contents one is kept for the comparison with others; "waiting" holds [anchor, content, text, start, whether it repeats].
-        # A run that follows itself repeats as it is.
         waiting: list[list] = []
         held = 0
 
@@ -159,20 +158,21 @@ def _compare(rows: DataFrame, window: int, batch_bytes: int = 4 << 20) -> DataFr
 
         for batch in batches:
             spans = []
-            for h, content, k, start, more in zip(*(batch.column(c).to_pylist() for c in ("h", "content", "k", "start", "more")), strict=True):
+            for h, content, k, start, stop in zip(*(batch.column(c).to_pylist() for c in ("h", "content", "k", "start", "stop")), strict=True):
+                if content is None:
+                    spans.append((k, start, stop))
+                    continue
                 last = waiting[-1] if waiting else None
                 if last and last[0] == h and last[1] == content:
                     if not last[4]:
                         spans.append((last[2], last[3], last[3] + len(content)))
                         last[4] = True
-                    spans.append((k, start, start + more + len(content)))
+                    spans.append((k, start, start + len(content)))
                     continue
                 if last and last[0] != h and held > batch_bytes:
                     spans += settle()
                     waiting, held = [], 0
-                if more:
-                    spans.append((k, start, start + more + len(content)))
-                waiting.append([h, content, k, start, more > 0])
+                waiting.append([h, content, k, start, False])
                 held += len(content)
             yield table(spans)
         yield table(settle())
@@ -180,17 +180,20 @@ def _compare(rows: DataFrame, window: int, batch_bytes: int = 4 << 20) -> DataFr
     return rows.repartition("h").sortWithinPartitions("h", "content").mapInArrow(run, schema)
 
 
-def remove_repeated_strings(docs: DataFrame, window: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, window: int = 200, key: str = "doc_id", text: str = "text",
+                            crowded: int = CROWDED) -> DataFrame:
     """Cut out every byte that lies in a ``window``-byte string which starts anywhere else too, in any text or the same one.
 
     Returns the documents with their other columns and, in place of ``text``, ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal runs removed), ``kept_sha256`` (of the bytes left, on end) and ``kept`` (their text, without
     characters of which only a part is left).  Repeats are judged on the input, so all occurrences go.
-    A NULL text counts as empty; repeated rows are copies of each other.
+    A NULL text counts as empty; repeated rows are copies of each other.  ``crowded`` bounds the contents compared in one group;
+    it changes no result.
     """
     texts = distinct_texts(docs, key, text)
-    runs = candidate_runs(texts, _runs_of(window), lambda anchor: F.sum("times").over(anchor) > 1)
-    spans = _compare(with_content(texts, runs, _content_of(window)), window)
+    runs = candidate_runs(texts, _runs_of(window), lambda anchor: F.sum("times").over(anchor) > 1,
+                          lambda equal: F.sum("times").over(equal) > 1, F.struct("k", "start"), crowded)
+    spans = _compare(with_content(texts, runs, _content_of(window), window), window)
     whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("stop")))
     covered = with_spans(texts, spans).withColumn(
         "spans", F.when((F.col("copies") > 1) & (F.octet_length("text") >= window), whole).otherwise(F.col("spans")).cast(SPANS))

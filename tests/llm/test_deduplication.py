@@ -40,8 +40,8 @@ def rows():
     return made_up_texts()
 
 
-@pytest.mark.parametrize("window", [20, 61])
-def test_repeated_strings(spark, rows, window):
+@pytest.mark.parametrize(("window", "crowded"), [(20, 4096), (61, 4096), (61, 2)])
+def test_repeated_strings(spark, rows, window, crowded):
     data = [(r[1] or "").encode() for r in rows]
     seen: dict = {}
     for text in data:
@@ -55,7 +55,7 @@ def test_repeated_strings(spark, rows, window):
                 gone[i:i + window] = b"\1" * window
         kept = bytes(c for c, g in zip(text, gone, strict=True) if not g)
         expected.append((row[0], len(text), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest(), 1))
-    found = remove_repeated_strings(spark.createDataFrame(rows, SCHEMA).repartition(3), window)
+    found = remove_repeated_strings(spark.createDataFrame(rows, SCHEMA).repartition(3), window, crowded=crowded)
     found = found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "low").collect()
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
 
@@ -64,8 +64,8 @@ def test_windows_shared_by_three_contents():
     assert repeated_windows([b"..abcdefghijkl", b"abcdefghijkl!!", b"zabcdefghijklz", b"0123456789"], 10) == [(2, 4), (0, 2), (1, 3), None]
 
 
-@pytest.mark.parametrize("least", [3, 13])
-def test_earlier_passages(spark, rows, least):
+@pytest.mark.parametrize(("least", "crowded"), [(3, 4096), (13, 4096), (13, 2)])
+def test_earlier_passages(spark, rows, least, crowded):
     order = lambda key: (key is None, key or 0)
     words = [(r[0], (r[1] or "").encode().split()) for r in rows]
     first: dict = {}
@@ -80,7 +80,7 @@ def test_earlier_passages(spark, rows, least):
                 gone[i:i + least] = [True] * least
         kept = b" ".join(w for w, g in zip(own, gone, strict=True) if not g)
         expected.append((key, len(own), sum(gone), hashlib.sha256(kept).hexdigest()))
-    found = remove_earlier_passages(spark.createDataFrame(rows, "doc_id long, text string, kept string, other int"), least)
+    found = remove_earlier_passages(spark.createDataFrame(rows, "doc_id long, text string, kept string, other int"), least, crowded=crowded)
     assert sorted(map(repr, map(tuple, found.select("doc_id", "n_words", "n_removed", "kept_sha256").collect()))) == sorted(map(repr, expected))
 
 
@@ -120,7 +120,7 @@ def test_periodic_text_is_one_run():
     window = 200
     for unit in (b"a", b"ab ", b"0123456789" * 9):
         data = np.frombuffer(b"start of a text " + unit * (300_000 // len(unit)) + b" and its end", np.uint8)
-        owner, start, n, _, times = anchor_runs(BYTE_SYMBOLS[data], np.array([len(data)]), window)
+        owner, start, n, _, _, times = anchor_runs(BYTE_SYMBOLS[data], np.array([len(data)]), window)
         assert len(start) < 40
         assert (start[1:] == start[:-1] + n[:-1] * times[:-1]).all() and start[0] == 0 and start[-1] + n[-1] * times[-1] == len(data) - window + 1
         for s, size, again in zip(start, n, times, strict=True):
@@ -134,7 +134,7 @@ def test_periodic_texts_against_brute_force(spark):
     units = ["a ", "b c ", "d e f g ", "a a b "]
     texts = ["".join(rng.choice(units) * rng.randint(1, 30) + rng.choice(["", "x ", "y z "]) for _ in range(rng.randint(1, 4))) for _ in range(40)]
     rows = [(i, t, "old", 1) for i, t in enumerate(texts + ["q " * 200, "solo " * 50, "q " * 90])]
-    test_repeated_strings(spark, rows, 20)
-    test_repeated_strings(spark, rows, 61)
-    test_earlier_passages(spark, rows, 3)
-    test_earlier_passages(spark, rows, 13)
+    test_repeated_strings(spark, rows, 20, 1)
+    test_repeated_strings(spark, rows, 61, 4096)
+    test_earlier_passages(spark, rows, 3, 1)
+    test_earlier_passages(spark, rows, 13, 4096)
