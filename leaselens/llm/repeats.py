@@ -80,8 +80,8 @@ def with_content(texts: DataFrame, runs: DataFrame, content_of: Callable[[str, l
         for r in found:
             more = r["n"] * (r["times"] - 1)
             if r["whole"]:
-                # These meet nobody, so they are spread by text.
-                yield int.from_bytes(k[:8], signed=True), low, k, r["start"], None, more, r["start"] + more + r["n"] - 1 + window
+                # These meet nobody, so they are spread over all tasks.
+                yield int.from_bytes(k[:8], signed=True) ^ r["start"], low, k, r["start"], None, more, r["start"] + more + r["n"] - 1 + window
             if r["shown"]:
                 r["more"] = more
                 shown += [r | {"start": r["start"] + i, "n": 1} for i in range(r["n"])] if r["split"] else [r]
