@@ -150,16 +150,21 @@ class SecretModel:
     trees: list[Tree]
 
     def features(self, value: str, before: str, after: str) -> list[float]:
-        """Length, character transitions, character classes, dictionary coverage, path signs, neighbouring words and known formats."""
+        """Length, character transitions, character classes, dictionary coverage, path signs and the neighbouring word.
+
+        The formats and separators that ``label_by_format`` goes by are left out, so that the forest learns what secrets look like.
+        """
         rare = -math.log(1e-5)
-        steps = [self.transitions.get(a + b, rare) for a, b in zip(value.lower(), value[1:].lower(), strict=False)]
+        # Digits occur in no word, so only transitions between letters tell random text from words.
+        pairs = list(zip(value, value[1:], strict=False))
+        steps = [self.transitions.get((a + b).lower(), rare) for a, b in pairs if a.isalpha() and b.isalpha()]
+        switches = sum(a.isdigit() and b.isalpha() or a.isalpha() and b.isdigit() for a, b in pairs)
         covered = sum(len(w) for w in _WORD.findall(value) if w.lower() in self.words)
         named = _BEFORE.search(before)
-        return [len(value), sum(steps) / max(len(steps), 1), len(_DIGIT.findall(value)) / len(value),
+        return [len(value), sum(steps) / max(len(steps), 1), switches / len(value), len(_DIGIT.findall(value)) / len(value),
                 sum(map(str.isupper, value)) / len(value), len(set(value)) / len(value), covered / len(value),
                 value.count("/") + (after[:1] == ".") + (before[-1:] in "/.\\~" if before else 0),
-                self.neighbours.get(named[1].lower(), 0.0) if named else 0.0,
-                float(before.rstrip("\"' ")[-1:] in ("=", ":")), float(bool(ISSUED.search(value)))]
+                self.neighbours.get(named[1].lower(), 0.0) if named else 0.0]
 
     def score(self, found: list[tuple[str, str, str]]) -> np.ndarray:
         """Probability that each (value, before, after) is a secret."""
