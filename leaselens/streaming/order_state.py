@@ -3,6 +3,9 @@
 Each micro-batch is merged into the buckets of its ids only: of the stored row and the new ones, the version with the
 greatest ``update_time`` stays, so a late older version never replaces a newer one.  The number of the batch is the version
 of the table it publishes, so a batch that is replayed after a stop is merged once.
+
+The ids of any file lie in nearly all buckets, so a merge costs as much as the whole table.  All files that are waiting are
+therefore merged as one batch; merged one by one, they would rewrite the table once for every file.
 """
 
 from __future__ import annotations
@@ -16,10 +19,12 @@ from leaselens.sinks.keyed import KeyedTable
 from leaselens.sources.tables import SCHEMAS
 
 
-def parquet_stream(spark: SparkSession, source, table: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``source``: a folder, or (folder, file-name filter)."""
+def parquet_stream(spark: SparkSession, source, table: str, max_files_per_trigger: Optional[int] = None) -> DataFrame:
+    """Stream the Parquet files of ``source``: a folder, or (folder, file-name filter).  Without a limit, a batch has all that wait."""
     folder, name_filter = source if isinstance(source, tuple) else (source, None)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
     return reader.parquet(folder)

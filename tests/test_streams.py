@@ -59,6 +59,26 @@ def test_day_left_empty_reads_as_absent(spark):
     assert rows == [(dt.date(2025, 3, 4), 1)]
 
 
+def test_waiting_files_rewrite_the_table_once(spark):
+    base = work_dir(spark, "stream-test")
+    source, state = f"{base}/source", f"{base}/state"
+    os.makedirs(source)
+    order = {"order_number": "C", "user_id": 7, "merchant_id": 3, "merchant_name": "m", "order_type": "JD_ORDER", "status": 1,
+             "create_time": dt.datetime(2025, 1, 1, 10), "update_time": dt.datetime(2025, 1, 1, 10)}
+    newer = {"status": 2, "update_time": dt.datetime(2025, 1, 2, 10)}
+
+    def merged():
+        run_order_counts(spark, source, state, f"{base}/counts", f"{base}/checkpoint")
+        return len(glob.glob(f"{state}/versions/version=*")), [tuple(r)[2:] for r in read_counts(spark, f"{base}/counts").collect()]
+
+    # The newer version of order 1 lies in an earlier file than the older one.
+    for name, rows in {"v1": [order | newer | {"id": 1}], "v2": [order | {"id": 1}, order | {"id": 2}], "v3": [order | {"id": 3}]}.items():
+        _write_file(spark, rows, source, name)
+    assert merged() == (1, [(3, 1)])
+    _write_file(spark, [order | newer | {"id": 2}], source, "v4")
+    assert merged() == (2, [(3, 2)])
+
+
 @pytest.mark.parametrize("stored", [False, True])
 def test_stop_between_state_and_counts(spark, monkeypatch, stored):
     base = work_dir(spark, "stream-test")
