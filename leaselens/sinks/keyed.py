@@ -64,7 +64,8 @@ class KeyedTable:
         stored = self.read_folders(before[b] for b in touched if b in before)
         merged = resolve(rows if stored is None else stored.unionByName(rows))
         run = f"merge={version}-{uuid.uuid4().hex[:8]}"
-        merged.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/rows/{run}")
+        # A large bucket is written by several tasks, so that none has to sort a fixed share of the table.
+        merged.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/rows/{run}")
         after = before | {b: f"{run}/bucket={b}" for b in touched}
         listed = self.spark.createDataFrame(list(after.items()), "bucket int, folder string").coalesce(1)
         listed.write.mode("append").parquet(f"{self.path}/versions/version={version}")
