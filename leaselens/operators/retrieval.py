@@ -2,9 +2,9 @@
 
 Keyword search scores blocks of documents inside tasks and shuffles only the best of each task.
 Exact cosine search compares vectors block against block: vectors are hashed
-into blocks, every (query block, candidate block) pair is one task computing
-a dense similarity matrix with NumPy, and each task emits only its top k per
-query, so no task ever holds all pairs and no pair is materialised as a row.
+into blocks, every (query block, candidate block) pair is one group whose
+similarities NumPy computes for a few queries at a time, and each group emits only its
+top k per query, so no task ever holds all pairs and no pair is materialised as a row.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from typing import Callable, Iterator, Optional
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,75 +80,76 @@ def bm25_topk(corpus: DataFrame, queries: DataFrame, k: int = 20, k1: float = 1.
 
 # ------------------------------------------------------------------ exact cosine top-k
 
-def _block_count(n: int, block_rows: int) -> int:
-    return max(1, math.ceil(n / block_rows))
+def _block_count(n: int, block_rows: int, busy: int) -> int:
+    """Blocks of at most about ``block_rows`` rows; ``busy`` blocks if that leaves each of them a thousand rows."""
+    return max(1, math.ceil(n / block_rows), min(busy, n // 1000))
 
 
 def _norm(col: Column) -> Column:
     return F.sqrt(F.aggregate(col, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
 
 
-_PAIR_SCHEMA = "query_id long, cand_id long, cosine double, key double"
-
-
-def _block_topk(k: int, exclude_self: bool):
-    def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or c.empty:
-            return pd.DataFrame({"query_id": [], "cand_id": [], "cosine": [], "key": []})
-        qv = np.vstack(q["vec"].to_numpy()).astype(np.float64)
-        cv = np.vstack(c["c_vec"].to_numpy()).astype(np.float64)
-        qv /= q["norm"].to_numpy()[:, None]
-        cv /= c["c_norm"].to_numpy()[:, None]
-        sims = qv @ cv.T
-        qids = q["id"].to_numpy()
-        cids = c["c_id"].to_numpy()
-        if exclude_self:
-            sims = np.where(qids[:, None] == cids[None, :], np.nan, sims)
-        keys = np.round(sims, 9)
-        out_q, out_c, out_s, out_k = [], [], [], []
-        for i in range(len(qids)):
-            valid = ~np.isnan(keys[i])
-            if not valid.any():
-                continue
-            idx = np.nonzero(valid)[0]
-            order = np.lexsort((cids[idx], -keys[i, idx]))[:k]
-            pick = idx[order]
-            out_q.append(np.full(len(pick), qids[i]))
-            out_c.append(cids[pick])
-            out_s.append(sims[i, pick])
-            out_k.append(keys[i, pick])
-        if not out_q:
-            return pd.DataFrame({"query_id": [], "cand_id": [], "cosine": [], "key": []})
-        return pd.DataFrame({"query_id": np.concatenate(out_q), "cand_id": np.concatenate(out_c),
-                             "cosine": np.concatenate(out_s), "key": np.concatenate(out_k)})
+def _unit_vectors(vectors: pa.ChunkedArray, norms: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(norms), -1) / norms.to_numpy()[:, None]
+
+
+def _block_topk(k: int, exclude_self: bool, out: pa.Schema, step: int = 128):
+    """Best ``k`` candidates in one block for each query of another, with similarities for ``step`` queries at a time."""
+    def run(q: pa.Table, c: pa.Table) -> pa.Table:
+        if not q.num_rows or not c.num_rows:
+            return out.empty_table()
+        candidates, ids, found = _unit_vectors(c["c_vec"], c["c_norm"]).T, c["c_id"].to_numpy(), []
+        for at in range(0, q.num_rows, step):
+            part = q.slice(at, step)
+            sims = _unit_vectors(part["vec"], part["norm"]) @ candidates
+            unfit = np.isnan(sims)
+            if exclude_self:
+                unfit |= part["id"].to_numpy()[:, None] == ids
+            sims[unfit] = -np.inf
+            # Whatever may still be equal to the k-th best after rounding stays until the ids decide.
+            least = np.partition(sims, -k, axis=1)[:, -k] - 2 * 10.0 ** -DECIMALS if k < len(ids) else np.full(len(sims), -np.inf)
+            for i, row in enumerate(sims):
+                near = np.flatnonzero((row >= least[i]) & (row > -np.inf))
+                keys = np.round(row[near], DECIMALS)
+                best = np.lexsort((ids[near], -keys))[:k]
+                found.append((np.full(len(best), at + i), near[best], row[near[best]], keys[best]))
+        rows, picks, cosines, keys = (np.concatenate(x) for x in zip(*found, strict=True))
+        return pa.Table.from_arrays([q["id"].take(pa.array(rows)), c["c_id"].take(pa.array(picks)), pa.array(cosines), pa.array(keys)], schema=out)
     return run
 
 
 def cosine_topk(queries: DataFrame, candidates: DataFrame, k: int = 20, exclude_self: bool = False,
-                block_rows: int = 1024) -> DataFrame:
+                block_rows: int = 32_768) -> DataFrame:
     """Exact top-``k`` candidates per query by cosine similarity.
 
     Both inputs have ``id`` and ``vec`` (array<float>).  NULL, zero-norm and
     different-length pairs are skipped; ranking uses the cosine rounded to 9
     decimals, ties by smaller candidate id.
+
+    Every vector is sent once to each block of the other side.  So the blocks are as large as a task can
+    hold, and only as many as keep all cores busy while the inputs are small.
     """
     def prep(df: DataFrame) -> DataFrame:
         return (df.filter(F.col("vec").isNotNull())
-                .select("id", "vec", F.size("vec").alias("dim"), _norm(F.col("vec")).alias("norm"))
+                .select(F.col("id").cast("long").alias("id"), "vec", F.size("vec").alias("dim"), _norm(F.col("vec")).alias("norm"))
                 .filter(F.col("norm") > 0))
 
     q, c = prep(queries), prep(candidates)
-    qb = _block_count(q.count(), block_rows)
-    cb = _block_count(c.count(), block_rows)
-    qx = (q.withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(qb)))
+    busy = math.ceil(math.sqrt(2 * queries.sparkSession.sparkContext.defaultParallelism))
+    # All rows are counted, fit or not, so that no vector has to be computed for it.
+    qb, cb = (_block_count(df.count(), block_rows, busy) for df in (queries, candidates))
+    # Both sides need block numbers of one type: Spark deals an equal int and long to different tasks.
+    own_block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    qx = (q.withColumn("qb", own_block(qb))
           .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)))))
     # The candidate side gets its own column names, so that a self-search
     # (queries and candidates from one DataFrame) still cogroups two inputs.
     cx = (c.select(F.col("id").alias("c_id"), F.col("vec").alias("c_vec"), "dim", F.col("norm").alias("c_norm"),
-                   F.pmod(F.xxhash64("id"), F.lit(cb)).alias("cb"))
+                   own_block(cb).alias("cb"))
           .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
+    out = pa.schema([("query_id", pa.int64()), ("cand_id", pa.int64()), ("cosine", pa.float64()), ("key", pa.float64())])
     pairs = (qx.groupBy("dim", "qb", "cb").cogroup(cx.groupBy("dim", "qb", "cb"))
-             .applyInPandas(_block_topk(k, exclude_self), _PAIR_SCHEMA))
+             .applyInArrow(_block_topk(k, exclude_self, out), "query_id long, cand_id long, cosine double, key double"))
     ranked = top_k(pairs, "query_id", "key", "cand_id", k)
     return ranked.select("query_id", F.col("rank").cast("int"), "cand_id", "cosine")
 

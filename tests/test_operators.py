@@ -196,6 +196,26 @@ def test_cosine_topk_matches_brute_force(spark):
     assert have == want
 
 
+def test_cosine_topk_meets_every_block(spark):
+    """No pair of blocks is lost when many tasks share them."""
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    vecs = rng.normal(size=(90, 4)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id long, vec array<float>")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        got = retrieval.cosine_topk(df, df, k=3, exclude_self=True, block_rows=10).collect()
+    finally:
+        spark.conf.set(coalesce, "true")
+    unit = vecs.astype(np.float64) / np.linalg.norm(vecs.astype(np.float64), axis=1)[:, None]
+    sims = np.round(unit @ unit.T, 9)
+    np.fill_diagonal(sims, -2)
+    want = {(i, r + 1): int(j) for i in range(90) for r, j in enumerate(np.argsort(-sims[i], kind="stable")[:3])}
+    assert {(r["query_id"], r["rank"]): r["cand_id"] for r in got} == want
+
+
 def test_left_join_non_null_equals_plain_left_join(spark):
     from leaselens.operators.joins import left_join_non_null
 
