@@ -173,20 +173,24 @@ def hashing_encoder(dim: int = 256) -> Callable[[pd.Series], pd.Series]:
                 norm = float(np.linalg.norm(vec))
                 if norm > 0:
                     vec /= norm
-            out.append(vec.tolist())
+            out.append(vec)
         return pd.Series(out)
     return encode
 
 
 def embed(df: DataFrame, text_col: str, encoder: Optional[Callable[[pd.Series], pd.Series]] = None,
-          out: str = "vec") -> DataFrame:
-    """Encode ``text_col`` once per row with a caller-supplied encoder, in Arrow batches."""
+          out: str = "vec", rows: int = 256) -> DataFrame:
+    """Encode ``text_col`` once per row with a caller-supplied encoder, which gets at most ``rows`` texts at a time.
+
+    Texts stay in Arrow until their turn, so a task's memory does not grow with the batches that Spark sends it.
+    """
     encode = encoder or hashing_encoder()
 
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def _encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(T.ArrayType(T.FloatType()))
+    def _encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield encode(texts)
+            parts = (encode(texts.slice(at, rows).to_pandas()) for at in range(0, len(texts), rows))
+            yield pa.chunked_array((pa.Array.from_pandas(v, type=pa.list_(pa.float32())) for v in parts), pa.list_(pa.float32())).combine_chunks()
 
     return df.withColumn(out, _encode(F.col(text_col)))
 

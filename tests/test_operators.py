@@ -216,6 +216,18 @@ def test_cosine_topk_meets_every_block(spark):
     assert {(r["query_id"], r["rank"]): r["cand_id"] for r in got} == want
 
 
+def test_encoder_gets_few_texts_at_a_time(spark):
+    import pandas as pd
+
+    def encode(texts):
+        return pd.Series([[float(len(texts)), float(len(t or ""))] for t in texts])
+
+    rows = spark.range(1000).coalesce(1).selectExpr("id", "if(id = 7, null, repeat('a', cast(id % 5 as int))) as text")
+    got = {r["id"]: r["vec"] for r in retrieval.embed(rows, "text", encode).collect()}
+    assert max(v[0] for v in got.values()) <= 256
+    assert {i: v[1] for i, v in got.items()} == {i: 0.0 if i == 7 else float(i % 5) for i in range(1000)}
+
+
 def test_left_join_non_null_equals_plain_left_join(spark):
     from leaselens.operators.joins import left_join_non_null
 
