@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,47 +39,45 @@ class MultiIndex:
         half = self.first.shape[1]
         return nearest(vectors[:, :half], self.first) * len(self.second) + nearest(vectors[:, half:], self.second)
 
-    def closest_cells(self, query: np.ndarray):
-        """All cells from the closest to the farthest by the sum of both halves' distances (negative inner products)."""
+    def visited(self, queries: np.ndarray, sizes: np.ndarray, enough: float) -> np.ndarray:
+        """For each query, which cells it visits: the closest ones by the sum of both halves' inner products that hold ``enough`` rows."""
         half = self.first.shape[1]
-        a, b = -(self.first @ query[:half]), -(self.second @ query[half:])
-        by_a, by_b = np.argsort(a, kind="stable"), np.argsort(b, kind="stable")
-        a, b = a[by_a].tolist(), b[by_b].tolist()
-        heap = [(a[0] + b[0], 0, 0)]
-        while heap:
-            _, i, j = heapq.heappop(heap)
-            yield int(by_a[i]) * len(b) + int(by_b[j])
-            if j + 1 < len(b):
-                heapq.heappush(heap, (a[i] + b[j + 1], i, j + 1))
-            if j == 0 and i + 1 < len(a):
-                heapq.heappush(heap, (a[i + 1] + b[0], i + 1, 0))
+        near = (queries[:, :half] @ self.first.T)[:, :, None] + (queries[:, half:] @ self.second.T)[:, None, :]
+        order = np.argsort(-near.reshape(len(queries), -1), axis=1, kind="stable")
+        seen = np.cumsum(sizes[order], axis=1) - sizes[order]
+        visits = np.zeros(order.shape, bool)
+        np.put_along_axis(visits, order, seen < enough, axis=1)
+        return visits
 
     def search(self, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-               k: int, share: float) -> list[tuple[int, int, float]]:
-        """Query id, vector id and inner product of the best ``k`` entries in the closest cells that hold ``share`` of them."""
+               k: int, share: float, step: int = 512) -> list[tuple[int, int, float]]:
+        """Query id, vector id and inner product of the best ``k`` entries in the closest cells that hold ``share`` of them.
+
+        ``step`` queries are searched together: each cell is compared at once with all of them that visit it.
+        """
         cells = self.cells(vectors)
         order = np.argsort(cells, kind="stable")
         ids, vectors, cells = ids[order], vectors[order], cells[order]
-        begins = np.searchsorted(cells, np.arange(len(self.first) * len(self.second) + 1)).tolist()
+        begins = np.searchsorted(cells, np.arange(len(self.first) * len(self.second) + 1))
+        sizes, longest = np.diff(begins), np.sqrt((vectors**2).sum(axis=1).max())
         enough, found = max(share * len(ids), k + 1), []
-        for query_id, query in zip(query_ids.tolist(), queries, strict=True):
-            runs, seen = [], 0
-            for cell in self.closest_cells(query):
-                start, stop = begins[cell], begins[cell + 1]
-                if start < stop:
-                    runs.append(np.arange(start, stop))
-                    seen += stop - start
-                    if seen >= enough:
-                        break
-            rows = np.concatenate(runs)
-            rows = rows[ids[rows] != query_id]
-            # einsum adds up every row in the same way, so equal vectors tie exactly.
-            scores = np.einsum("ij,j->i", vectors[rows], query)
-            if len(rows) > k:
-                keep = scores >= np.partition(scores, -k)[-k]
-                rows, scores = rows[keep], scores[keep]
-            best = np.lexsort((ids[rows], -scores))[:k]
-            found += [(query_id, int(ids[rows[i]]), float(scores[i])) for i in best]
+        for at in range(0, len(queries), step):
+            asked, asked_ids = queries[at:at + step], query_ids[at:at + step]
+            visits = self.visited(asked, sizes, enough).T
+            # One row per entry, so that a cell is one piece of memory.
+            scores = np.full((len(ids), len(asked)), -np.inf)
+            for cell in np.flatnonzero(sizes):
+                who = np.flatnonzero(visits[cell])
+                scores[begins[cell]:begins[cell + 1], who] = vectors[begins[cell]:begins[cell + 1]] @ asked[who].T
+            for query_id, query, near in zip(asked_ids.tolist(), asked, np.ascontiguousarray(scores.T), strict=True):
+                near[ids == query_id] = -np.inf
+                # Matrix products differ in the last digits, so what is close to the k-th best is scored again.
+                least = np.partition(near, -k)[-k] - 1e-12 * longest * np.sqrt(query @ query) if len(near) > k else -np.inf
+                rows = np.flatnonzero((near >= least) & (near > -np.inf))
+                # einsum adds up every row in the same way, so equal vectors tie exactly.
+                exact = np.einsum("ij,j->i", vectors[rows], query)
+                best = np.lexsort((ids[rows], -exact))[:k]
+                found += [(query_id, int(ids[rows[i]]), float(exact[i])) for i in best]
         return found
 
 
