@@ -183,6 +183,7 @@ def embed(df: DataFrame, text_col: str, encoder: Optional[Callable[[pd.Series],
     """Encode ``text_col`` once per row with a caller-supplied encoder, which gets at most ``rows`` texts at a time.
 
     Texts stay in Arrow until their turn, so a task's memory does not grow with the batches that Spark sends it.
+    A filter on the vectors does not encode the texts again: Spark copies only deterministic functions into filters.
     """
     encode = encoder or hashing_encoder()
 
@@ -192,7 +193,7 @@ def embed(df: DataFrame, text_col: str, encoder: Optional[Callable[[pd.Series],
             parts = (encode(texts.slice(at, rows).to_pandas()) for at in range(0, len(texts), rows))
             yield pa.chunked_array((pa.Array.from_pandas(v, type=pa.list_(pa.float32())) for v in parts), pa.list_(pa.float32())).combine_chunks()
 
-    return df.withColumn(out, _encode(F.col(text_col)))
+    return df.withColumn(out, _encode.asNondeterministic()(F.col(text_col)))
 
 
 # ------------------------------------------------------------------ fusion and reranking

@@ -228,6 +228,22 @@ def test_encoder_gets_few_texts_at_a_time(spark):
     assert {i: v[1] for i, v in got.items()} == {i: 0.0 if i == 7 else float(i % 5) for i in range(1000)}
 
 
+def test_filtered_vectors_are_encoded_once(spark):
+    import pandas as pd
+
+    encoded = spark.sparkContext.accumulator(0)
+
+    def encode(texts):
+        encoded.add(len(texts))
+        return pd.Series([[float(len(t)), 1.0] for t in texts])
+
+    rows = spark.range(100).selectExpr("id", "repeat('a', cast(id as int)) as text")
+    vectors = retrieval.embed(rows, "text", encode).select("id", "vec")
+    found = retrieval.cosine_topk(vectors, spark.createDataFrame([(1, [1.0, 0.0])], "id long, vec array<float>"), k=1)
+    assert found.count() == 100
+    assert encoded.value == 100
+
+
 def test_left_join_non_null_equals_plain_left_join(spark):
     from leaselens.operators.joins import left_join_non_null
 
