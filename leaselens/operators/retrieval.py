@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leaselens.operators.keyword_search import DECIMALS, QueryBlock, best_documents
+from leaselens.operators.keyword_search import DECIMALS, BestDocuments, QueryBlock, best_documents
 from leaselens.session import cut_lineage
 
 # Runs of letters or digits, with every Han ideograph its own token.
@@ -93,28 +93,35 @@ def _unit_vectors(vectors: pa.ChunkedArray, norms: pa.ChunkedArray) -> np.ndarra
     return vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(norms), -1) / norms.to_numpy()[:, None]
 
 
-def _block_topk(k: int, exclude_self: bool, out: pa.Schema, step: int = 128):
-    """Best ``k`` candidates in one block for each query of another, with similarities for ``step`` queries at a time."""
+def _block_topk(k: int, exclude_self: bool, out: pa.Schema, step: int = 128, width: int = 4096):
+    """Best ``k`` candidates in one block for each query of another, from ``step`` queries and ``width`` candidates at a time."""
     def run(q: pa.Table, c: pa.Table) -> pa.Table:
-        if not q.num_rows or not c.num_rows:
+        best = BestDocuments(q.num_rows, k)
+        for start in range(0, c.num_rows, width):
+            block = c.slice(start, width)
+            candidates, ids = _unit_vectors(block["c_vec"], block["c_norm"]).T, block["c_id"].to_numpy()
+            for at in range(0, q.num_rows, step):
+                part = q.slice(at, step)
+                sims = _unit_vectors(part["vec"], part["norm"]) @ candidates
+                unfit = np.isnan(sims)
+                if exclude_self:
+                    unfit |= part["id"].to_numpy()[:, None] == ids
+                sims[unfit] = -np.inf
+                least = best.least[at:at + step]
+                if not start and k < len(ids):
+                    least = np.partition(sims, -k, axis=1)[:, -k]
+                # Whatever may still be equal to the k-th best after rounding stays until the ids decide.
+                least = least - 2 * 10.0 ** -DECIMALS
+                for i, row in enumerate(sims):
+                    near = np.flatnonzero((row >= least[i]) & (row > -np.inf))
+                    if len(near):
+                        best.add(at + i, row[near], ids[near])
+        sizes = [len(cosines) for cosines, _ in best.found]
+        if not sum(sizes):
             return out.empty_table()
-        candidates, ids, found = _unit_vectors(c["c_vec"], c["c_norm"]).T, c["c_id"].to_numpy(), []
-        for at in range(0, q.num_rows, step):
-            part = q.slice(at, step)
-            sims = _unit_vectors(part["vec"], part["norm"]) @ candidates
-            unfit = np.isnan(sims)
-            if exclude_self:
-                unfit |= part["id"].to_numpy()[:, None] == ids
-            sims[unfit] = -np.inf
-            # Whatever may still be equal to the k-th best after rounding stays until the ids decide.
-            least = np.partition(sims, -k, axis=1)[:, -k] - 2 * 10.0 ** -DECIMALS if k < len(ids) else np.full(len(sims), -np.inf)
-            for i, row in enumerate(sims):
-                near = np.flatnonzero((row >= least[i]) & (row > -np.inf))
-                keys = np.round(row[near], DECIMALS)
-                best = np.lexsort((ids[near], -keys))[:k]
-                found.append((np.full(len(best), at + i), near[best], row[near[best]], keys[best]))
-        rows, picks, cosines, keys = (np.concatenate(x) for x in zip(*found, strict=True))
-        return pa.Table.from_arrays([q["id"].take(pa.array(rows)), c["c_id"].take(pa.array(picks)), pa.array(cosines), pa.array(keys)], schema=out)
+        cosines, picks = (np.concatenate(x) for x in zip(*best.found, strict=True))
+        rows = np.repeat(np.arange(q.num_rows), sizes)
+        return pa.Table.from_arrays([q["id"].take(pa.array(rows)), pa.array(picks), pa.array(cosines), pa.array(np.round(cosines, DECIMALS))], schema=out)
     return run
 
 

@@ -216,6 +216,33 @@ def test_cosine_topk_meets_every_block(spark):
     assert {(r["query_id"], r["rank"]): r["cand_id"] for r in got} == want
 
 
+def test_large_blocks_are_compared_in_slices(monkeypatch):
+    """Few vectors are in double precision at a time, and equal ones in different slices are still ranked by id."""
+    import numpy as np
+    import pyarrow as pa
+
+    rng = np.random.default_rng(5)
+    vecs = rng.normal(size=(10_000, 4)).astype(np.float32)
+    vecs[9_000:] = vecs[:1_000]
+    ids, norms = rng.permutation(10_000), np.linalg.norm(vecs.astype(np.float64), axis=1)
+    lists = pa.FixedSizeListArray.from_arrays(pa.array(vecs.ravel()), 4).cast(pa.list_(pa.float32()))
+    block = pa.table({"c_id": ids, "c_vec": lists, "c_norm": norms})
+    queries = block.slice(0, 300).rename_columns(["id", "vec", "norm"])
+    sizes, unit_vectors = [], retrieval._unit_vectors
+    monkeypatch.setattr(retrieval, "_unit_vectors", lambda v, n: sizes.append(len(n)) or unit_vectors(v, n))
+    out = pa.schema([("query_id", pa.int64()), ("cand_id", pa.int64()), ("cosine", pa.float64()), ("key", pa.float64())])
+    got = retrieval._block_topk(5, True, out)(queries, block)
+    assert max(sizes) <= 4096
+
+    unit = vecs.astype(np.float64) / norms[:, None]
+    want = []
+    for i in range(300):
+        keys = np.round(unit @ unit[i], 9)
+        keys[i] = -2
+        want += [(ids[i], ids[j]) for j in np.lexsort((ids, -keys))[:5]]
+    assert list(zip(got["query_id"].to_pylist(), got["cand_id"].to_pylist(), strict=True)) == want
+
+
 def test_encoder_gets_few_texts_at_a_time(spark):
     import pandas as pd
 
