@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 BLOCK_DOCS = 1024
+# Pairs of a query term and a document in one block, so that more or longer queries do not take more memory.
+BLOCK_CELLS = 1 << 19
 DECIMALS = 9
 _SCHEMA = "query_id long, doc_id long, score double"
 
@@ -67,15 +69,21 @@ def score_block(queries: QueryBlock, best: BestDocuments, docs: np.ndarray, leng
     return len(needed)
 
 
+def block_rows(terms: int) -> int:
+    """Documents in one block for queries with so many different terms."""
+    return max(1, min(BLOCK_DOCS, BLOCK_CELLS // max(terms, 1)))
+
+
 def best_documents(docs: DataFrame, queries: QueryBlock, mean_length: float, k: int, k1: float, b: float) -> DataFrame:
     """The best ``k`` documents of each query that each task has found, from ``doc_id`` and the list ``tokens``."""
+    rows = block_rows(len(queries.terms))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = BestDocuments(len(queries.ids), k)
         terms = pa.array(queries.terms, pa.string())
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK_DOCS):
-                block = batch.slice(at, BLOCK_DOCS)
+            for at in range(0, batch.num_rows, rows):
+                block = batch.slice(at, rows)
                 tokens = block.column("tokens")
                 lengths = pc.list_value_length(tokens).to_numpy()
                 found = pc.index_in(tokens.flatten(), terms)

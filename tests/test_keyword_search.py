@@ -55,3 +55,21 @@ def test_weak_blocks_are_skipped():
     # Longer documents cannot score higher with one occurrence, so neither query needs this block.
     assert ks.score_block(queries, best, np.array([3, 4]), np.array([9, 9]), *entries(0, 1), 1.0, 1.5, 0.75) == 0
     assert [ids.tolist() for _, ids in best.found] == [[1], [2]]
+
+
+def test_blocks_shrink_with_the_terms_of_the_queries(spark, monkeypatch):
+    """One task never weighs more than ``BLOCK_CELLS`` pairs of a term and a document at once."""
+    monkeypatch.setattr(ks, "BLOCK_CELLS", 400)
+    largest, score_block = spark.sparkContext.accumulator(0), ks.score_block
+
+    def scored(queries, best, docs, *rest):
+        if len(queries.terms) * len(docs) > 400:
+            largest.add(1)
+        return score_block(queries, best, docs, *rest)
+
+    queries = ks.QueryBlock(np.array([1]), [f"w{i}" for i in range(40)], np.ones((1, 40), np.int32), np.ones(40))
+    docs = spark.range(0, 200, 1, 1).selectExpr("id as doc_id", "array(concat('w', id % 40)) as tokens")
+    monkeypatch.setattr(ks, "score_block", scored)
+    found = ks.best_documents(docs, queries, 1.0, 3, 1.5, 0.75).collect()
+    assert sorted(r.doc_id for r in found) == [0, 1, 2]
+    assert largest.value == 0
