@@ -271,6 +271,27 @@ def test_filtered_vectors_are_encoded_once(spark):
     assert encoded.value == 100
 
 
+def test_fusion_encodes_each_text_once(spark, tmp_path):
+    import pandas as pd
+
+    from leaselens.plans.text import rrf_fusion
+
+    encoded = spark.sparkContext.accumulator(0)
+
+    def encode(texts):
+        encoded.add(len(texts))
+        return pd.Series([[float("tree" in t), float("fox" in t), 1.0] for t in texts])
+
+    docs = [(10, "red fox"), (11, "blue fox"), (12, "green tree"), (13, "blue sky"), (14, "sky")]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "red fox")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = [(r["doc_id"], r["bm25_rank"], r["vector_rank"], round(r["rrf_score"], 9))
+           for r in sorted(rrf_fusion(spark, str(tmp_path), encoder=encode).collect(), key=lambda r: r["rrf_rank"])]
+    assert got == [(10, 1, 1, round(2 / 61, 9)), (11, 2, 2, round(2 / 62, 9)), (13, None, 3, round(1 / 63, 9)),
+                   (14, None, 4, round(1 / 64, 9)), (12, None, 5, round(1 / 65, 9))]
+    assert encoded.value == 6
+
+
 def test_left_join_non_null_equals_plain_left_join(spark):
     from leaselens.operators.joins import left_join_non_null
 
