@@ -144,7 +144,9 @@ def cosine_topk(queries: DataFrame, candidates: DataFrame, k: int = 20, exclude_
     q, c = prep(queries), prep(candidates)
     busy = math.ceil(math.sqrt(2 * queries.sparkSession.sparkContext.defaultParallelism))
     # All rows are counted, fit or not, so that no vector has to be computed for it.
-    qb, cb = (_block_count(df.count(), block_rows, busy) for df in (queries, candidates))
+    qb = _block_count(queries.count(), block_rows, busy)
+    # Few queries are cheap to send to more blocks of candidates, which then take less memory.
+    cb = _block_count(candidates.count(), block_rows if qb > 1 else min(block_rows, 8192), busy)
     # Both sides need block numbers of one type: Spark deals an equal int and long to different tasks.
     own_block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     qx = (q.withColumn("qb", own_block(qb))

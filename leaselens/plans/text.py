@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 from leaselens.operators import entities as en
 from leaselens.operators import retrieval as rt
 from leaselens.operators import sessions as ss
+from leaselens.session import compute_in_small_batches
 from leaselens.sources.tables import Tables
 
 
-def bm25_topk(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """Top documents per benchmark query by Okapi BM25."""
+def _keyword_recall(spark: SparkSession, root: str, k: int) -> DataFrame:
     t = Tables(spark, root)
     return rt.bm25_topk(t.documents, t.benchmark, k)
 
 
+def bm25_topk(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Top documents per benchmark query by Okapi BM25."""
+    return compute_in_small_batches(_keyword_recall(spark, root, k))
+
+
 def cosine_topk(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """For every stored vector, its most cosine-similar other vectors."""
     vecs = Tables(spark, root).embeddings.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vec"))
@@ -46,9 +51,9 @@ def _vector_recall(spark: SparkSession, root: str, k: int, encoder=None) -> Data
 
 def hybrid_candidates(spark: SparkSession, root: str, k: int = 20, encoder=None) -> DataFrame:
     """Keyword and vector candidates per query merged by document."""
-    keyword = bm25_topk(spark, root, k)
+    keyword = _keyword_recall(spark, root, k)
     vector = _vector_recall(spark, root, k, encoder)
-    return rt.merge_candidates(keyword, vector)
+    return compute_in_small_batches(rt.merge_candidates(keyword, vector))
 
 
 def rrf_fusion(spark: SparkSession, root: str, k: int = 20, rrf_k: int = 60, encoder=None) -> DataFrame:

@@ -78,3 +78,19 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(checkpoint_root(frame.sparkSession))
     return frame.checkpoint()
+
+
+def compute_in_small_batches(frame: DataFrame, size: str = "4m") -> DataFrame:
+    """``frame`` as from ``cut_lineage``, with at most about ``size`` of rows at a time sent to its Python tasks.
+
+    By default Spark sends 10,000 rows or 64 MB at once, and every Python process holds long texts several times.
+    A size that the session sets itself is kept.
+    """
+    key, conf = "spark.sql.execution.arrow.maxBytesPerBatch", frame.sparkSession.conf
+    if key in conf.getAll:
+        return cut_lineage(frame)
+    conf.set(key, size)
+    try:
+        return cut_lineage(frame)
+    finally:
+        conf.unset(key)

@@ -292,6 +292,29 @@ def test_fusion_encodes_each_text_once(spark, tmp_path):
     assert encoded.value == 6
 
 
+def test_hybrid_search_holds_few_long_texts_at_a_time(spark, tmp_path):
+    """However many long texts a task has, its encoder gets a few megabytes of them at once."""
+    import pandas as pd
+
+    from leaselens.plans.text import hybrid_candidates
+
+    texts, too_large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def encode(batch):
+        texts.add(len(batch))
+        too_large.add(int(batch.str.len().sum() > 5_000_000))
+        return pd.Series([[float(len(t)), 1.0] for t in batch])
+
+    spark.range(0, 120, 1, 1).selectExpr("id as doc_id", "concat('fox ', repeat('a', 100000 + cast(id as int))) as text").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "fox")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    settings = dict(spark.conf.getAll)
+    found = hybrid_candidates(spark, str(tmp_path), k=3, encoder=encode).collect()
+    assert sorted(r["doc_id"] for r in found if r["bm25_rank"]) == [0, 1, 2]
+    assert sum(r["vector_rank"] is not None for r in found) == 3
+    assert (texts.value, too_large.value) == (121, 0)
+    assert dict(spark.conf.getAll) == settings
+
+
 def test_left_join_non_null_equals_plain_left_join(spark):
     from leaselens.operators.joins import left_join_non_null
 
