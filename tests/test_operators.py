@@ -413,3 +413,39 @@ def test_review_cohort_judges_orders_that_deduplication_drops(spark):
     model = OrderModel(t)
     assert sorted(r["id"] for r in model.kept.collect()) == [2, 3]
     assert sorted((r["grouping"], r["orders"]) for r in review_cohort(model).collect()) == [("day", 1), ("merchant", 1)]
+
+
+def _plan(spark, capsys, make, mode: str) -> str:
+    """The plan of a frame without broadcast joins, as Spark makes it for large inputs."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        make().explain(mode=mode)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    return capsys.readouterr().out
+
+
+def test_asof_reads_and_shuffles_the_right_rows_once(spark, capsys, tmp_path):
+    path = str(tmp_path / "exams")
+    spark.createDataFrame([("a", ts("2025-01-01 10:00:00"), 1, "d")], "card string, time timestamp_ntz, seq long, data string").write.parquet(path)
+    left = spark.createDataFrame([(1, "a", ts("2025-01-01 11:00:00"))], "order_id long, card string, t timestamp_ntz")
+    plan = _plan(spark, capsys, lambda: asof_latest_before(
+        left, spark.read.parquet(path), "card", "t", "card", "time", "seq", ["data"], "order_id"), "simple")
+    assert plan.count("FileScan parquet") == 1
+    assert "ReusedExchange" in plan
+
+
+def test_asof_of_repeated_ids_and_incomplete_rows(spark):
+    at = lambda day, hour: dt.datetime(2025, 1, day, hour)
+    left = spark.createDataFrame([(1, "a", at(3, 9)), (1, "a", at(5, 9)), (2, "a", at(1, 9)), (None, "a", at(5, 9)), (3, None, at(5, 9)), (4, "a", None)],
+                                 "order_id long, card string, t timestamp_ntz")
+    right = spark.createDataFrame([("a", at(3, 8), 1, None), ("a", at(3, 9), 2, "x"), ("a", None, 3, "y"), (None, at(3, 8), 4, "z")],
+                                  "card string, time timestamp_ntz, seq long, data string")
+    found = asof_latest_before(left, right, "card", "t", "card", "time", "seq", ["data"], "order_id").collect()
+    got = sorted(((r.order_id or 0, r.match and r.match.seq, r.match and r.match.data) for r in found), key=str)
+    # Every row of a repeated id gets the matches of all rows of that id.
+    assert got == [(0, None, None), (1, 1, None), (1, 1, None), (1, 2, "x"), (1, 2, "x"), (2, None, None), (3, None, None), (4, None, None)]
