Exact cosine search compares vectors in single precision first

Symptom: CPU seconds of cosine_topk grow faster than the vectors, as each is compared with all others.
Evidence: nearly all time went into blocks of pairs: products in double precision, five more passes over each result and a sort per query and block.
Fix: products are in single precision; only pairs within its error of the best are computed in double precision, and the best of many queries are kept with one sort.
Effect: at 1 GB of input CPU 328 -> 348 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 7815 -> 4126 s, shuffle 17.42 -> 17.42 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 133 -> 58 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 239 -> 148 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 120 -> 120 MB.

@@ -16,11 +16,12 @@ from typing import Callable, Iterator, Optional
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leaselens.operators.keyword_search import DECIMALS, BestDocuments, QueryBlock, best_documents
+from leaselens.operators.keyword_search import DECIMALS, QueryBlock, best_documents
 from leaselens.session import cut_lineage
 
 # Runs of letters or digits, with every Han ideograph its own token.
@@ -89,39 +90,77 @@ def _norm(col: Column) -> Column:
     return F.sqrt(F.aggregate(col, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
 
 
-def _unit_vectors(vectors: pa.ChunkedArray, norms: pa.ChunkedArray) -> np.ndarray:
-    return vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(norms), -1) / norms.to_numpy()[:, None]
+def _vectors(table: pa.Table, vector: str, norm: str) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors as they are stored, one per row, and their norms as a column."""
+    norms = table[norm].to_numpy()[:, None]
+    return table[vector].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(norms), -1), norms
 
 
-def _block_topk(k: int, exclude_self: bool, out: pa.Schema, step: int = 128, width: int = 4096):
-    """Best ``k`` candidates in one block for each query of another, from ``step`` queries and ``width`` candidates at a time."""
+def _unit_vectors(vectors: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """Vectors of length 1 in single precision."""
+    return np.divide(vectors, norms, out=np.empty(vectors.shape, np.float32), casting="same_kind")
+
+
+def _kth_best_at_least(sims: np.ndarray, k: int) -> np.ndarray:
+    """A lower bound of each row's ``k``-th greatest value: the ``k``-th greatest of the maxima of equal runs of the row."""
+    size = max(1, sims.shape[1] // (8 * k))
+    runs = sims.shape[1] // size
+    maxima = sims[:, :runs * size].reshape(len(sims), size, runs).max(axis=1)
+    return np.partition(maxima, -k, axis=1)[:, -k]
+
+
+def _merged(cosines: np.ndarray, ids: np.ndarray, rows: np.ndarray, more_cosines: np.ndarray, more_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best of each row of ``cosines`` and ``ids`` together with further candidates, of which ``rows`` names the row."""
+    n, k = cosines.shape
+    rows = np.concatenate([np.repeat(np.arange(n), k), rows])
+    cosines, ids = np.concatenate([cosines.ravel(), more_cosines]), np.concatenate([ids.ravel(), more_ids])
+    order = np.lexsort((ids, -np.round(cosines, DECIMALS), rows))
+    rank = np.arange(len(order)) - np.searchsorted(rows[order], np.arange(n))[rows[order]]
+    best = order[rank < k]
+    return cosines[best].reshape(n, k), ids[best].reshape(n, k)
+
+
+def _block_topk(k: int, exclude_self: bool, out: pa.Schema, step: int = 128, width: int = 4096, pairs: int = 2048):
+    """Best ``k`` candidates in one block for each query of another, from ``step`` queries and ``width`` candidates at a time.
+
+    Most pairs are far from the best, which single precision shows at half the cost.  Only pairs that may be among
+    the best within its error are computed in double precision, ``pairs`` at a time, so the result is exact.
+    """
     def run(q: pa.Table, c: pa.Table) -> pa.Table:
-        best = BestDocuments(q.num_rows, k)
+        # Vectors with a NaN or an infinite number have no cosine.
+        q, c = q.filter(pc.is_finite(q["norm"])), c.filter(pc.is_finite(c["c_norm"]))
+        if not q.num_rows or not c.num_rows:
+            return out.empty_table()
+        query_ids = q["id"].to_numpy()
+        best, picks = np.full((len(query_ids), k), -np.inf), np.zeros((len(query_ids), k), np.int64)
         for start in range(0, c.num_rows, width):
             block = c.slice(start, width)
-            candidates, ids = _unit_vectors(block["c_vec"], block["c_norm"]).T, block["c_id"].to_numpy()
-            for at in range(0, q.num_rows, step):
-                part = q.slice(at, step)
-                sims = _unit_vectors(part["vec"], part["norm"]) @ candidates
-                unfit = np.isnan(sims)
-                if exclude_self:
-                    unfit |= part["id"].to_numpy()[:, None] == ids
-                sims[unfit] = -np.inf
-                least = best.least[at:at + step]
+            ids = block["c_id"].to_numpy()
+            vectors, norms = _vectors(block, "c_vec", "c_norm")
+            candidates = _unit_vectors(vectors, norms).T
+            error = (len(candidates) + 8) * np.finfo(np.float32).eps
+            own = np.isin(query_ids, ids) if exclude_self else np.zeros(len(query_ids), bool)
+            for at in range(0, len(query_ids), step):
+                some = slice(at, at + step)
+                part, part_norms = _vectors(q.slice(at, step), "vec", "norm")
+                sims = _unit_vectors(part, part_norms) @ candidates
+                for i in np.flatnonzero(own[some]):
+                    sims[i, ids == query_ids[at + i]] = -np.inf
+                least = best[some, -1]
                 if not start and k < len(ids):
-                    least = np.partition(sims, -k, axis=1)[:, -k]
-                # Whatever may still be equal to the k-th best after rounding stays until the ids decide.
-                least = least - 2 * 10.0 ** -DECIMALS
-                for i, row in enumerate(sims):
-                    near = np.flatnonzero((row >= least[i]) & (row > -np.inf))
-                    if len(near):
-                        best.add(at + i, row[near], ids[near])
-        sizes = [len(cosines) for cosines, _ in best.found]
-        if not sum(sizes):
-            return out.empty_table()
-        cosines, picks = (np.concatenate(x) for x in zip(*best.found, strict=True))
-        rows = np.repeat(np.arange(q.num_rows), sizes)
-        return pa.Table.from_arrays([q["id"].take(pa.array(rows)), pa.array(picks), pa.array(cosines), pa.array(np.round(cosines, DECIMALS))], schema=out)
+                    least = _kth_best_at_least(sims, k) - error
+                # Whatever may still be equal to the k-th best after rounding stays until the ids decide.  No cosine is below -2.
+                bound = np.maximum(least - error - 2 * 10.0 ** -DECIMALS, -2).astype(np.float32)
+                found = np.flatnonzero(sims >= np.nextafter(bound, np.float32(-3))[:, None])
+                # Many copies of one vector are all as near as each other.
+                for first in range(0, len(found), pairs):
+                    rows, near = np.divmod(found[first:first + pairs], len(ids))
+                    cosines = np.einsum("ij,ij->i", part[rows], vectors[near], dtype=np.float64) / (part_norms[rows] * norms[near])[:, 0]
+                    hit = slice(at + rows[0], at + rows[-1] + 1)
+                    best[hit], picks[hit] = _merged(best[hit], picks[hit], rows - rows[0], cosines, ids[near])
+        rows, places = np.nonzero(best > -np.inf)
+        cosines = best[rows, places]
+        return pa.Table.from_arrays([pa.array(query_ids[rows]), pa.array(picks[rows, places]), pa.array(cosines), pa.array(np.round(cosines, DECIMALS))], schema=out)
     return run
 
 

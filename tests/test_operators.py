@@ -449,3 +449,45 @@ def test_asof_of_repeated_ids_and_incomplete_rows(spark):
     got = sorted(((r.order_id or 0, r.match and r.match.seq, r.match and r.match.data) for r in found), key=str)
     # Every row of a repeated id gets the matches of all rows of that id.
     assert got == [(0, None, None), (1, 1, None), (1, 1, None), (1, 2, "x"), (1, 2, "x"), (2, None, None), (3, None, None), (4, None, None)]
+
+
+def test_cosines_closer_than_single_precision_are_ranked(spark):
+    """Single precision takes all these cosines for 1; they differ from the eighth decimal on."""
+    candidates = [(i, [1.0, 1e-4 * (60 - i) ** 0.5]) for i in range(60)]
+    found = retrieval.cosine_topk(spark.createDataFrame([(100, [1.0, 0.0])], "id long, vec array<float>"),
+                                  spark.createDataFrame(candidates, "id long, vec array<float>"), k=5).collect()
+    assert [r.cand_id for r in sorted(found, key=lambda r: r["rank"])] == [59, 58, 57, 56, 55]
+
+
+def test_cosine_search_of_odd_vectors(spark):
+    """Vectors without a cosine find nothing and are not found; repeated ids are left out of their own results."""
+    nan, inf = float("nan"), float("inf")
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [nan, 1.0]), (4, [inf, 1.0]), (5, [0.0, 0.0]), (6, None), (7, [None, 1.0]),
+            (8, [1.0]), (9, []), (10, [3e38, 3e38]), (11, [-1.0, 0.0])]
+    df = spark.createDataFrame(rows, "id long, vec array<float>")
+    found = retrieval.cosine_topk(df, df, k=3, exclude_self=True).collect()
+    got = {}
+    for r in sorted(found, key=lambda r: (r.query_id, r["rank"])):
+        got.setdefault(r.query_id, []).append((r.cand_id, round(r.cosine, 3)))
+    assert got == {1: [(2, 0.707), (2, 0.707), (10, 0.707)], 2: [(10, 1.0), (1, 0.707), (1, 0.707)],
+                   10: [(2, 1.0), (1, 0.707), (1, 0.707)], 11: [(2, -0.707), (10, -0.707), (1, -1.0)]}
+
+
+def test_only_near_pairs_are_computed_in_double_precision(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    vecs = np.random.default_rng(6).normal(size=(6_000, 16)).astype(np.float32)
+    vecs[5_000:] = vecs[0]  # many copies of one vector
+    lists = pa.FixedSizeListArray.from_arrays(pa.array(vecs.ravel()), 16).cast(pa.list_(pa.float32()))
+    norms = np.linalg.norm(vecs.astype(np.float64), axis=1)
+    block = pa.table({"c_id": np.arange(6_000), "c_vec": lists, "c_norm": norms})
+    sizes, einsum = [], np.einsum
+    monkeypatch.setattr(np, "einsum", lambda how, a, b, **more: sizes.append(len(a)) or einsum(how, a, b, **more))
+    out = pa.schema([("query_id", pa.int64()), ("cand_id", pa.int64()), ("cosine", pa.float64()), ("key", pa.float64())])
+    got = retrieval._block_topk(5, True, out)(block.slice(0, 200).rename_columns(["id", "vec", "norm"]), block)
+    assert max(sizes) <= 2048 and 0 < sum(sizes) < 200 * 6_000 / 20
+    unit = vecs.astype(np.float64) / norms[:, None]
+    sims = np.round(unit[:200] @ unit.T, 9)
+    np.fill_diagonal(sims, -2)
+    assert got["cand_id"].to_pylist() == [int(j) for row in sims for j in np.lexsort((np.arange(6_000), -row))[:5]]
