@@ -451,6 +451,25 @@ def test_asof_of_repeated_ids_and_incomplete_rows(spark):
     assert got == [(0, None, None), (1, 1, None), (1, 1, None), (1, 2, "x"), (1, 2, "x"), (2, None, None), (3, None, None), (4, None, None)]
 
 
+def test_scoped_orders_are_shuffled_only_for_versions_renters_and_person_days(spark, capsys):
+    """Lines and notes meet the orders where their versions were compared; both sides of the renter join move, too."""
+    plan = _plan(spark, capsys, lambda: OrderModel(tables(spark)).kept.select("id"), "simple")
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+    assert sorted(keys) == ["id", "order_id", "order_id", "true_name", "user_id", "user_id"]
+
+
+def test_scope_keeps_rows_of_odd_orders_as_they_are(spark):
+    """Repeated renters repeat their orders; orders without mobile, line attributes or a known renter are left out."""
+    order = {"user_mobile": "138", "merchant_id": 101, "merchant_name": "自营", "status": 2, "user_id": 7, "order_type": "JD_ORDER"}
+    changes = [{}, {"user_mobile": None}, {"user_id": 9}, {"user_id": None}, {"status": None}, {"activity_type": 4}, {}, {}, {}]
+    orders = [dict(order, id=i, create_time=ts("2025-06-10 09:00:00"), update_time=ts("2025-06-10 09:00:00")) | c for i, c in enumerate(changes, 1)]
+    lines = [{"seq": i, "order_id": i, "sku_attributes": None if i == 7 else SKU} for i in range(1, 9)]
+    notes = [{"seq": 1, "order_id": 8, "describes": "刷单"}, {"seq": 2, "order_id": 1, "describes": None}]
+    renters = [{"id": i, "true_name": "甲", "id_card_num": c} for i, c in ((7, "c"), (7, "d"), (7, None), (8, "c"))]
+    scoped = OrderModel(tables(spark, rental_orders=orders, order_lines=lines, order_notes=notes, renters=renters)).scoped
+    assert sorted((r.id, r.id_card_num, r.channel, r.note_count) for r in scoped.collect()) == [(1, "c", "京东渠道", 1), (1, "d", "京东渠道", 1)]
+
+
 def test_cosines_closer_than_single_precision_are_ranked(spark):
     """Single precision takes all these cosines for 1; they differ from the eighth decimal on."""
     candidates = [(i, [1.0, 1e-4 * (60 - i) ** 0.5]) for i in range(60)]
