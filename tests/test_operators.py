@@ -458,6 +458,12 @@ def test_scoped_orders_are_shuffled_only_for_versions_renters_and_person_days(sp
     assert sorted(keys) == ["id", "order_id", "order_id", "true_name", "user_id", "user_id"]
 
 
+def test_latest_orders_are_shuffled_with_their_channel_not_with_its_inputs(spark, capsys):
+    plan = _plan(spark, capsys, lambda: OrderModel(tables(spark)).latest.select("id", "channel"), "formatted")
+    moved = re.search(r"\) Exchange\nInput \[\d+\]: (.*)", plan)[1]
+    assert "channel#" in moved and "activity_name#" not in moved and "order_type#" not in moved
+
+
 def test_scope_keeps_rows_of_odd_orders_as_they_are(spark):
     """Repeated renters repeat their orders; orders without mobile, line attributes or a known renter are left out."""
     order = {"user_mobile": "138", "merchant_id": 101, "merchant_name": "自营", "status": 2, "user_id": 7, "order_type": "JD_ORDER"}
